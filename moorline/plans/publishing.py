@@ -52,11 +52,14 @@ def deployment_choices(family: Family, state: DataFrame) -> DataFrame:
     return state.selectExpr(*named, family.service_group).distinct()
 
 
+def under_headings(family: Family, state: DataFrame) -> DataFrame:
+    return state.selectExpr(*(f"{column} AS {heading}" for heading, column in family.details.items()))
+
+
 def details(family: Family, state: DataFrame, as_of: datetime) -> DataFrame:
     """What each deployment carries, under the published headings, with its retrieval schedule."""
-    headed = state.selectExpr(*(f"{column} AS {heading}" for heading, column in family.details.items()))
     anchor = next(heading for heading, column in family.details.items() if column == family.anchor_date)
-    return with_retrieval_schedule(headed.distinct(), anchor, as_of)
+    return with_retrieval_schedule(under_headings(family, state).distinct(), anchor, as_of)
 
 
 @dataclass(frozen=True)
