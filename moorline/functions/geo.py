@@ -24,5 +24,5 @@ def distance_m(a: Column, b: Column) -> Column:
     north = F.pow(F.sin(F.radians(b.latitude - a.latitude) / 2), 2)
     east = F.pow(F.sin(F.radians(b.longitude - a.longitude) / 2), 2)
     haversine = north + F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude)) * east
-    # Rounding can push opposite points past 1. Unlike least(), this keeps a null distance null.
-    return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_M)
+    # For opposite points the sum can come out a hair above 1, where the arcsine is NaN.
+    return F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2) * (2 * EARTH_RADIUS_M)

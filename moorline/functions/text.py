@@ -26,14 +26,19 @@ def decimal_number(value: Column) -> Column:
     return F.when(value.rlike(_DECIMAL_NUMBER), value.try_cast("double"))
 
 
+def _whole_part(value: Column | str, pattern: str) -> Column:
+    """The text before any decimal point, where ``pattern`` matches. Far cheaper than a capture group."""
+    return F.when(F.rlike(value, F.lit(pattern)), F.substring_index(F.trim(value), ".", 1))
+
+
 def restore_serial(value: Column | str) -> Column:
     """Remove the ``.0`` that a serial gains when a spreadsheet treats it as a number."""
-    return F.regexp_replace(value, r"\A([0-9]+)\.0\z", "$1")
+    return F.coalesce(_whole_part(value, r"\A[0-9]+\.0\z"), value)
 
 
 def equipment_code(value: Column | str) -> Column:
     """The digits of a typed serial or release code; null for placeholders such as ``0`` or ``NA``."""
-    return empty_as_null(F.regexp_extract(value, r"\A *(0*[1-9][0-9]*)(?:\.0)? *\z", 1))
+    return _whole_part(value, r"\A *0*[1-9][0-9]*(?:\.0)? *\z")
 
 
 def fold_name(value: Column | str) -> Column:

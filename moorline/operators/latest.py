@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """Keys led by their hash. Spark sorts fastest when the first eight bytes differ, and names share them."""
+    return [F.hash(*keys).alias("_hash"), *keys]
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1, rank: str | None = None
 ) -> DataFrame:
@@ -15,7 +20,7 @@ def first_per_key(
     Spark applies the limit on both sides of the shuffle, so even a key that holds most of the table
     sends only ``n`` rows from each input partition.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*_hash_first(keys)).orderBy(*order))
     kept = rows.withColumn("_place", place).where(f"_place <= {n:d}")
     return kept.withColumnRenamed("_place", rank) if rank else kept.drop("_place")
 
@@ -46,6 +51,11 @@ def latest_per_key(
     return latest.unionByName(unkeyed.withColumn(rank, F.lit(1)) if rank else unkeyed)
 
 
+def extremes_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)``, made faster for minimums and maximums of structs or text, which sort."""
+    return rows.groupBy(*_hash_first(keys)).agg(*aggregates).drop("_hash")
+
+
 def recency(*carried: str, ties: Sequence[str] = ("objectid",)) -> Column:
     """A struct that sorts as ``latest_per_key`` does, latest greatest, with ``carried`` as fields.
 

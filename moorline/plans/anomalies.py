@@ -23,6 +23,8 @@ from moorline.sources.scratch import materialize
 
 TRAITS = ("reported", "activated", "position", "offset", "loggers", "codes", "code_lengths")
 
+_PROFILE = ["family", *TRAITS]
+
 
 def _days_apart(later: str, earlier: str) -> Column:
     days = F.datediff(later, earlier)
@@ -77,36 +79,38 @@ def describe_records(records: DataFrame) -> DataFrame:
     return _with_offset(materialize(described)).drop("latitude", "longitude")
 
 
-def learn_norms(described: DataFrame) -> DataFrame:
-    """Per family and trait value: its ``share`` of records, and how many ``bits`` rarer than the commonest."""
-    values = described.unpivot("family", list(TRAITS), "trait", "value").where("value IS NOT NULL")
+def score_profiles(described: DataFrame, rare_share: float) -> DataFrame:
+    """Learn what is normal, and judge each combination of family and traits that occurs.
+
+    ``score`` adds up by how many bits each trait's value is rarer than the family's commonest value.
+    ``reasons`` names the values, rarest first, that less than ``rare_share`` of the family shows.
+    The windows run over combinations, of which the traits allow only so many, and not over records.
+    """
+    traits = ", ".join(f"'{trait}', {trait}" for trait in TRAITS)
+    profiles = described.groupBy(*_PROFILE).count()
+    values = profiles.selectExpr("*", f"explode(map({traits})) AS (trait, value)").where("value IS NOT NULL")
+    seen = values.withColumn("seen", F.sum("count").over(Window.partitionBy("family", "trait", "value")))
     same_trait = Window.partitionBy("family", "trait")
+    rare = F.col("seen") < F.sum("count").over(same_trait) * rare_share
+    finding = F.struct(
+        F.log2(F.max("seen").over(same_trait) / F.col("seen")).alias("bits"),
+        F.when(rare, F.concat_ws(": ", "trait", "value")).alias("reason"),
+    )
     return (
-        values.groupBy("family", "trait", "value")
-        .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(same_trait))
-        .withColumn("bits", F.log2(F.max("count").over(same_trait) / F.col("count")))
+        seen.withColumn("finding", finding)
+        .groupBy(*_PROFILE)
+        .agg(F.expr("sort_array(collect_list(finding), false) AS findings"))
+        .selectExpr(
+            *_PROFILE,
+            "aggregate(findings.bits, 0D, (total, bits) -> total + bits) AS score",
+            "array_compact(findings.reason) AS reasons",
+        )
     )
 
 
 def unusual_records(spark: SparkSession, source: str, rare_share: float = 0.01) -> DataFrame:
     """Rank every record that shows something rare for its family, most unusual first, with the reasons."""
     described = materialize(describe_records(read_records(spark, source)))
-    # The traits' fixed value sets bound the norms at about a thousand rows.
-    norms = materialize(learn_norms(described))
-    judged = described
-    for trait in TRAITS:
-        norm = norms.where(f"trait = '{trait}'").selectExpr(
-            "family", f"value AS {trait}", f"struct(bits, share, trait || ': ' || value AS reason) AS {trait}_norm"
-        )
-        judged = judged.join(F.broadcast(norm), ["family", trait], "left")
-    findings = f"sort_array(array_compact(array({', '.join(f'{trait}_norm' for trait in TRAITS)})), false)"
-    scored = judged.selectExpr(
-        *RECORD,
-        "unique_id",
-        "site",
-        " + ".join(f"coalesce({trait}_norm.bits, 0D)" for trait in TRAITS) + " AS score",
-        f"filter({findings}, finding -> finding.share < {rare_share}D).reason AS reasons",
-    )
-    ranked = in_sequence(scored.where("size(reasons) > 0"), [], [-F.col("score"), *RECORD])
-    return ranked.selectExpr("number AS rank", *scored.columns)
+    rare = score_profiles(described, rare_share).where("size(reasons) > 0")
+    scored = join_on(described, rare, _PROFILE).select(*RECORD, "unique_id", "site", "score", "reasons")
+    return in_sequence(scored, [], [-F.col("score"), *RECORD]).selectExpr("number AS rank", *scored.columns)

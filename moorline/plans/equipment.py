@@ -10,7 +10,7 @@ from moorline.families import EQUIPMENT_KINDS, FAMILIES, UTR
 from moorline.functions.text import equipment_code
 from moorline.operators.components import with_component
 from moorline.operators.joins import join_on, stack
-from moorline.operators.latest import latest_per_key, recency
+from moorline.operators.latest import extremes_per_key, latest_per_key, recency
 from moorline.operators.schedule import DEFAULT_AS_OF
 from moorline.plans.fleet import DEPLOYMENT, RECORD, each_once, read_identified
 from moorline.plans.history import SERVICE, with_next_service, with_service_day
@@ -51,16 +51,16 @@ def equipment_whereabouts(spark: SparkSession, source: str) -> DataFrame:
     """The equipment register: how widely each item was used, where it was last, and if it is still out."""
     described = ["unique_id", "site", "deployment_date", "editdate"]
     records = each_once(read_identified(spark, source), *described, *EQUIPMENT_KINDS)
-    stays = (
-        _items(records, *RECORD, *described)
-        .groupBy(*ITEM, *DEPLOYMENT)
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr("min(deployment_date) AS first_deployed"),
-            F.max(recency("unique_id", "site", ties=RECORD)).alias("last"),
-        )
+    stays = extremes_per_key(
+        _items(records, *RECORD, *described),
+        [*ITEM, *DEPLOYMENT],
+        F.expr("count(*) AS records"),
+        F.expr("min(deployment_date) AS first_deployed"),
+        F.max(recency("unique_id", "site", ties=RECORD)).alias("last"),
     )
-    register = stays.groupBy(*ITEM).agg(
+    register = extremes_per_key(
+        stays,
+        ITEM,
         F.expr("sum(records) AS records"),
         F.expr("count(*) AS deployments"),
         F.expr("min(first_deployed) AS first_deployed"),
@@ -143,11 +143,11 @@ def alias_links(strings: DataFrame, shared_loggers: int) -> DataFrame:
     seven slots allow at most 35 subsets. Each id is linked to the lowest id with the same subset
     rather than to every other, which connects the same groups with a linear number of links.
     """
-    occasion = ["site", "deployment_date"]
 
     def contested(rows: DataFrame, column: str) -> DataFrame:
-        ids = rows.groupBy(*occasion, column).agg(F.min("unique_id").alias("a"), F.max("unique_id").alias("z"))
-        return join_on(rows, ids.where("a != z"), [*occasion, column])
+        keys = [column, "site", "deployment_date"]
+        ids = extremes_per_key(rows, keys, F.min("unique_id").alias("a"), F.max("unique_id").alias("z"))
+        return join_on(rows, ids.where("a != z"), keys)
 
     # Nearly all records share no logger with another id, and are set aside before subsets are formed.
     eligible = strings.where(f"deployment_date IS NOT NULL AND size(codes) >= {shared_loggers}")

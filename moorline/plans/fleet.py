@@ -16,6 +16,9 @@ from moorline.sources.export import Export
 RECORD = ["family", "objectid"]
 DEPLOYMENT = ["family", "unique_id"]
 
+_NAMES = ["unique_id", "cmp_type", "site", "deployment", "label", "service_group"]
+HISTORY_COLUMNS = [*_NAMES, "latitude", "longitude", "deployment_date", "anchor_date", "editdate"]
+
 
 def common_columns(family: Family, records: DataFrame) -> DataFrame:
     """One family's repaired records under the column names that all families share.
@@ -49,14 +52,21 @@ def link_to_visits(records: DataFrame, places: DataFrame) -> DataFrame:
     return linked.withColumn("unique_id", composite_key("cmp_type", "site", "own_key"))
 
 
+def read_unlinked(
+    spark: SparkSession, source: str, families: Sequence[Family] = FAMILIES
+) -> tuple[DataFrame, DataFrame]:
+    """The records of several families stacked in common columns, and the places of all visits."""
+    visits, *tables = Export(spark, source).read_all("visits", *(family.table for family in families))
+    return stack(map(common_columns, families, tables)), visit_places(visits)
+
+
 def read_records(spark: SparkSession, source: str, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """The linked records of several families. They are stacked first, so visits are joined only once.
 
     Copies of a record are still there, since picking the latest record or taking distinct values does
     not mind them. Jobs that count records use ``each_once``.
     """
-    visits, *tables = Export(spark, source).read_all("visits", *(family.table for family in families))
-    return link_to_visits(stack(map(common_columns, families, tables)), visit_places(visits))
+    return link_to_visits(*read_unlinked(spark, source, families))
 
 
 def read_identified(spark: SparkSession, source: str, families: Sequence[Family] = FAMILIES) -> DataFrame:
@@ -78,9 +88,7 @@ def schedule(identified: DataFrame, as_of: datetime) -> DataFrame:
 
 def instrument_history(spark: SparkSession, source: str) -> DataFrame:
     """Every record of every family that has a visit, repaired, once, in one table."""
-    names = ["unique_id", "cmp_type", "site", "deployment", "label", "service_group"]
-    measures = ["latitude", "longitude", "deployment_date", "anchor_date", "editdate"]
-    return each_once(read_records(spark, source), *names, *measures)
+    return each_once(read_records(spark, source), *HISTORY_COLUMNS)
 
 
 def fleet_schedule(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

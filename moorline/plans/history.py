@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.geo import distance_m, position, usable_position
 from moorline.functions.times import moment
-from moorline.operators.latest import latest_per_key, recency
+from moorline.operators.latest import extremes_per_key, latest_per_key, recency
 from moorline.operators.schedule import DEFAULT_AS_OF, SERVICE_DAYS, retrieval_date
 from moorline.operators.sequence import in_sequence
 from moorline.plans.fleet import DEPLOYMENT, RECORD, each_once, read_identified
@@ -100,7 +100,7 @@ def with_next_service(services: DataFrame) -> DataFrame:
 def service_intervals(spark: SparkSession, source: str) -> DataFrame:
     """How many days passed after each service until the next, and whether that broke the plan."""
     dated = each_once(with_service_day(read_identified(spark, source)), "unique_id", "service_day", "site")
-    services = dated.groupBy(*SERVICE).agg(F.expr("max_by(site, objectid) AS site"), F.expr("count(*) AS records"))
+    services = extremes_per_key(dated, SERVICE, F.expr("max_by(site, objectid) AS site"), F.expr("count(*) AS records"))
     return with_next_service(services).withColumn("late", F.col("interval_days") > SERVICE_DAYS)
 
 
@@ -118,7 +118,9 @@ def approx_interval_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def last_known(identified: DataFrame) -> DataFrame:
     """Per deployment, its last record and the last records that gave a position, label and group."""
-    return identified.groupBy(*DEPLOYMENT).agg(
+    return extremes_per_key(
+        identified,
+        DEPLOYMENT,
         F.max(recency("site", "deployment", "anchor_date")).alias("current"),
         F.max(F.when(usable_position(), recency("latitude", "longitude"))).alias("located"),
         F.max(F.when(F.col("label") != "", recency("label"))).alias("labelled"),

@@ -12,7 +12,7 @@ from moorline.functions.text import decimal_number
 from moorline.operators.joins import stack
 from moorline.operators.schedule import urgency_class
 from moorline.sources.export import Export
-from moorline.sources.features import LAYER_TABLES, decode_features
+from moorline.sources.features import LAYER_TABLES, decode_features, sound_features
 from moorline.sources.paths import SharedPath
 from moorline.sources.saved_details import HEADINGS, parse_records, split_records
 from moorline.sources.scratch import cached, target_folder
@@ -34,11 +34,7 @@ class FeatureTables:
 
     def route(self, decoded: DataFrame) -> dict[Table, DataFrame]:
         """The rows of ``decoded`` that belong in each table."""
-        sound = decoded.where("status = 'ok'")
-        routes = {
-            table: sound.where(f"layer = '{layer}'").select("line_id", f"{layer}.*")
-            for layer, table in self.typed.items()
-        }
+        routes = {table: sound_features(decoded, layer) for layer, table in self.typed.items()}
         return routes | {self.quarantine: decoded.where("status != 'ok'")}
 
     def load(self, lines: DataFrame) -> None:

@@ -10,12 +10,20 @@ from moorline.functions.geo import usable_position
 from moorline.functions.rules import names_that_hold
 from moorline.functions.times import moment
 from moorline.operators.joins import join_on, stack
-from moorline.operators.latest import latest_per_key, recency
+from moorline.operators.latest import extremes_per_key, latest_per_key, recency
 from moorline.operators.schedule import DEFAULT_AS_OF
-from moorline.plans.fleet import DEPLOYMENT, RECORD, each_once, read_identified, read_records
+from moorline.plans.fleet import (
+    DEPLOYMENT,
+    RECORD,
+    each_once,
+    link_to_visits,
+    read_identified,
+    read_records,
+    read_unlinked,
+)
 from moorline.schemas import LOGGER_SLOTS
 from moorline.sources.export import Export
-from moorline.sources.scratch import materialize, target_folder
+from moorline.sources.scratch import materialize, scratch_scope, target_folder
 from moorline.sources.tables import Table, replace_all
 
 # How many loggers each type of array carries.
@@ -23,7 +31,7 @@ LOGGERS_PER_ARRAY = {"30m": 4, "60m": 5, "80m": 7}
 
 
 def with_faults(records: DataFrame, as_of: datetime) -> DataFrame:
-    """Add ``faults``, the names of the checks that a linked record fails, and ``valid``."""
+    """Add ``faults``, the names of the checks that a linked record fails."""
     fitted = " + ".join(f"int({slot} IS NOT NULL)" for slot in LOGGER_SLOTS)
     expected = " ".join(f"WHEN '{array}' THEN {count}" for array, count in LOGGERS_PER_ARRAY.items())
     checks = {
@@ -34,7 +42,7 @@ def with_faults(records: DataFrame, as_of: datetime) -> DataFrame:
         "late_activation": F.expr("activation_date > deployment_date"),
         "logger_count": F.expr(f"{fitted} != CASE array_type {expected} END"),
     }
-    return records.withColumn("faults", names_that_hold(checks)).withColumn("valid", F.expr("size(faults) = 0"))
+    return records.withColumn("faults", names_that_hold(checks))
 
 
 def validate_records(
@@ -42,16 +50,16 @@ def validate_records(
 ) -> DataFrame:
     """Check every record, store the sound ones in a clean table and quarantine the rest with reasons."""
     folder = target_folder(spark, target)
-    checked = materialize(with_faults(read_records(spark, source).drop("own_key").distinct(), as_of))
-    clean = checked.where("valid").drop("valid", "faults")
-    faulty = checked.where("NOT valid").drop("valid")
-    replace_all(
-        {
-            Table(folder / "clean_records", clean.schema): clean,
-            Table(folder / "quarantined_records", faulty.schema): faulty,
-        }
-    )
-    return checked.select(*RECORD, "valid", "faults")
+    judged = with_faults(read_records(spark, source), as_of)
+    with scratch_scope(spark):
+        checked = materialize(each_once(judged, *HISTORY_COLUMNS, "faults"))
+        sound = checked.where("size(faults) = 0").drop("faults")
+        faulty = checked.where("size(faults) > 0")
+        clean = Table(folder / "clean_records", sound.schema)
+        quarantine = Table(folder / "quarantined_records", faulty.schema)
+        replace_all({clean: sound, quarantine: faulty})
+    passed = clean.read().selectExpr(*RECORD, "true AS valid", "CAST(array() AS ARRAY<STRING>) AS faults")
+    return passed.unionByName(quarantine.read().selectExpr(*RECORD, "false AS valid", "faults"))
 
 
 def read_links(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -113,10 +121,11 @@ def key_collisions(spark: SparkSession, source: str) -> DataFrame:
 def stale_edit_winners(spark: SparkSession, source: str) -> DataFrame:
     """Deployments that show an old service, because its record was edited after a newer one came in."""
     newest = F.expr("if(deployment_date IS NULL, NULL, struct(deployment_date, objectid))")
-    rivals = (
-        read_identified(spark, source)
-        .groupBy(*DEPLOYMENT)
-        .agg(F.max(recency("deployment_date")).alias("shown"), F.max(newest).alias("newest"))
+    rivals = extremes_per_key(
+        read_identified(spark, source),
+        DEPLOYMENT,
+        F.max(recency("deployment_date")).alias("shown"),
+        F.max(newest).alias("newest"),
     )
     return rivals.selectExpr(
         *DEPLOYMENT,
@@ -130,15 +139,21 @@ def stale_edit_winners(spark: SparkSession, source: str) -> DataFrame:
 
 def duplicate_submissions(spark: SparkSession, source: str) -> DataFrame:
     """Mooring records that were sent again under new ids, each with the original that it repeats."""
-    content = ["unique_id", "deployment_date", "activation_date", *UTR.equipment]
-    dated = read_identified(spark, source, [UTR]).where("deployment_date IS NOT NULL")
-    records = each_once(dated, "parentglobalid", *content)
+    answers = ["deployment_date", "activation_date", *UTR.equipment]
+    content = ["unique_id", *answers]
+    submitted, places = read_unlinked(spark, source, [UTR])
+    # Few records share even a hash of their answers, and only those are linked and compared in full.
+    dated = submitted.where("deployment_date IS NOT NULL")
+    hashed = dated.select("objectid", "parentglobalid", "own_key", *answers, F.xxhash64(*answers).alias("digest"))
+    shared = hashed.groupBy("digest").agg(F.expr("min(objectid) < max(objectid) AS shared")).where("shared")
+    suspects = link_to_visits(join_on(hashed, shared, ["digest"]).distinct(), places)
+    records = materialize(suspects.where("unique_id IS NOT NULL").select("objectid", "parentglobalid", *content))
     sets = records.groupBy(*content).agg(
         F.expr("count(*) AS set_size"),
         F.expr("min(objectid) AS original_objectid"),
         F.expr("min_by(parentglobalid, objectid) AS original_visit"),
     )
-    repeats = join_on(records, sets.where("set_size > 1"), content).where("NOT objectid <=> original_objectid")
+    repeats = join_on(records, sets.where("set_size > 1"), content).where("objectid != original_objectid")
     return repeats.selectExpr(
         "objectid", "unique_id", "original_objectid", "set_size", "parentglobalid = original_visit AS same_visit"
     )

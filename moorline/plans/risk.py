@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moorline.operators.joins import join_on, stack
+from moorline.operators.latest import extremes_per_key
 from moorline.operators.schedule import DEFAULT_AS_OF, SERVICE_DAYS
 from moorline.plans.fleet import DEPLOYMENT, read_identified
 from moorline.plans.history import SERVICE, with_next_service, with_service_day
@@ -34,14 +35,12 @@ _PRIOR_TRIPS = 2
 
 def labelled_services(identified: DataFrame, as_of: datetime) -> DataFrame:
     """One row per service with its own past, and ``missed``: null while its 180 days are still running."""
-    services = (
-        with_service_day(identified)
-        .groupBy(*SERVICE)
-        .agg(
-            F.expr("max(site) AS site"),
-            F.expr("max(cmp_type) AS cmp_type"),
-            F.expr("max(nullif(service_group, '')) AS service_group"),
-        )
+    services = extremes_per_key(
+        with_service_day(identified),
+        SERVICE,
+        F.expr("max(site) AS site"),
+        F.expr("max(cmp_type) AS cmp_type"),
+        F.expr("max(nullif(service_group, '')) AS service_group"),
     )
     so_far = Window.partitionBy(*DEPLOYMENT).orderBy("service_day")
     decided = F.date_add("service_day", SERVICE_DAYS) < F.lit(as_of.date())
@@ -58,7 +57,7 @@ def labelled_services(identified: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def with_features(services: DataFrame) -> DataFrame:
-    """Add the model's features. Each is cut into a few steps, which ``fit`` relies on."""
+    """Labelled services with the model's features. Each is cut into a few steps, which ``fit`` relies on."""
     trip = ["site", "team", "service_day"]
     # Intervals far from the plan are skipped trips or mistyped dates, and say little about the pace.
     regular = f"abs(days_since - {SERVICE_DAYS}) <= {SERVICE_DAYS // 2}"
@@ -74,7 +73,8 @@ def with_features(services: DataFrame) -> DataFrame:
         "spring": "sin(month(service_day) * pi() / 6)",
         "winter": "cos(month(service_day) * pi() / 6)",
     }
-    return join_on(services, paces, trip).withColumns({name: F.expr(sql) for name, sql in features.items()})
+    columns = (f"{sql} AS {name}" for name, sql in features.items())
+    return join_on(services, paces, trip).selectExpr(*SERVICE, "missed", *columns)
 
 
 def fit(examples: DataFrame) -> PipelineModel:
@@ -118,7 +118,7 @@ def late_service_risk(
     """Learn from past services, save the model, and give each recent service its risk of running late."""
     if learn_before + timedelta(days=SERVICE_DAYS) > score_from:
         raise ValueError(f"outcomes take {SERVICE_DAYS} days to show, and must be known before scoring starts")
-    services = with_features(materialize(labelled_services(read_identified(spark, source), as_of)))
+    services = materialize(with_features(materialize(labelled_services(read_identified(spark, source), as_of))))
     model = fit(services.where((F.col("service_day") < F.lit(learn_before)) & F.isnotnull("missed")))
     Versions(target_folder(spark, target) / _MODEL).commit(
         lambda folder: model.write().session(spark).save(str(folder)), {"learn_before": learn_before.isoformat()}

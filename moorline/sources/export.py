@@ -10,6 +10,12 @@ from moorline.sources.paths import SharedPath
 
 _READ_OPTIONS = {"parquet": {}, "orc": {}, "csv": csv.READ_OPTIONS, "json": {"mode": "FAILFAST"}}
 
+# Raw text compresses well and is slow to parse. A lone file of it that is too small for Spark to split
+# would keep one core busy for minutes, so it is dealt out to all of them.
+_RAW_TEXT_TABLES = ("saved_details", "survey_export")
+_SPREAD_FROM_BYTES = 1 << 20
+_SPREAD_UP_TO_BYTES_PER_CORE = 32 << 20
+
 
 class Export:
     """A folder with one file or subfolder per table, named like ``visits.parquet`` or ``visits.csv``.
@@ -26,7 +32,7 @@ class Export:
     def read(self, table: str) -> DataFrame:
         path, form = self._locate(table)
         rows = self.spark.read.load(str(path), form, self._schema(table, path, form), **_READ_OPTIONS[form])
-        return _declared_columns(rows, table) if form == "csv" else rows
+        return self._finish(rows, table, path, form)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several tables, listed and checked at the same time."""
@@ -42,7 +48,7 @@ class Export:
         # A file source accepts a folder or a pattern, so a lone file is named by a pattern.
         pattern = path if path.is_folder() else self._folder / f"{{{table}.{form}}}"
         rows = reader.load(str(pattern), form, schema)
-        return _declared_columns(rows, table) if form == "csv" else rows
+        return self._finish(rows, table, path, form)
 
     def _locate(self, table: str) -> tuple[SharedPath, str]:
         for form in _READ_OPTIONS:
@@ -63,6 +69,12 @@ class Export:
         types = {field.name: field.dataType for field in declared}
         return StructType([StructField(name, types.get(name.lower(), StringType())) for name in stored])
 
-
-def _declared_columns(rows: DataFrame, table: str) -> DataFrame:
-    return rows.selectExpr(*(f"{name} AS {name}" for name in INPUTS[table].names))
+    def _finish(self, rows: DataFrame, table: str, path: SharedPath, form: str) -> DataFrame:
+        declared = INPUTS[table].names
+        if rows.columns != declared:
+            rows = rows.selectExpr(*(f"{name} AS {name}" for name in declared))
+        if table in _RAW_TEXT_TABLES:
+            cores = self.spark.sparkContext.defaultParallelism
+            if _SPREAD_FROM_BYTES < path.size() < _SPREAD_UP_TO_BYTES_PER_CORE * cores:
+                return rows.repartition(cores, "line_id")
+        return rows

@@ -1,14 +1,13 @@
 """Decoding the portal's raw export, in which each line is one JSON feature of some layer.
 
-A feature keeps its columns in the member ``attributes``, with times as milliseconds since 1970.
-Features are parsed into variants rather than with ``from_json``, which would quietly turn ``true`` or a
-whole object into text.
+A feature keeps its columns in the member ``attributes``, with times as milliseconds since 1970. Each
+line is first judged as a variant, which shows the JSON type of every member: ``from_json`` alone would
+quietly turn ``true`` or a whole object into text. Only sound lines are then read into typed columns.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
 
 from moorline.families import FAMILIES
 from moorline.schemas import INPUTS
@@ -16,75 +15,76 @@ from moorline.schemas import INPUTS
 # Each layer of the export, and the table that its features belong in.
 LAYER_TABLES = {"visits": "visits"} | {family.name: family.table for family in FAMILIES}
 
+_TIME = "timestamp_ntz"
+
 # Milliseconds since 1970 of the first and last instants of the years 1 to 9999.
 _EARLIEST_MS, _LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
 
+# When the JSON value v fits a column of each type. An integer beyond 64 bits shows as a wide decimal.
+_FITS = {
+    "string": r"""schema_of_variant(v) IN ('STRING', 'BIGINT')
+                  OR schema_of_variant(v) RLIKE r'^DECIMAL\((19|[23]\d),0\)'""",
+    "double": "schema_of_variant(v) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
+    "bigint": "schema_of_variant(v) = 'BIGINT'",
+    _TIME: f"schema_of_variant(v) = 'BIGINT' AND try_cast(v AS BIGINT) BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}",
+}
+
+
+def _column_types(layer: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in INPUTS[LAYER_TABLES[layer]]}
+
+
+def _members(layer: str) -> str:
+    """A struct with a variant for each column of the layer; null without an attributes object."""
+    layout = ", ".join(f"{name}: variant" for name in _column_types(layer))
+    return f"""if(layer = '{layer}' AND try_variant_get(wrapped, '$[1]', 'string') = 'end',
+                  try_variant_get(wrapped, '$[0].attributes', 'struct<{layout}>'), NULL) AS {layer}"""
+
 
-def _typed(member: str, field: StructField) -> str:
-    """SQL for a JSON member as the field's type; null if it is absent, null or of another type."""
-    kind = f"schema_of_variant({member})"
-    match field.dataType.simpleString():
-        case "string":
-            # An integer beyond 64 bits arrives as a wide decimal.
-            return f"""if({kind} RLIKE r'^(STRING|BIGINT|DECIMAL\\((19|[23]\\d),0\\))$',
-                          try_cast({member} AS STRING), NULL)"""
-        case "double":
-            return f"if({kind} RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast({member} AS DOUBLE), NULL)"
-        case "bigint":
-            return f"if({kind} = 'BIGINT', try_cast({member} AS BIGINT), NULL)"
-        case "timestamp_ntz":
-            millis = f"try_cast({member} AS BIGINT)"
-            return f"""if({kind} = 'BIGINT' AND {millis} BETWEEN {_EARLIEST_MS} AND {_LATEST_MS},
-                          timestampadd(MILLISECOND, {millis}, TIMESTAMP_NTZ '1970-01-01'), NULL)"""
-    raise TypeError(f"cannot read {field.name} as {field.dataType.simpleString()}")
-
-
-def _record(layer: str, schema: StructType) -> str:
-    fields = ", ".join(f"{_typed(f'{layer}_members.{field.name}', field)} AS {field.name}" for field in schema)
-    return f"if(layer = '{layer}', struct({fields}), NULL) AS {layer}"
-
-
-def _status(layer: str, schema: StructType) -> str:
-    """A member has the wrong type if it holds a value that did not survive typing."""
-    lost = " OR ".join(
-        f"({layer}.{name} IS NULL AND {layer}_members.{name} IS NOT NULL"
-        f" AND NOT is_variant_null({layer}_members.{name}))"
-        for name in schema.names
+def _status(layer: str) -> str:
+    def any_given(names: list[str], condition: str = "true") -> str:
+        values = ", ".join(f"{layer}.{name}" for name in names)
+        return f"exists(array({values}), v -> v IS NOT NULL AND NOT is_variant_null(v) AND {condition})"
+
+    types = _column_types(layer)
+    misfits = (
+        any_given([name for name in types if types[name] == kind], f"NOT ({fits})")
+        for kind, fits in _FITS.items()
+        if kind in types.values()
     )
     return f"""WHEN '{layer}' THEN CASE
-                   WHEN {layer}_members IS NULL THEN 'malformed'
-                   WHEN {lost} THEN 'bad_type'
-                   WHEN {layer}.objectid IS NULL OR {layer}.globalid IS NULL THEN 'no_id'
-                   ELSE 'ok' END"""
+                   WHEN {layer} IS NULL THEN 'malformed'
+                   WHEN {" OR ".join(misfits)} THEN 'bad_type'
+                   WHEN {any_given(["objectid"])} AND {any_given(["globalid"])} THEN 'ok'
+                   ELSE 'no_id' END"""
+
+
+def _attributes(layer: str) -> str:
+    layout = ", ".join(f"{name}: {'bigint' if kind == _TIME else kind}" for name, kind in _column_types(layer).items())
+    return f"""if(layer = '{layer}' AND status = 'ok',
+                  from_json(feature_json, 'attributes struct<{layout}>').attributes, NULL) AS {layer}"""
 
 
 def decode_features(lines: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """Parse each line once, with the declared schema of its layer.
+    """Judge and read the lines of all ``layers`` in one pass; ``sound_features`` takes the result.
 
-    The result has ``line_id``, ``layer``, ``status``, and one struct column named after each of
-    ``layers``. A line that is ``ok`` fills the struct of its layer. Any other keeps ``feature_json``
-    instead, and is ``malformed``, ``bad_type``, ``no_id`` or of an ``unknown_layer``.
+    Each line gets a ``status``: ``ok``, or else ``malformed``, ``bad_type``, ``no_id`` or
+    ``unknown_layer``. Only lines that are not ``ok`` keep their ``feature_json``.
     """
-    schemas = {layer: INPUTS[LAYER_TABLES[layer]] for layer in layers}
     # Spark ignores whatever follows a JSON value. Inside an array, such text is a syntax error.
     wrapped = lines.selectExpr("*", """try_parse_json('[' || feature_json || ',"end"]') AS wrapped""")
-    members = wrapped.selectExpr(
-        "* EXCEPT (wrapped)",
-        *(
-            f"""if(layer = '{layer}' AND try_variant_get(wrapped, '$[1]', 'string') = 'end',
-                   try_variant_get(wrapped, '$[0].attributes',
-                                   'struct<{", ".join(f"{name}: variant" for name in schema.names)}>'),
-                   NULL) AS {layer}_members"""
-            for layer, schema in schemas.items()
-        ),
-    )
-    typed = members.selectExpr("*", *(_record(*entry) for entry in schemas.items()))
-    cases = " ".join(_status(*entry) for entry in schemas.items())
-    judged = typed.selectExpr("*", f"CASE layer {cases} ELSE 'unknown_layer' END AS status")
-    return judged.selectExpr(
-        "line_id",
-        "layer",
-        "status",
-        "if(status = 'ok', NULL, feature_json) AS feature_json",
-        *(f"if(status = 'ok', {layer}, NULL) AS {layer}" for layer in layers),
+    status = f"CASE layer {' '.join(map(_status, layers))} ELSE 'unknown_layer' END AS status"
+    judged = wrapped.selectExpr(*lines.columns, *map(_members, layers)).selectExpr(*lines.columns, status)
+    raw = "if(status = 'ok', NULL, feature_json) AS feature_json"
+    return judged.selectExpr("line_id", "layer", "status", raw, *map(_attributes, layers))
+
+
+def sound_features(decoded: DataFrame, layer: str) -> DataFrame:
+    """One layer's ``ok`` lines, with ``line_id`` and the declared columns of the layer's table."""
+    columns = (
+        f"timestampadd(MILLISECOND, {layer}.{name}, TIMESTAMP_NTZ '1970-01-01') AS {name}"
+        if kind == _TIME
+        else f"{layer}.{name}"
+        for name, kind in _column_types(layer).items()
     )
+    return decoded.where(f"layer = '{layer}' AND status = 'ok'").selectExpr("line_id", *columns)

@@ -42,6 +42,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in this file; 0 for a folder."""
+        return 0 if self.is_folder() else self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
