@@ -14,11 +14,10 @@ from moorline.functions.geo import distance_m, position, usable_position
 from moorline.functions.rules import bin_values
 from moorline.functions.text import equipment_code
 from moorline.operators.joins import join_on
-from moorline.operators.latest import first_per_key
 from moorline.operators.sequence import in_sequence
 from moorline.plans.fleet import DEPLOYMENT, RECORD, each_once, read_records
-from moorline.plans.quality import LOGGERS_PER_ARRAY
-from moorline.schemas import LOGGER_SLOTS
+from moorline.plans.history import usual_positions
+from moorline.plans.quality import LOGGERS_FITTED, LOGGERS_PER_ARRAY
 from moorline.sources.scratch import materialize
 
 TRAITS = ("reported", "activated", "position", "offset", "loggers", "codes", "code_lengths")
@@ -37,7 +36,7 @@ def _own_traits(records: DataFrame) -> DataFrame:
     """Add the traits that a record shows by itself. Each has a small, fixed set of values."""
     coded = records.withColumn("valid_codes", F.array_compact(F.array(*map(equipment_code, EQUIPMENT_KINDS))))
     typed = " + ".join(f"int({slot} IS NOT NULL)" for slot in EQUIPMENT_KINDS)
-    fitted = " + ".join(f"int({slot} IS NOT NULL)" for slot in LOGGER_SLOTS)
+    array = f"if(array_type IN {tuple(LOGGERS_PER_ARRAY)}, array_type, 'other')"
     lengths = "transform(valid_codes, code -> least(length(code), 20))"
     placing = """CASE WHEN latitude IS NULL AND longitude IS NULL THEN 'missing'
                       WHEN latitude IS NULL OR longitude IS NULL THEN 'half given'
@@ -47,7 +46,7 @@ def _own_traits(records: DataFrame) -> DataFrame:
             "reported": _days_apart("creationdate", "deployment_date"),
             "activated": _days_apart("deployment_date", "activation_date"),
             "position": F.when(usable_position(), "usable").otherwise(F.expr(placing)),
-            "loggers": F.expr(f"({fitted}) || ' on ' || if(array_type IN {tuple(LOGGERS_PER_ARRAY)}, array_type, 'other')"),
+            "loggers": F.expr(f"({LOGGERS_FITTED}) || ' on ' || {array}"),
             "codes": F.expr(
                 f"""CASE WHEN size(array_distinct(valid_codes)) < size(valid_codes) THEN 'repeated'
                          WHEN size(valid_codes) < {typed} THEN 'placeholder'
@@ -58,29 +57,21 @@ def _own_traits(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_offset(records: DataFrame) -> DataFrame:
-    """Add how far each record lies from where its deployment is most often reported."""
-    comparable = F.expr("unique_id IS NOT NULL AND position = 'usable'")
-    located = records.where(comparable)
-    spot = F.expr("struct(floor(latitude * 100) / 100D AS latitude, floor(longitude * 100) / 100D AS longitude)")
-    reports = located.groupBy(*DEPLOYMENT, spot.alias("home")).count()
-    homes = first_per_key(reports, DEPLOYMENT, [F.desc("count"), "home"]).where("count > 1").drop("count")
-    offset = bin_values(
-        distance_m(F.col("home"), position()), (3_000, 100_000), ("in place", "over 3 km", "over 100 km")
-    )
-    measured = join_on(located, homes, DEPLOYMENT, "left").withColumn("offset", offset).drop("home")
-    return measured.unionByName(records.where(~comparable), allowMissingColumns=True)
-
-
 def describe_records(records: DataFrame) -> DataFrame:
-    """One row per linked record, with a column for each of ``TRAITS``; null where one does not apply."""
+    """One row per linked record, with a column for each of ``TRAITS``; null where one does not apply.
+
+    ``offset`` is how far the record lies from its deployment's usual position.
+    """
     own = [trait for trait in TRAITS if trait != "offset"]
-    described = each_once(_own_traits(records), "unique_id", "site", "latitude", "longitude", *own)
-    return _with_offset(materialize(described)).drop("latitude", "longitude")
+    described = materialize(each_once(_own_traits(records), "unique_id", "site", "latitude", "longitude", *own))
+    placed = join_on(described, usual_positions(described), DEPLOYMENT, "left")
+    measured = placed.withColumn("offset", F.when(usable_position(), distance_m(F.col("usual"), position())))
+    offset = bin_values("offset", (3_000, 100_000), ("in place", "over 3 km", "over 100 km"))
+    return measured.withColumn("offset", offset).drop("usual", "latitude", "longitude")
 
 
 def score_profiles(described: DataFrame, rare_share: float) -> DataFrame:
-    """Learn what is normal, and judge each combination of family and traits that occurs.
+    """Learn what is normal, and score each combination of family and traits that occurs.
 
     ``score`` adds up by how many bits each trait's value is rarer than the family's commonest value.
     ``reasons`` names the values, rarest first, that less than ``rare_share`` of the family shows.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moorline.families import UTR
-from moorline.operators.joins import compare_rows, join_on, stack
+from moorline.operators.joins import compare_rows, join_on, narrow_to, stack
 from moorline.operators.latest import first_per_key, latest_per_key
 from moorline.plans.current import keyed_records, visit_places
 from moorline.sources.export import Export
@@ -28,7 +28,8 @@ def unapplied_entries(changes: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each record's last change as a ledger row, unless the ledger has that change or a later one."""
     last = first_per_key(changes, ["objectid"], [F.desc("change_id")])
     applied = ledger.where("change_id IS NOT NULL").selectExpr("objectid", "change_id AS applied_id")
-    newer = last.join(applied, "objectid", "left").where("applied_id IS NULL OR change_id > applied_id")
+    compared = last.join(narrow_to(applied, changes, ["objectid"]), "objectid", "left")
+    newer = compared.where("applied_id IS NULL OR change_id > applied_id")
     return newer.selectExpr(*UTR.schema.names, "change_id", "change_type != 'delete' AS live")
 
 
@@ -53,6 +54,8 @@ class MooringState:
     itself with the visits, and ranks again only the deployments that it touches.
 
     Args:
+        records: The mooring records to start from. They are read only if ``path`` holds no ledger yet.
+        places: The places of all visits.
         columns: The columns of the mooring state to keep.
         present: Turns current records into rows of the stored table, keeping both ids.
     """
@@ -68,7 +71,7 @@ class MooringState:
         self._places = places
         self._columns = columns
         self._present = present
-        initial = self._keyed(_as_entries(records)).where("live").distinct()
+        initial = self._keyed(_as_entries(records), places).where("live").distinct()
         self.ledger = KeyedTable(path / "ledger", initial.schema, ["objectid"])
         self.table = KeyedTable(path / "state", self._state_of(initial).schema, ["unique_id"])
         if not self.ledger.exists():
@@ -76,11 +79,10 @@ class MooringState:
         if not self.table.exists():
             self.table.replace(self._state_of(self.ledger.read()))
 
-    def _keyed(self, entries: DataFrame) -> DataFrame:
+    def _keyed(self, entries: DataFrame, places: DataFrame) -> DataFrame:
         """An entry without a visit counts as deleted, since it may replace one that had a visit."""
-        places = self._places.withColumn("linked", F.lit(True))
         parented = "live AND parentglobalid IS NOT NULL"
-        keyed = keyed_records(UTR, entries.where(parented), places, "left")
+        keyed = keyed_records(UTR, entries.where(parented), places.withColumn("linked", F.lit(True)), "left")
         return stack(
             [
                 keyed.selectExpr(*self._columns, "change_id", "linked IS NOT NULL AS live"),
@@ -98,7 +100,8 @@ class MooringState:
         look unapplied, and applying them again arrives at the same state.
         """
         ledger, state = self.ledger.read(), self.table.read()
-        entries = materialize(self._keyed(unapplied_entries(changes, ledger)))
+        places = narrow_to(self._places, changes, ["parentglobalid"])
+        entries = materialize(self._keyed(unapplied_entries(changes, ledger), places))
         changed = entries.select("objectid")
 
         # A deployment can change only if it loses its current record or receives a changed one.

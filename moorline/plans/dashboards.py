@@ -22,6 +22,7 @@ from moorline.operators.schedule import (
     with_urgency,
 )
 from moorline.plans.fleet import DEPLOYMENT, fleet_schedule, read_identified, schedule
+from moorline.schemas import FLEET_SCHEDULE
 from moorline.sources.export import Export
 from moorline.sources.scratch import target_folder
 from moorline.sources.tables import Table
@@ -129,10 +130,9 @@ def urgency_escalations(
 
     A target that has no schedule yet first gets the one at ``as_of``.
     """
-    fleet = fleet_schedule(spark, source, as_of)
-    stored = Table(target_folder(spark, target) / "fleet_schedule", fleet.schema)
+    stored = Table(target_folder(spark, target) / "fleet_schedule", FLEET_SCHEDULE)
     if not stored.exists():
-        stored.replace(fleet, as_of=as_of.isoformat())
+        stored.replace(fleet_schedule(spark, source, as_of), as_of=as_of.isoformat())
     return advance_schedule(stored, as_of + timedelta(days=days_ahead))
 
 

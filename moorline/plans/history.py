@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.geo import distance_m, position, usable_position
 from moorline.functions.times import moment
-from moorline.operators.latest import extremes_per_key, latest_per_key, recency
+from moorline.operators.latest import extremes_per_key, first_per_key, latest_per_key, recency
 from moorline.operators.schedule import DEFAULT_AS_OF, SERVICE_DAYS, retrieval_date
 from moorline.operators.sequence import in_sequence
 from moorline.plans.fleet import DEPLOYMENT, RECORD, each_once, read_identified
@@ -111,7 +111,7 @@ def approx_interval_quantiles(spark: SparkSession, source: str) -> DataFrame:
     years = intervals.groupBy("family", F.year("service_day").alias("service_year")).agg(
         F.expr("count(*) AS intervals"),
         F.expr(f"count_if(interval_days > {SERVICE_DAYS}) AS late_intervals"),
-        F.expr("percentile_approx(interval_days, array(0.5, 0.9, 0.99), 10000) AS found"),
+        F.expr("percentile_approx(interval_days, array(0.5, 0.9, 0.99), 1000) AS found"),
     )
     return years.selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
 
@@ -141,6 +141,14 @@ def last_known_values(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def usual_positions(records: DataFrame) -> DataFrame:
+    """Per deployment, as ``usual``, the hundredth of a degree that most records give, if at least two do."""
+    located = records.where("unique_id IS NOT NULL").where(usable_position())
+    spot = F.expr("struct(floor(latitude * 100) / 100D AS latitude, floor(longitude * 100) / 100D AS longitude)")
+    reports = located.groupBy(*DEPLOYMENT, spot.alias("usual")).count().where("count > 1")
+    return first_per_key(reports, DEPLOYMENT, [F.desc("count"), "usual"]).drop("count")
+
+
 def position_drift(spark: SparkSession, source: str, tolerance_m: float = 500.0) -> DataFrame:
     """Services far from the deployment's previous position: dragged anchors or mistyped coordinates."""
     located = read_identified(spark, source).where("deployment_date IS NOT NULL").where(usable_position())

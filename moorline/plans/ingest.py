@@ -24,8 +24,9 @@ class FeatureTables:
 
     def __init__(self, target: SharedPath, layers: Sequence[str], quarantine: str):
         line = schemas.longs("line_id")
+        # No micro-batch reads these large tables, so they are not rewritten as appends pile up.
         self.typed = {
-            layer: Table(target / name, StructType(line + schemas.INPUTS[name].fields))
+            layer: Table(target / name, StructType(line + schemas.INPUTS[name].fields), max_deltas=None)
             for layer, name in LAYER_TABLES.items()
             if layer in layers
         }

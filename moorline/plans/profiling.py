@@ -12,6 +12,8 @@ from moorline.sources.export import Export
 # The mooring fields in which practice entries and placeholders tend to pile up.
 WATCHED_COLUMNS = ("utr_deployment", "station", "utr_service_group", "hobo_pos_1", "accoustic_release_code")
 
+_MERGE_LANES = 512
+
 
 def completeness(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, blank texts, texts with outer spaces, and exact distinct values.
@@ -55,20 +57,22 @@ def column_completeness(spark: SparkSession, source: str) -> DataFrame:
 def heavy_hitters(rows: DataFrame, columns: tuple[str, ...], share: float) -> DataFrame:
     """The non-null values that fill at least ``share`` of the rows, in each of some text columns.
 
-    One pass feeds a frequent-items sketch per column, and no value is shuffled. The sketch is sized
-    to miscount by under a quarter of ``share``, so no frequent value is missed, and none is reported
-    that fills less than half of ``share``.
+    One pass feeds frequent-items sketches, and only those are shuffled. They are sized to miscount by
+    under a quarter of ``share``, so no frequent value is missed, and none is reported that fills less
+    than half of ``share``.
     """
-    reported = 0.75 * share
-    most = math.ceil(2 / share) + 1
-    tracked = math.ceil(16 / share)
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {most}, {tracked})" for name in columns)
+    tracked = math.ceil(24 / share)
+    sketches = ", ".join(f"'{name}', approx_top_k({name}, {tracked}, {tracked})" for name in columns)
+    # Sketches are merged in lanes, so that no task receives one from every input partition.
     return (
-        rows.selectExpr("count(*) AS total", f"map({sketches}) AS sketches")
-        .selectExpr("total", "explode(sketches) AS (column_name, found)")
-        .selectExpr("total", "column_name", "inline(found) AS (field_value, estimated_rows)")
-        .where(f"field_value IS NOT NULL AND estimated_rows >= {reported}D * total")
-        .drop("total")
+        rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("lane")
+        .agg(F.expr(f"map({sketches}) AS sketches"))
+        .selectExpr("explode(sketches) AS (column_name, found)")
+        .selectExpr("column_name", "inline(found) AS (field_value, count)")
+        .groupBy("column_name", "field_value")
+        .agg(F.expr("sum(count) AS estimated_rows"))
+        .where(f"field_value IS NOT NULL AND estimated_rows >= {0.75 * share * rows.count()}D")
     )
 
 

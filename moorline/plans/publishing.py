@@ -10,10 +10,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from moorline import schemas
-from moorline.families import ADCP, CT, FAMILIES, GTP, UTR, Family
+from moorline.families import ADCP, FAMILIES, UTR, Family
 from moorline.functions.text import csv_record
 from moorline.operators.joins import stack
 from moorline.operators.latest import recency
@@ -27,12 +27,6 @@ from moorline.sources.paths import ScratchPath, SharedPath
 from moorline.sources.scratch import materialize, scratch_scope, target_folder
 from moorline.sources.tables import CsvTable, Table, Versions
 
-_SCHEDULE_FIELDS = [
-    *schemas.times("retrieval_date"),
-    *schemas.doubles("days_retrieval"),
-    StructField("Retrieval_Clas", IntegerType()),
-]
-
 
 def registered_sites(visits: DataFrame) -> DataFrame:
     """The code and label of every site that a crew described in full, on any visit."""
@@ -92,7 +86,7 @@ def _outputs_of(family: Family) -> list[Output]:
     described = Output(
         f"{family.name}_details",
         family,
-        StructType(headings + _SCHEDULE_FIELDS),
+        StructType(headings + schemas.SCHEDULE_FIELDS),
         lambda state, as_of: details(family, state, as_of),
     )
     return [groups, deployments, described] if family.service_group else [deployments, described]
@@ -235,7 +229,7 @@ def dashboard_layers(
         places = materialize(visit_places(export.read("visits")))
         side_by_side(spark, renew, LAYERS)
 
-    shown = ["latitude", "longitude", "deployment_date", *(field.name for field in _SCHEDULE_FIELDS)]
+    shown = ["latitude", "longitude", "deployment_date", *(field.name for field in schemas.SCHEDULE_FIELDS)]
     return stack(
         published_table(folder, layer)
         .read()

@@ -14,6 +14,7 @@ from moorline.operators.latest import extremes_per_key, latest_per_key, recency
 from moorline.operators.schedule import DEFAULT_AS_OF
 from moorline.plans.fleet import (
     DEPLOYMENT,
+    HISTORY_COLUMNS,
     RECORD,
     each_once,
     link_to_visits,
@@ -29,10 +30,11 @@ from moorline.sources.tables import Table, replace_all
 # How many loggers each type of array carries.
 LOGGERS_PER_ARRAY = {"30m": 4, "60m": 5, "80m": 7}
 
+LOGGERS_FITTED = " + ".join(f"int({slot} IS NOT NULL)" for slot in LOGGER_SLOTS)
+
 
 def with_faults(records: DataFrame, as_of: datetime) -> DataFrame:
     """Add ``faults``, the names of the checks that a linked record fails."""
-    fitted = " + ".join(f"int({slot} IS NOT NULL)" for slot in LOGGER_SLOTS)
     expected = " ".join(f"WHEN '{array}' THEN {count}" for array, count in LOGGERS_PER_ARRAY.items())
     checks = {
         "no_key": F.isnull("unique_id"),
@@ -40,7 +42,7 @@ def with_faults(records: DataFrame, as_of: datetime) -> DataFrame:
         "bad_position": F.isnotnull(F.coalesce("latitude", "longitude")) & ~usable_position(),
         "future_date": F.col("deployment_date") > moment(as_of),
         "late_activation": F.expr("activation_date > deployment_date"),
-        "logger_count": F.expr(f"{fitted} != CASE array_type {expected} END"),
+        "logger_count": F.expr(f"{LOGGERS_FITTED} != CASE array_type {expected} END"),
     }
     return records.withColumn("faults", names_that_hold(checks))
 
@@ -50,9 +52,9 @@ def validate_records(
 ) -> DataFrame:
     """Check every record, store the sound ones in a clean table and quarantine the rest with reasons."""
     folder = target_folder(spark, target)
-    judged = with_faults(read_records(spark, source), as_of)
+    examined = with_faults(read_records(spark, source), as_of)
     with scratch_scope(spark):
-        checked = materialize(each_once(judged, *HISTORY_COLUMNS, "faults"))
+        checked = materialize(each_once(examined, *HISTORY_COLUMNS, "faults"))
         sound = checked.where("size(faults) = 0").drop("faults")
         faulty = checked.where("size(faults) > 0")
         clean = Table(folder / "clean_records", sound.schema)

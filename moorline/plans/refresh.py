@@ -169,10 +169,19 @@ def full_refresh(
     target: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     keep_retired_profilers: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
-    """Publish all twelve CSV tables and four dashboard layers, and report what each holds."""
+    """Publish all twelve CSV tables and four dashboard layers, and report what each holds.
+
+    If an existing ``database`` is named, each output can also be queried as a table in it.
+    """
+    if database and target is None:
+        raise ValueError("a trial run is not kept, so it cannot be given names in a database")
     folder = target_folder(spark, target)
     refresh(spark, source, folder, as_of, keep_retired_profilers=keep_retired_profilers)
+    if database:
+        for name in OUTPUT_NAMES:
+            published_table(folder, name).expose(f"{database}.{name}")
     return describe_outputs(folder).select("output_name", "kind", "header", "row_count", "urgent_rows")
 
 

@@ -60,8 +60,9 @@ def with_features(services: DataFrame) -> DataFrame:
     """Labelled services with the model's features. Each is cut into a few steps, which ``fit`` relies on."""
     trip = ["site", "team", "service_day"]
     # Intervals far from the plan are skipped trips or mistyped dates, and say little about the pace.
-    regular = f"abs(days_since - {SERVICE_DAYS}) <= {SERVICE_DAYS // 2}"
-    trips = services.groupBy(*trip).agg(F.expr(f"floor(avg(days_since - {SERVICE_DAYS}) FILTER (WHERE {regular})) AS slip"))
+    slip = f"days_since - {SERVICE_DAYS}"
+    usual_slip = f"floor(avg({slip}) FILTER (WHERE abs({slip}) <= {SERVICE_DAYS // 2})) AS slip"
+    trips = services.groupBy(*trip).agg(F.expr(usual_slip))
     so_far = Window.partitionBy("site", "team").orderBy("service_day")
     paces = trips.withColumns({"trips": F.count("slip").over(so_far), "slip": F.sum("slip").over(so_far)})
     features = {

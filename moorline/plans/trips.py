@@ -102,6 +102,6 @@ def retrieval_trip_plan(
         "site",
         "trip",
         F.expr("place + 1 AS stop"),
-        *(f"here.{name}" for name in [*DEPLOYMENT, "deployment", "latitude", "longitude", "retrieval_date", "days_late"]),
+        "here.*",
         distance_m(F.expr("get(route, place - 1)"), F.col("here")).alias("leg_m"),
     )

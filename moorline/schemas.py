@@ -1,10 +1,10 @@
-"""Declared schemas of the tables that the portal exports.
+"""Declared schemas of the tables that the portal exports, and of the retrieval schedule.
 
 Serials and release codes look like numbers but are text, so they keep their leading zeros. All times
 are zoneless and on one clock.
 """
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 
 def text(*names: str) -> list[StructField]:
@@ -93,6 +93,16 @@ INPUTS = {
     ),
 }
 
+SCHEDULE_FIELDS = times("retrieval_date") + doubles("days_retrieval") + [StructField("Retrieval_Clas", IntegerType())]
+
+FLEET_SCHEDULE = StructType(
+    text("family", "unique_id")
+    + longs("objectid")
+    + text("site", "deployment", "service_group")
+    + doubles("latitude", "longitude")
+    + SCHEDULE_FIELDS
+)
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job relies on."""

@@ -1,7 +1,7 @@
 """Decoding the portal's raw export, in which each line is one JSON feature of some layer.
 
 A feature keeps its columns in the member ``attributes``, with times as milliseconds since 1970. Each
-line is first judged as a variant, which shows the JSON type of every member: ``from_json`` alone would
+line is first checked as a variant, which shows the JSON type of every member: ``from_json`` alone would
 quietly turn ``true`` or a whole object into text. Only sound lines are then read into typed columns.
 """
 
@@ -66,7 +66,7 @@ def _attributes(layer: str) -> str:
 
 
 def decode_features(lines: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """Judge and read the lines of all ``layers`` in one pass; ``sound_features`` takes the result.
+    """Check and read the lines of all ``layers`` in one pass; ``sound_features`` takes the result.
 
     Each line gets a ``status``: ``ok``, or else ``malformed``, ``bad_type``, ``no_id`` or
     ``unknown_layer``. Only lines that are not ``ok`` keep their ``feature_json``.
@@ -74,9 +74,9 @@ def decode_features(lines: DataFrame, layers: Sequence[str]) -> DataFrame:
     # Spark ignores whatever follows a JSON value. Inside an array, such text is a syntax error.
     wrapped = lines.selectExpr("*", """try_parse_json('[' || feature_json || ',"end"]') AS wrapped""")
     status = f"CASE layer {' '.join(map(_status, layers))} ELSE 'unknown_layer' END AS status"
-    judged = wrapped.selectExpr(*lines.columns, *map(_members, layers)).selectExpr(*lines.columns, status)
+    checked = wrapped.selectExpr(*lines.columns, *map(_members, layers)).selectExpr(*lines.columns, status)
     raw = "if(status = 'ok', NULL, feature_json) AS feature_json"
-    return judged.selectExpr("line_id", "layer", "status", raw, *map(_attributes, layers))
+    return checked.selectExpr("line_id", "layer", "status", raw, *map(_attributes, layers))
 
 
 def sound_features(decoded: DataFrame, layer: str) -> DataFrame:

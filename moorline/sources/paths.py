@@ -36,6 +36,10 @@ class SharedPath:
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

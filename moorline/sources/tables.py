@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from moorline.operators.joins import join_on
 from moorline.operators.latest import first_per_key
 from moorline.session import side_by_side
-from moorline.sources.csv import read_csv, write_csv
+from moorline.sources.csv import READ_OPTIONS, read_csv, write_csv
 from moorline.sources.paths import SharedPath
 
 _NOTE = "_commit.json"
@@ -52,7 +52,10 @@ class Versions:
 
     def has_batch(self, batch: int) -> bool:
         """Whether a micro-batch is stored already, as it may be when a stream restarts."""
-        return self.note().get("batch", -1) >= batch
+        last = self.note().get("batch", -1)
+        if last > batch:
+            raise RuntimeError(f"{self.path} is at batch {last}, so a stream at batch {batch} lost its checkpoint")
+        return last == batch
 
     def commit(self, write: Callable[[SharedPath], None], note: dict, kind: str = _FULL) -> None:
         """Let ``write`` fill the next folder, then put that folder in force."""
@@ -71,12 +74,18 @@ class Versions:
 
 
 class Table(Versions):
-    """A Parquet table that is replaced whole or appended to. Until first written, it is empty."""
+    """A Parquet table that is replaced whole or appended to. Until first written, it is empty.
 
-    def __init__(self, path: SharedPath, schema: StructType):
+    Whenever ``max_deltas`` appends have piled up, they are folded into a new full copy.
+    """
+
+    _CATALOG_SOURCE = "USING parquet"
+
+    def __init__(self, path: SharedPath, schema: StructType, max_deltas: int | None = 96):
         super().__init__(path)
         self.spark = path.spark
         self.schema = schema
+        self.max_deltas = max_deltas
 
     def read(self) -> DataFrame:
         """The rows in force now; later writes do not change the returned frame."""
@@ -86,12 +95,27 @@ class Table(Versions):
         self._store(self._conform(rows), note, _FULL)
 
     def append(self, rows: DataFrame, **note) -> None:
-        self._store(self._conform(rows), note, _DELTA)
+        self._add_delta(self._conform(rows), note)
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, so that reads open fewer files."""
         self.replace(self.read(), **self.note())
 
+    def expose(self, name: str) -> None:
+        """Point an external catalog table at the rows in force, so that SQL readers keep one name."""
+        folders = self.locations()
+        if len(folders) != 1 or not folders[0].endswith(_FULL):
+            raise ValueError(f"{self.path} must be a single full copy to be exposed")
+        named = {"name": name, "folder": (self.path / self._in_force()[0]).qualified()}
+        layout = f"({self.schema.toNullable().toDDL()}) {self._CATALOG_SOURCE}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {layout} LOCATION :folder", named)
+        self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", named)
+
+    def _add_delta(self, rows: DataFrame, note: dict) -> None:
+        self._store(rows, note, _DELTA)
+        if self.max_deltas and sum(name.endswith(_DELTA) for name in self._in_force()) >= self.max_deltas:
+            self.compact()
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
@@ -114,6 +138,8 @@ class Table(Versions):
 class CsvTable(Table):
     """A table kept as CSV files with a header, for the forms and dashboards to load."""
 
+    _CATALOG_SOURCE = f"USING csv OPTIONS ({', '.join(f'{key} {value!r}' for key, value in READ_OPTIONS.items())})"
+
     def _load(self, folders: list[str]) -> DataFrame:
         return read_csv(self.spark, folders, self.schema)
 
@@ -124,14 +150,12 @@ class CsvTable(Table):
 class KeyedTable(Table):
     """A Parquet table with one row per key, where null is a key like any other.
 
-    An upsert writes only the rows that changed. Reads lay those over the last full copy, and a new
-    full copy is made whenever ``max_deltas`` upserts have piled up.
+    An upsert writes only the rows that changed. Reads lay those over the last full copy.
     """
 
     def __init__(self, path: SharedPath, schema: StructType, keys: Sequence[str], max_deltas: int = 24):
-        super().__init__(path, schema)
+        super().__init__(path, schema, max_deltas)
         self.keys = list(keys)
-        self.max_deltas = max_deltas
 
     def read(self) -> DataFrame:
         folders = self.locations()
@@ -159,11 +183,6 @@ class KeyedTable(Table):
         values = (name if name in self.keys else f"new.{name}" for name in self.schema.names)
         self._add_delta(differences.selectExpr(*values, "new IS NULL AS _deleted"), note)
 
-    def _add_delta(self, changes: DataFrame, note: dict) -> None:
-        self._store(changes, note, _DELTA)
-        if sum(name.endswith(_DELTA) for name in self._in_force()) >= self.max_deltas:
-            self.compact()
-
 
 def replace_all(contents: dict[Table, DataFrame]) -> None:
     """Replace several tables at the same time."""

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from moorline import schemas
 from moorline.families import UTR
-from moorline.operators.joins import join_on, stack
+from moorline.operators.joins import join_on, narrow_to, stack
 from moorline.operators.lookups import as_published
 from moorline.plans.current import NEW_SITE, resolve_sites
 from moorline.plans.ingest import FeatureTables
@@ -92,9 +92,10 @@ def stream_attach_visits(
             return
         append_batch({arrived_visits: rows.where("objectid IS NULL")}, batch)
         pending = stack([waiting.read(), rows.where("objectid IS NOT NULL").select(*records.columns)])
-        pending = pending.distinct().join(matched.read(), "objectid", "left_anti")
-        needed = arrived_visits.read().distinct().withColumn("found", F.lit(True))
-        tried = materialize(pending.join(needed, "parentglobalid", "left"))
+        done = narrow_to(matched.read(), pending, ["objectid"])
+        places = narrow_to(arrived_visits.read(), pending, ["parentglobalid"]).distinct()
+        unmatched = pending.distinct().join(done, "objectid", "left_anti")
+        tried = materialize(unmatched.join(places.withColumn("found", F.lit(True)), "parentglobalid", "left"))
         append_batch({matched: tried.where("found")}, batch)
         waiting.replace(tried.where("found IS NULL"), batch=batch)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moorline.families import FAMILIES, UTR
 from moorline.functions.times import moment
-from moorline.operators.joins import compare_rows, join_on, stack
+from moorline.operators.joins import compare_rows, narrow_to, stack
 from moorline.operators.latest import latest_per_key, recency
 from moorline.operators.schedule import DEFAULT_AS_OF, retrieval_date, with_urgency
 from moorline.plans.changes import MooringState
@@ -46,17 +46,22 @@ def stream_fleet_schedule(
     arrivals = stack(streams).withColumn("retrieval_date", retrieval_date("anchor_date"))
     shown = ["objectid", "site", "deployment", "retrieval_date"]
 
-    def newest(records: DataFrame) -> DataFrame:
+    def newest(records: DataFrame, places: DataFrame) -> DataFrame:
         identified = link_to_visits(records, places).where("unique_id IS NOT NULL")
         return latest_per_key(identified.select(*DEPLOYMENT, *shown, "editdate"), DEPLOYMENT)
 
     needed = ["family", "objectid", "parentglobalid", "own_key", "deployment", "retrieval_date", "editdate"]
-    schedule = KeyedTable(folder / "live_schedule", newest(arrivals).schema, DEPLOYMENT)
+    schedule = KeyedTable(folder / "live_schedule", newest(arrivals, places).schema, DEPLOYMENT)
 
     def store(records: DataFrame, batch: int) -> None:
-        standing = schedule.read().select(*DEPLOYMENT, recency().alias("standing"))
-        rivals = newest(records).join(standing, DEPLOYMENT, "left")
-        schedule.upsert(rivals.where(F.isnull("standing") | (recency() > F.col("standing"))), batch=batch)
+        arrived = newest(records, narrow_to(places, records, ["parentglobalid"]))
+        if schedule.exists():
+            arrived = materialize(arrived)
+            standing = narrow_to(schedule.read(), arrived, DEPLOYMENT).select(*DEPLOYMENT, recency().alias("standing"))
+            rivals = arrived.join(standing, DEPLOYMENT, "left")
+            schedule.upsert(rivals.where(F.isnull("standing") | (recency() > F.col("standing"))), batch=batch)
+        else:
+            schedule.replace(arrived, batch=batch)
 
     follow(arrivals.select(*needed), folder, "fleet_schedule", store, pace)
     return with_urgency(schedule.read(), as_of).select(*DEPLOYMENT, *shown, "Retrieval_Clas")
@@ -134,7 +139,7 @@ def stream_overdue_alerts(
     alerts = KeyedTable(folder / "overdue_alerts", uncleared_activations(spans.read()).schema, alert)
 
     def store(records: DataFrame, batch: int) -> None:
-        arrived = materialize(activation_spans(records, places))
+        arrived = materialize(activation_spans(records, narrow_to(places, records, ["parentglobalid"])))
         append_batch({spans: arrived}, batch)
         touched = arrived.select("unique_id")
         old = alerts.read().join(touched, "unique_id", "left_semi")

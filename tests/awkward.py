@@ -15,7 +15,8 @@ EPOCH = datetime(1970, 1, 1)
 CLOCK = datetime(2025, 1, 1)
 TICK = timedelta(microseconds=1)
 
-TEXTS = [None, "", " ", "NA", "Reef", "Reef ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\", "#1", "Skär", "😀", "ｚ"]
+TEXTS = [None, "", " ", "NA", "Reef", "Reef ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\", "#1"]
+TEXTS += ["Skär", "😀", "ｚ"]
 NAMES = [None, "", "c", "b_c", "C", "c_30m", "Reef", "reef", "Re-ef", "Reeef", "Réef", "Ree😀", "-", "ee", "a,b"]
 SITES = [None, "", "new", "new", "New", "a", "a", "a", "a_b", "a_b", "NA", "Ü"]
 GROUPS = [None, None, "", "North", "North", "South", "G_x", "é"]
@@ -49,7 +50,8 @@ EDITS = [
     CLOCK,
     CLOCK + TICK,
 ]
-ODD_POSITIONS = [(None, None), (0.0, 0.0), (5.0, None), (None, 5.0), (95.0, 5.0), (0.0, 180.0), (0.0, -180.0), (90.0, 7.0)]
+ODD_POSITIONS = [(None, None), (0.0, 0.0), (5.0, None), (None, 5.0), (95.0, 5.0)]
+ODD_POSITIONS += [(0.0, 180.0), (0.0, -180.0), (90.0, 7.0)]
 HARBOURS = [(-34.0, 25.0), (0.0, 179.99), (89.99, 0.0), (0.001, -0.001)]
 
 

@@ -1,11 +1,13 @@
 """Building small exports, and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moorline.schemas import INPUTS
+from moorline.sources.paths import SharedPath
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
@@ -129,3 +132,47 @@ def final_plan(result: DataFrame) -> str:
     """Run a frame and return the plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def groups_of(labelled: DataFrame) -> set[frozenset]:
+    """The sets of values in the first column that share a value in the second."""
+    groups = defaultdict(set)
+    for member, label in rows_of(labelled):
+        groups[repr(label)].add(member)
+    return set(map(frozenset, groups.values()))
+
+
+def linked_groups(nodes, links) -> set[frozenset]:
+    """Connected components, by merging sets."""
+    group = {node: frozenset([node]) for node in nodes}
+    for a, b in links:
+        if group[a] is not group[b]:
+            merged = group[a] | group[b]
+            group.update(dict.fromkeys(merged, merged))
+    return set(group.values())
+
+
+def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """The great-circle distance between two pairs of latitude and longitude."""
+    north, east = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])
+    narrowing = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
+    haversine = math.sin(north / 2) ** 2 + narrowing * math.sin(east / 2) ** 2
+    return 2 * 6_371_000 * math.asin(min(1.0, math.sqrt(haversine)))
+
+
+class PowerCut(Exception):
+    """A failure that a test brings about."""
+
+
+@contextmanager
+def power_cut(table: str) -> Iterator[None]:
+    """Make writes to a table fail after their files are written, just before they would be committed."""
+    write_note = SharedPath.write_note
+
+    def failing(path: SharedPath, note: dict) -> None:
+        if f"/{table}/" in str(path):
+            raise PowerCut(table)
+        write_note(path, note)
+
+    with patch.object(SharedPath, "write_note", failing):
+        yield
