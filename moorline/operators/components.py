@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorline.operators.joins import join_on
+from moorline.operators.latest import extremes_per_key
 from moorline.sources.scratch import materialize
 
 
@@ -40,11 +41,13 @@ def _stored(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    offers = links.selectExpr(
-        "explode(array(a, b)) AS _node",
-        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS _into",
-    )
-    return offers.groupBy("_node").agg(F.expr(f"min_by(_into, xxhash64({seed}, _into)) AS _into"))
+    """The first pass ranks nodes by value, as callers often link a group to its lowest member."""
+
+    def rank(node: str) -> str:
+        return f"xxhash64({seed}, {node})" if seed else node
+
+    offers = links.selectExpr("explode(array(a, b)) AS _node", f"if({rank('a')} < {rank('b')}, a, b) AS _into")
+    return extremes_per_key(offers, ["_node"], F.expr(f"min_by(_into, {rank('_into')}) AS _into"))
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorline.schemas import SYSTEM_COLUMNS, require_columns
+from moorline.session import shuffle_partitions
 
 _KEY_OVERHEAD_BYTES = 64
 
@@ -24,6 +25,22 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(other.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str, block_size: int) -> DataFrame:
+    """An inner join for when each row has many partners, so that its work far outgrows its input.
+
+    Adaptive execution goes by input bytes, and would leave such a join in a few tasks. Here the rows of
+    each key are counted and dealt into blocks of about ``block_size``, by a hash of ``salt_by``. The
+    key's partners are copied to each of its blocks. ``rows`` is read several times.
+    """
+    sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {block_size:d}) AS _blocks"))
+    dealt = join_on(rows, sizes, keys, "left").withColumn("_block", F.expr(f"pmod(xxhash64({salt_by}), _blocks)"))
+    copied = join_on(other, sizes, keys).withColumn("_block", F.expr("explode(sequence(0L, _blocks - 1))"))
+    tasks = min(rows.count() // block_size + 1, shuffle_partitions(rows.sparkSession))
+    block = [*keys, "_block"]
+    joined = dealt.repartition(tasks, *block).join(copied.repartition(tasks, *block).hint("merge"), block)
+    return joined.drop("_block", "_blocks")
+
+
 def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = 32 << 20) -> DataFrame:
     """Prepare a large table for a join with a batch, by leaving out rows that no batch row can match.
 

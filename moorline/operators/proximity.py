@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from moorline.functions.geo import distance_m
 from moorline.operators import grid
 from moorline.operators.components import with_component
-from moorline.operators.joins import join_on, stack
+from moorline.operators.joins import join_on, salted_join, stack
 from moorline.operators.latest import first_per_key
-from moorline.session import shuffle_partitions
 from moorline.sources.scratch import materialize
 
 _BOX_GAP = grid.gap("a.low", "a.high", "b.low", "b.high")
 
+_SEEKERS_PER_BLOCK = 1000
+
 
 def pairs_within(spots: DataFrame, radius_m: float, block_size: int = 256) -> DataFrame:
     """Every pair of spots at most ``radius_m`` apart: ``a``, the lower id, ``b`` and ``distance_m``.
@@ -30,16 +31,7 @@ def pairs_within(spots: DataFrame, radius_m: float, block_size: int = 256) -> Da
     points = grid.placed(spots).selectExpr("zone", "point", "struct(id, latitude, longitude) AS spot")
     homes = points.selectExpr(f"{grid.cell_of(size)} AS cell", "spot AS b")
     probes = grid.with_cells_in_reach(points, "cell", "zone", "point", "point", radius_m * 1.001, size)
-    crowds = homes.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
-
-    homes = join_on(homes, crowds, ["cell"]).selectExpr("cell", "pmod(xxhash64(b.id), blocks) AS block", "b")
-    probes = join_on(probes.selectExpr("cell", "spot AS a"), crowds, ["cell"]).selectExpr(
-        "cell", "explode(sequence(0L, blocks - 1)) AS block", "a"
-    )
-    # The join's input can be tiny while its output is not, so the number of tasks is held fixed.
-    tasks = shuffle_partitions(spots.sparkSession)
-    block = ["cell", "block"]
-    pairs = probes.repartition(tasks, *block).join(homes.repartition(tasks, *block), block)
+    pairs = salted_join(homes, probes.selectExpr("cell", "spot AS a"), ["cell"], "b.id", block_size)
     apart = distance_m(F.col("a"), F.col("b")).alias("distance_m")
     measured = pairs.where("a.id < b.id").select(F.expr("a.id AS a"), F.expr("b.id AS b"), apart)
     return measured.where(F.col("distance_m") <= radius_m)
@@ -111,39 +103,41 @@ def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, k: int, radius
     size = grid.chord_m(radius_m)
     points = grid.placed(candidates)
     seeking = grid.placed(seekers).selectExpr("id", "zone", "point", f"{radius_m:d}L AS bound")
-    seeking = grid.with_cells_in_reach(
-        seeking, "parent", "zone", "point", "point", radius_m + 1.0, size * grid.SPLIT
-    )
+    seeking = grid.with_cells_in_reach(seeking, "parent", "zone", "point", "point", radius_m + 1.0, size * grid.SPLIT)
+    found = []
+    while True:
+        met = materialize(_meet(seeking, grid.boxes(points, size, max(k, grid.BOX_MEMBERS)), k))
+        offers = stack([*found, met.selectExpr("id", "inline(offers)")]).repartition("id").distinct()
+        best = first_per_key(offers, ["id"], ["distance_m", "neighbour"], k).select("id", "neighbour", "distance_m")
+        unsettled = met.where("NOT settled")
+        if unsettled.isEmpty():
+            return best
+        found = [materialize(best)]
+        bounds = found[0].groupBy("id").agg(F.expr(f"if(count(*) = {k:d}, max(distance_m), NULL) AS bound"))
+        in_reach = unsettled.join(bounds, "id", "left").na.fill({"bound": radius_m}).where("at_least <= bound")
+        seeking = materialize(in_reach.selectExpr("id", "point", "bound", "cell AS parent"))
+        points = _points_in(points, seeking.selectExpr("parent AS cell"), size)
+        size /= grid.SPLIT
+
+
+def _meet(seeking: DataFrame, cubes: DataFrame, k: int) -> DataFrame:
+    """For each seeker and cube within its bound: the cube's best ``offers``, and whether it has no better."""
     to_box = grid.gap("point", "point", "low", "high")
     at_least = grid.whole_metres(to_box)
     at_most = grid.whole_metres(f"{to_box} + {grid.straight('low', 'high')}")
     to_member = grid.whole_metres(grid.straight("point", "m.point"))
-    offers = f"transform(members, m -> named_struct('distance_m', {to_member}, 'neighbour', m.id))"
-
-    offered = []
-    while True:
-        cubes = grid.boxes(points, size, max(k, grid.BOX_MEMBERS))
-        met = join_on(seeking, cubes.withColumn("parent", F.expr(grid.parent_of("cell"))), ["parent"])
-        # If a whole cube is equally far in whole metres, its lowest ids win, and those are its members.
-        met = materialize(
-            met.where(f"{at_least} <= bound").selectExpr(
-                "id",
-                "point",
-                "cell",
-                f"{at_least} AS at_least",
-                f"whole OR {at_least} = {at_most} AS settled",
-                f"slice(sort_array({offers}), 1, {k:d}) AS offers",
-            )
-        )
-        offered.append(met.selectExpr("id", "inline(offers)").where(f"distance_m <= {radius_m:d}"))
-        best = first_per_key(stack(offered).repartition("id").distinct(), ["id"], ["distance_m", "neighbour"], k)
-        if met.where("NOT settled").isEmpty():
-            return best.select("id", "neighbour", "distance_m")
-        bounds = best.groupBy("id").agg(F.expr(f"if(count(*) = {k:d}, max(distance_m), NULL) AS bound"))
-        unsettled = met.where("NOT settled").join(bounds, "id", "left").na.fill({"bound": radius_m})
-        seeking = materialize(unsettled.where("at_least <= bound").selectExpr("id", "point", "bound", "cell AS parent"))
-        points = _points_in(points, seeking.selectExpr("parent AS cell"), size)
-        size /= grid.SPLIT
+    measured = f"transform(members, m -> named_struct('distance_m', {to_member}, 'neighbour', m.id))"
+    parts = cubes.withColumn("parent", F.expr(grid.parent_of("cell")))
+    met = salted_join(seeking, parts, ["parent"], "id", _SEEKERS_PER_BLOCK)
+    return met.where(f"{at_least} <= bound").selectExpr(
+        "id",
+        "point",
+        "cell",
+        f"{at_least} AS at_least",
+        # If all of a cube is equally far in whole metres, its lowest ids win, and those are its members.
+        f"whole OR {at_least} = {at_most} AS settled",
+        f"slice(sort_array(filter({measured}, m -> m.distance_m <= bound)), 1, {k:d}) AS offers",
+    )
 
 
 def _points_in(points: DataFrame, cells: DataFrame, size: float) -> DataFrame:

@@ -154,12 +154,13 @@ def alias_links(strings: DataFrame, shared_loggers: int) -> DataFrame:
     # The lowest shared code cannot be among a record's highest, so only its lower codes are tried.
     lower_codes = F.expr(f"explode(slice(codes, 1, size(codes) - {shared_loggers - 1}))")
     suspects = contested(eligible.withColumn("code", lower_codes), "code").select(*strings.columns).distinct()
-    subsets = ", ".join(
-        f"if(size(codes) > {picks[-1]}, array({', '.join(f'codes[{pick}]' for pick in picks)}), NULL)"
-        for picks in combinations(range(len(LOGGER_SLOTS)), shared_loggers)
+    picks = ", ".join(
+        f"array({', '.join(map(str, places))})" for places in combinations(range(len(LOGGER_SLOTS)), shared_loggers)
     )
-    spread = materialize(suspects).withColumn("subset", F.expr(f"explode(array({subsets}))"))
-    return contested(spread.where("subset IS NOT NULL"), "subset").selectExpr("a", "unique_id AS b")
+    picked = materialize(suspects).withColumn("pick", F.expr(f"explode(array({picks}))"))
+    subset = F.expr("transform(pick, place -> codes[place])")
+    subsets = picked.where("array_max(pick) < size(codes)").withColumn("subset", subset)
+    return contested(subsets, "subset").selectExpr("a", "unique_id AS b")
 
 
 def mooring_alias_groups(spark: SparkSession, source: str, shared_loggers: int = 3) -> DataFrame:
