@@ -18,14 +18,11 @@ from moorline.operators.latest import extremes_per_key
 from moorline.operators.schedule import DEFAULT_AS_OF, SERVICE_DAYS
 from moorline.plans.fleet import DEPLOYMENT, read_identified
 from moorline.plans.history import SERVICE, with_next_service, with_service_day
-from moorline.sources.paths import SharedPath
 from moorline.sources.scratch import materialize, target_folder
 from moorline.sources.tables import Versions
 
 PLATFORMS = ("mooring", "shore", "estuary", "mixed")
 
-_MODEL = "late_service_model"
-
 # Each feature, and its value for a service about which nothing is known.
 _FEATURES = {"kind": "", "standing": "", "pace": 0.0, "haste": 0.0, "spring": 0.0, "winter": 0.0}
 
@@ -103,11 +100,6 @@ def score(model: PipelineModel, services: DataFrame) -> DataFrame:
     return model.transform(services).select(*SERVICE, "missed", vector_to_array("probability")[1].alias("risk"))
 
 
-def saved_model(target: SharedPath) -> PipelineModel:
-    """The model that ``late_service_risk`` last fitted for a target."""
-    return PipelineModel.load(Versions(target / _MODEL).locations()[-1])
-
-
 def late_service_risk(
     spark: SparkSession,
     source: str,
@@ -115,13 +107,21 @@ def late_service_risk(
     as_of: datetime = DEFAULT_AS_OF,
     learn_before: date = date(2023, 7, 1),
     score_from: date = date(2024, 1, 1),
+    reuse_model: bool = False,
 ) -> DataFrame:
-    """Learn from past services, save the model, and give each recent service its risk of running late."""
+    """Learn from past services, save the model, and give each recent service its risk of running late.
+
+    With ``reuse_model``, nothing is learned and the model last saved in the target does the scoring.
+    """
     if learn_before + timedelta(days=SERVICE_DAYS) > score_from:
         raise ValueError(f"outcomes take {SERVICE_DAYS} days to show, and must be known before scoring starts")
+    saved = Versions(target_folder(spark, target) / "late_service_model")
+    if reuse_model and not saved.exists():
+        raise FileNotFoundError(f"{saved.path} holds no model to reuse")
     services = materialize(with_features(materialize(labelled_services(read_identified(spark, source), as_of))))
-    model = fit(services.where((F.col("service_day") < F.lit(learn_before)) & F.isnotnull("missed")))
-    Versions(target_folder(spark, target) / _MODEL).commit(
-        lambda folder: model.write().session(spark).save(str(folder)), {"learn_before": learn_before.isoformat()}
-    )
+    if reuse_model:
+        model = PipelineModel.load(saved.locations()[-1])
+    else:
+        model = fit(services.where((F.col("service_day") < F.lit(learn_before)) & F.isnotnull("missed")))
+        saved.commit(lambda folder: model.save(str(folder)), {"learn_before": learn_before.isoformat()})
     return score(model, services.where(F.col("service_day") >= F.lit(score_from)))

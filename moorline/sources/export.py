@@ -10,6 +10,8 @@ from moorline.sources.paths import SharedPath
 
 _READ_OPTIONS = {"parquet": {}, "orc": {}, "csv": csv.READ_OPTIONS, "json": {"mode": "FAILFAST"}}
 
+_JSON_LINES_FOR_SPELLING = 10_000
+
 # Raw text compresses well and is slow to parse. A lone file of it that is too small for Spark to split
 # would keep one core busy for minutes, so it is dealt out to all of them.
 _RAW_TEXT_TABLES = ("saved_details", "survey_export")
@@ -20,9 +22,9 @@ _SPREAD_UP_TO_BYTES_PER_CORE = 32 << 20
 class Export:
     """A folder with one file or subfolder per table, named like ``visits.parquet`` or ``visits.csv``.
 
-    Tables are read with their declared schemas. Spark would fill a missing column with nulls, which
-    would blank a published list, so the stored column names are checked first. JSON has no header to
-    check: there an absent member is a null.
+    Tables are read with their declared schemas, in whatever order and case the columns are stored. Spark
+    would fill a missing column with nulls, which would blank a published list, so the stored names are
+    checked first. JSON has no header to check: there an absent member is a null.
     """
 
     def __init__(self, spark: SparkSession, source: str):
@@ -32,7 +34,7 @@ class Export:
     def read(self, table: str) -> DataFrame:
         path, form = self._locate(table)
         rows = self.spark.read.load(str(path), form, self._schema(table, path, form), **_READ_OPTIONS[form])
-        return self._finish(rows, table, path, form)
+        return self._finish(rows, table, path)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several tables, listed and checked at the same time."""
@@ -48,7 +50,7 @@ class Export:
         # A file source accepts a folder or a pattern, so a lone file is named by a pattern.
         pattern = path if path.is_folder() else self._folder / f"{{{table}.{form}}}"
         rows = reader.load(str(pattern), form, schema)
-        return self._finish(rows, table, path, form)
+        return self._finish(rows, table, path)
 
     def _locate(self, table: str) -> tuple[SharedPath, str]:
         for form in _READ_OPTIONS:
@@ -60,7 +62,11 @@ class Export:
     def _schema(self, table: str, path: SharedPath, form: str) -> StructType:
         declared = INPUTS[table]
         if form == "json":
-            return declared
+            # Members are matched by exact name, so their spelling is learned from the first lines.
+            lines = self.spark.read.text(str(path)).limit(_JSON_LINES_FOR_SPELLING)
+            seen = lines.selectExpr("explode(json_object_keys(value))").distinct().collect()
+            spelled = {name.lower(): name for (name,) in seen}
+            return StructType([StructField(spelled.get(field.name, field.name), field.dataType) for field in declared])
         stored = self.spark.read.load(str(path), form, **_READ_OPTIONS[form]).columns
         require_columns(stored, declared.names, table)
         if form != "csv":
@@ -69,10 +75,10 @@ class Export:
         types = {field.name: field.dataType for field in declared}
         return StructType([StructField(name, types.get(name.lower(), StringType())) for name in stored])
 
-    def _finish(self, rows: DataFrame, table: str, path: SharedPath, form: str) -> DataFrame:
+    def _finish(self, rows: DataFrame, table: str, path: SharedPath) -> DataFrame:
         declared = INPUTS[table].names
         if rows.columns != declared:
-            rows = rows.selectExpr(*(f"{name} AS {name}" for name in declared))
+            rows = rows.toDF(*(name.lower() for name in rows.columns)).select(*declared)
         if table in _RAW_TEXT_TABLES:
             cores = self.spark.sparkContext.defaultParallelism
             if _SPREAD_FROM_BYTES < path.size() < _SPREAD_UP_TO_BYTES_PER_CORE * cores:

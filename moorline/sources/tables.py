@@ -126,7 +126,8 @@ class Table(Versions):
         if folders:
             return self._load(folders)
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        # The filter tells the optimizer that there are no rows, so it drops joins with this frame.
+        return self.spark.range(1).selectExpr(*nulls).where("false")
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)

@@ -1,30 +1,46 @@
 """Every job that has an exact answer gives the same one as plain SQL in another engine."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from moorline.jobs import all_jobs
 from moorline.sources.scratch import scratch_scope
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings, sql_of
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, sql_of
 
 EXACT_JOBS = [pytest.param(job, id=name) for name, job in sorted(all_jobs().items()) if sql_of(job)]
 
 
-def check(spark, job, source):
+def compare(spark, job, source):
     with scratch_scope(spark):
-        assert_matches_sql(job(spark, source), source, sql_of(job))
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_typical_tables(spark, job, typical):
-    check(spark, job, typical)
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_awkward_tables_spread_over_many_partitions(spark, job, awkward):
-    with settings(spark, AS_IF_LARGE):
-        check(spark, job, awkward)
-
-
+        result = job(spark, source)
+        assert_matches_sql(result, source, sql_of(job))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons a few at a time, since one small job leaves most cores idle.
+
+    The awkward tables get a session in which they are shuffled and spread out like large ones.
+    """
+    spread_out = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        spread_out.conf.set(name, value)
+    pool = ThreadPoolExecutor(4)
+    started = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            job, tables = test.callspec.params["job"], test.callspec.params["tables"]
+            session = spread_out if tables == "awkward" else spark
+            started[job, tables] = pool.submit(compare, session, job, request.getfixturevalue(tables))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_empty_tables(spark, job, empty):
-    check(spark, job, empty)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

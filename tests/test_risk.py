@@ -5,10 +5,8 @@ import pandas as pd
 import pytest
 
 from moorline.operators.schedule import DEFAULT_AS_OF
-from moorline.plans.fleet import read_identified
 from moorline.plans.history_sql import SERVICE_INTERVALS
-from moorline.plans.risk import labelled_services, late_service_risk, saved_model, score, with_features
-from moorline.sources.paths import SharedPath
+from moorline.plans.risk import late_service_risk
 from tests.helpers import AS_IF_LARGE, assert_matches_sql, mooring, rows_of, settings, visit, write_export
 
 OUTCOMES = f"""
@@ -61,9 +59,10 @@ def test_risks_depend_on_neither_later_records_nor_edits_nor_partitioning(spark,
         again = late_service_risk(spark, write_export(tmp_path / "cut", visits=[visit(1)], utr_records=earlier * 2))
         assert rows_of(again.drop("missed")) == [row for row in risks if row[2] <= cut.date()]
 
-    recent = with_features(labelled_services(read_identified(spark, source), DEFAULT_AS_OF))
-    rescored = score(saved_model(SharedPath(spark, target)), recent.where("service_day >= '2024-01-01'"))
-    assert rows_of(rescored.drop("missed")) == risks
+    one_mooring = [row for row in records if row["utr_deployment"] == "Slow 1"]
+    little = write_export(tmp_path / "little", visits=[visit(1)], utr_records=one_mooring)
+    rescored = rows_of(late_service_risk(spark, little, target, reuse_model=True).drop("missed"))
+    assert rescored and rescored == [row for row in risks if "Slow 1_" in row[1]]
 
 
 def test_training_may_not_see_into_the_scored_period(spark, empty):

@@ -60,6 +60,9 @@ def test_only_a_batch_that_proves_small_is_broadcast(spark, half_under_one_key):
     plan = final_plan(narrowed)
     assert narrowed.count() == 10
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    keys = half_under_one_key.select("key").distinct()
+    merged = final_plan(narrow_to(keys, half_under_one_key.where("id < 10"), ["key"]))
+    assert merged.index("hashpartitioning") < merged.index("BroadcastHashJoin"), "the filter must precede the shuffle"
     assert narrow_to(table, half_under_one_key, ["id"], max_bytes=1000) is table
 
 

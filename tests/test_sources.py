@@ -57,14 +57,13 @@ def test_a_list_with_the_wrong_shape_fails_instead_of_being_misread(spark, tmp_p
 @pytest.mark.parametrize("form", ["parquet", "orc", "json", "csv"])
 def test_an_export_can_be_in_any_format_and_column_order(spark, awkward, tmp_path, form):
     visits = Export(spark, awkward).read("visits").replace("", None)
-    stored = visits.select(F.lit("POINT (1 2)").alias("geometry"), *reversed(VISITS.names))
+    shuffled = visits.select(F.lit("POINT (1 2)").alias("geometry"), *reversed(VISITS.names))
+    stored = shuffled.withColumnRenamed("editdate", "EditDate")
     folder = str(tmp_path / f"visits.{form}")
     if form == "csv":
-        write_csv(stored.withColumnRenamed("editdate", "EditDate"), folder)
-    elif form == "json":
-        stored.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
+        write_csv(stored, folder)
     else:
-        stored.withColumnRenamed("editdate", "EditDate").write.save(folder, form)
+        stored.write.save(folder, form, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     read = Export(spark, str(tmp_path)).read("visits")
     assert read.schema == VISITS
     assert_rows(read, rows_of(visits))
