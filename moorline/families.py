@@ -110,7 +110,13 @@ UTR = Family(
         "UTR_array_type": "utr_array_type",
         "latitude": "latitude",
         "longitude": "longitude",
-        **{f"HOBO_Pos_{position}": slot for position, slot in enumerate(LOGGER_SLOTS, start=1)},
+        "HOBO_Pos_1": "hobo_pos_1",
+        "HOBO_Pos_2": "hobo_pos_2",
+        "HOBO_Pos_3": "hobo_pos_3",
+        "HOBO_Pos_4": "hobo_pos_4",
+        "HOBO_Pos_5": "hobo_pos_5",
+        "HOBO_Pos_6": "hobo_pos_6",
+        "HOBO_Pos_7": "hobo_pos_7",
         "Accoustic_release_code": "accoustic_release_code",
         "Acoustic_activation_date": "acoustic_activation_date",
         "deployment_date": "deployment_date",

@@ -1,8 +1,8 @@
 """Row numbers and neighbours within keys of any size.
 
 An ordered window sorts each key in one task, which fails when a key holds a large share of the table.
-Here the table is cut into even slices of the sort order, so a hot key spans many slices. Windows run
-inside the slices, and a summary of the keys that span slices joins the pieces up again.
+So the keys are measured, and the rows of hot ones are cut into even slices of the sort order. Windows
+run inside the slices, and a summary of the keys that span slices joins the pieces up again.
 """
 
 from collections.abc import Sequence
@@ -11,40 +11,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moorline.operators.joins import join_on
+from moorline.session import shuffle_partitions
 from moorline.sources.scratch import materialize
 
+_BUCKETS_PER_TASK = 8
+
 
 def in_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    carry: Sequence[str] = (),
+    hot_rows: int = 50_000,
 ) -> DataFrame:
     """Add ``number``, counting each key's rows from 1; without keys, count the whole table.
 
     ``order`` lists values to sort by, ascending with nulls first, and must tell a key's rows apart.
     If ``carry`` names columns, the structs ``previous`` and ``following`` hold those of the
     neighbouring rows, and are null at either end of a key.
+
+    Every key with more than ``hot_rows`` rows, and more than half of one task's fair share, is sliced.
     """
-    sort = {
-        f"_order_{index}": F.col(value) if isinstance(value, str) else value
-        for index, value in enumerate(order)
-    }
+    sort = [f"_order_{index}" for index in range(len(order))]
+    values = (F.col(value) if isinstance(value, str) else value for value in order)
+    sortable = rows.withColumns(dict(zip(sort, values)))
+    shown = [*rows.columns, "number", *(["previous", "following"] if carry else [])]
+    if not keys:
+        return _in_slices(sortable, keys, sort, carry).select(*shown)
+
+    # Keys are counted by hash bucket, which shuffles next to nothing. At most two per task can be hot.
+    tasks = shuffle_partitions(rows.sparkSession)
+    stored = materialize(sortable.withColumn("_hash", F.xxhash64(*keys)))
+    bucket = F.pmod("_hash", F.lit(tasks * _BUCKETS_PER_TASK))
+    crowded = stored.groupBy(bucket).count().where(f"count > {max(hot_rows, stored.count() // (2 * tasks))}")
+    hot = [number for number, _ in crowded.collect()]
+
+    hashed_keys = ["_hash", *keys]
+    ordinary = _windowed(stored.where(~bucket.isin(hot)), hashed_keys, sort, carry).select(*shown)
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(_in_slices(stored.where(bucket.isin(hot)), hashed_keys, sort, carry).select(*shown))
+
+
+def _windowed(rows: DataFrame, keys: Sequence[str], sort: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*sort)
+    found = {"number": F.row_number().over(in_order).cast("bigint")}
+    if carry:
+        found["previous"] = F.lag(F.struct(*carry)).over(in_order)
+        found["following"] = F.lead(F.struct(*carry)).over(in_order)
+    return rows.withColumns(found)
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], sort: Sequence[str], carry: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored for both readers to see the same ones.
-    sliced = materialize(
-        rows.withColumns(sort).repartitionByRange(*keys, *sort).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = materialize(rows.repartitionByRange(*keys, *sort).withColumn("_slice", F.spark_partition_id()))
     piece = ["_slice", *keys]
-    inside = Window.partitionBy(*piece).orderBy(*sort)
-    found = {"number": F.row_number().over(inside)}
     joined_up = {"number": F.expr("number + coalesce(_rows_before, 0L)")}
     if carry:
-        found["previous"] = F.lag(F.struct(*carry)).over(inside)
-        found["following"] = F.lead(F.struct(*carry)).over(inside)
         joined_up["previous"] = F.coalesce("previous", "_row_before")
         joined_up["following"] = F.coalesce("following", "_row_after")
-
     # Only a slice's first and last key can continue elsewhere: at most two rows per shuffle partition.
-    seams = F.broadcast(_seams(sliced, keys, list(sort), carry))
-    whole = join_on(sliced.withColumns(found), seams, piece, "left").withColumns(joined_up)
-    return whole.select(*rows.columns, *found)
+    seams = F.broadcast(_seams(sliced, keys, sort, carry))
+    return join_on(_windowed(sliced, piece, sort, carry), seams, piece, "left").withColumns(joined_up)
 
 
 def _seams(sliced: DataFrame, keys: Sequence[str], sort: Sequence[str], carry: Sequence[str]) -> DataFrame:

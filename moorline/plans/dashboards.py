@@ -30,6 +30,9 @@ from moorline.sources.tables import Table
 # The edge of a map cell in degrees, at zoom levels 0, 1 and 2.
 MAP_CELL_DEGREES = (8.0, 1.0, 0.125)
 
+# The trial urgency rules, in order: days left from, days left up to, and class.
+TRIAL_RULES = ((28, None, 1), (14, 21, 3), (7, 14, 4), (1, 7, 5), (None, 1, 6))
+
 
 def urgency_by_site(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Deployments per urgency class for each site and family, with site totals and a grand total."""
@@ -145,10 +148,12 @@ def urgency_by_rules(spark: SparkSession, source: str, as_of: datetime = DEFAULT
     days = F.col("days_retrieval")
 
     def classify(combine) -> Column:
-        # Lower bound, upper bound and class of the rules that have both bounds.
-        ranges = [(14, 21, 3), (7, 14, 4), (1, 7, 5)]
-        between = [(combine(days >= low, days < high), urgency) for low, high, urgency in ranges]
-        return assign_by_rules([(days >= 28, 1), *between, (days < 1, 6)])
+        def holds(low: int | None, high: int | None) -> Column:
+            if low is None:
+                return days < high
+            return days >= low if high is None else combine(days >= low, days < high)
+
+        return assign_by_rules([(holds(low, high), urgency) for low, high, urgency in TRIAL_RULES])
 
     records = Export(spark, source).read(UTR.table).select("objectid", UTR.anchor_date).distinct()
     timed = records.select("objectid", days_left(retrieval_date(UTR.anchor_date), as_of).alias("days_retrieval"))

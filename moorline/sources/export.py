@@ -43,7 +43,8 @@ class Export:
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream of its files, at most ``max_files`` to a micro-batch."""
         path, form = self._locate(table)
-        reader = self.spark.readStream.options(**_READ_OPTIONS[form])
+        # By default Spark skips a file that is dated over a week before the newest one it has seen.
+        reader = self.spark.readStream.options(maxFileAge="36500d", **_READ_OPTIONS[form])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         schema = self._schema(table, path, form) if path.names() else INPUTS[table]

@@ -88,8 +88,8 @@ def test_a_lookup_only_grows_and_settles_after_one_merge(spark):
     assert_rows(accumulate_lookup(merged, offered), expected)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_sequences_are_joined_up_across_slices(spark, keys):
+@pytest.mark.parametrize("keys, hot_rows", [(["key"], 0), (["key"], 50), (["key"], 1000), ([], 1000)])
+def test_sequences_are_the_same_whichever_keys_are_sliced(spark, keys, hot_rows):
     dice = random.Random(5)
     names = ["hot"] * 9 + [None] * 3 + list("abcxyz")
     rows = [(dice.choice(names), dice.choice([None, 1, 1, 2]), n) for n in range(400)]
@@ -103,7 +103,7 @@ def test_sequences_are_joined_up_across_slices(spark, keys):
         expected += [(ids[n], n, ids[n - 1], ids[n + 1]) for n in range(1, len(ids) - 1)]
 
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "23"}):
-        ordered = in_sequence(frame(spark, rows, "key string, day int, id int"), keys, ["day", "id"], carry=["id"])
+        ordered = in_sequence(frame(spark, rows, "key string, day int, id int"), keys, ["day", "id"], ["id"], hot_rows)
         assert_rows(ordered.select("id", "number", "previous.id", "following.id"), expected)
 
 

@@ -1,5 +1,6 @@
 """Streams reach the batch answer whatever the order of arrival, and through stops and failures."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -92,6 +93,14 @@ def test_a_record_waits_for_its_visit_across_restarts(spark, tmp_path, target):
     assert_rows(intake.stream_attach_visits(spark, inbox.source, target).select("objectid", "site"), [(1, "BAY")])
 
 
+def test_a_file_that_keeps_a_date_from_years_ago_still_counts(spark, tmp_path, target):
+    inbox = Inbox(tmp_path / "source")
+    intake.stream_sites(spark, inbox.source, target)
+    inbox.deliver("visits", [visit(1, satellite_short="C", satellite_long="Cove")])
+    os.utime(Path(inbox.source) / "visits.parquet" / "1.parquet", (1e9, 1e9))
+    assert_rows(intake.stream_sites(spark, inbox.source, target).select("label"), [("Cove",)])
+
+
 def test_an_alert_is_raised_then_cleared_then_withdrawn(spark, tmp_path, target):
     inbox = Inbox(tmp_path / "source", visits=[visit(1)])
     start, late, timely = datetime(2024, 1, 1), datetime(2024, 9, 1), datetime(2024, 6, 29)
