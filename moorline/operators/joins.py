@@ -25,7 +25,9 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(other.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str, block_size: int) -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str, block_size: int = 1000
+) -> DataFrame:
     """An inner join for when each row has many partners, so that its work far outgrows its input.
 
     Adaptive execution goes by input bytes, and would leave such a join in a few tasks. Here the rows of

@@ -18,8 +18,6 @@ from moorline.sources.scratch import materialize
 
 _BOX_GAP = grid.gap("a.low", "a.high", "b.low", "b.high")
 
-_SEEKERS_PER_BLOCK = 1000
-
 
 def pairs_within(spots: DataFrame, radius_m: float, block_size: int = 256) -> DataFrame:
     """Every pair of spots at most ``radius_m`` apart: ``a``, the lower id, ``b`` and ``distance_m``.
@@ -128,7 +126,7 @@ def _meet(seeking: DataFrame, cubes: DataFrame, k: int) -> DataFrame:
     to_member = grid.whole_metres(grid.straight("point", "m.point"))
     measured = f"transform(members, m -> named_struct('distance_m', {to_member}, 'neighbour', m.id))"
     parts = cubes.withColumn("parent", F.expr(grid.parent_of("cell")))
-    met = salted_join(seeking, parts, ["parent"], "id", _SEEKERS_PER_BLOCK)
+    met = salted_join(seeking, parts, ["parent"], "id")
     return met.where(f"{at_least} <= bound").selectExpr(
         "id",
         "point",

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from moorline.families import ADCP
 from moorline.functions.text import empty_as_null, fold_name
-from moorline.operators.joins import join_on, stack
+from moorline.operators.joins import join_on, salted_join, stack
 from moorline.operators.latest import latest_per_key
 from moorline.operators.lookups import accumulate_lookup
 from moorline.operators.spelling import one_edit_pairs
 from moorline.plans.current import read_current
 from moorline.plans.fleet import DEPLOYMENT, fleet_schedule, read_records
-from moorline.plans.publishing import deployment_choices, registered_sites
+from moorline.plans.publishing import OUTPUTS, registered_sites
 from moorline.sources.export import Export
 from moorline.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def choice_cascade(spark: SparkSession, source: str) -> DataFrame:
 def adcp_list_diff(spark: SparkSession, source: str) -> DataFrame:
     """What publishing the profiler list would add, drop or relabel, without publishing it."""
     entry, station = ["name", "label", "sites"], ["name", "sites"]
-    new = deployment_choices(ADCP, read_current(spark, source, ADCP)).withColumn("in_new", F.lit(True))
+    new = OUTPUTS["adcp_deployments"].derive(read_current(spark, source, ADCP)).withColumn("in_new", F.lit(True))
     old = Export(spark, source).read("adcp_list").withColumn("in_old", F.lit(True))
     both = stack([new, old]).withColumns({name: empty_as_null(name) for name in entry})
     entries = both.groupBy(*entry).agg(F.expr("count(in_new) > 0 AS in_new"), F.expr("count(in_old) > 0 AS in_old"))
@@ -78,7 +78,7 @@ def name_variants(spark: SparkSession, source: str) -> DataFrame:
     side_a = names.toDF(*scope, "a", "word_a")
     side_b = names.toDF(*scope, "b", "word_b")
 
-    alike = side_a.join(side_b.withColumnRenamed("word_b", "word_a"), [*scope, "word_a"]).where("a < b")
+    alike = salted_join(side_a, side_b.withColumnRenamed("word_b", "word_a"), [*scope, "word_a"], "a").where("a < b")
     close = one_edit_pairs(names, "word", scope).join(side_a, [*scope, "word_a"]).join(side_b, [*scope, "word_b"])
     return stack(
         pairs.selectExpr(*scope, "least(a, b) AS name_a", "greatest(a, b) AS name_b", f"{edits} AS distance")

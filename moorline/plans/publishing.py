@@ -4,26 +4,27 @@ The form narrows a crew's choice from site to service group to deployment, each
 Every job here replaces one output in the target folder and returns the rows that it published.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from moorline import schemas
-from moorline.families import ADCP, FAMILIES, UTR, Family
+from moorline.families import ADCP, FAMILIES, Family
 from moorline.functions.text import csv_record
 from moorline.operators.joins import stack
-from moorline.operators.latest import recency
+from moorline.operators.latest import extremes_per_key, recency
 from moorline.operators.lookups import accumulate_lookup
 from moorline.operators.schedule import DEFAULT_AS_OF, with_retrieval_schedule
 from moorline.operators.sequence import in_sequence
 from moorline.plans.current import current_state, read_current, visit_places
 from moorline.session import side_by_side
+from moorline.sources.csv import write_one_file
 from moorline.sources.export import Export
-from moorline.sources.paths import ScratchPath, SharedPath
+from moorline.sources.paths import SharedPath
 from moorline.sources.scratch import materialize, scratch_scope, target_folder
 from moorline.sources.tables import CsvTable, Table, Versions
 
@@ -33,63 +34,57 @@ def registered_sites(visits: DataFrame) -> DataFrame:
     return visits.selectExpr("satellite_short AS name", "satellite_long AS label").na.drop()
 
 
-def service_group_choices(family: Family, state: DataFrame) -> DataFrame:
-    group = family.service_group
-    return state.selectExpr(f"{group} AS name", f"{group} AS label", "site AS sites").distinct()
-
-
-def deployment_choices(family: Family, state: DataFrame) -> DataFrame:
-    """Deployments under their service group, or else one row per deployment under its site."""
-    named = [f"{family.deployment} AS name", f"{family.label} AS label"]
-    if family.service_group is None:
-        return state.selectExpr(*named, "site AS sites")
-    return state.selectExpr(*named, family.service_group).distinct()
+@dataclass(frozen=True, eq=False)
+class Output:
+    """A CSV table that is derived from one family's current state.
 
+    Attributes:
+        columns: Heading to column of the state.
+        merge_equal_rows: Whether deployments that look alike under these headings give a single row.
+        scheduled: Whether the retrieval schedule follows the other columns.
+    """
 
-def under_headings(family: Family, state: DataFrame) -> DataFrame:
-    return state.selectExpr(*(f"{column} AS {heading}" for heading, column in family.details.items()))
+    name: str
+    family: Family
+    columns: dict[str, str]
+    merge_equal_rows: bool = True
+    scheduled: bool = False
 
+    @property
+    def schema(self) -> StructType:
+        own = [StructField(heading, self._source_type(column)) for heading, column in self.columns.items()]
+        return StructType(own + schemas.SCHEDULE_FIELDS if self.scheduled else own)
 
-def details(family: Family, state: DataFrame, as_of: datetime) -> DataFrame:
-    """What each deployment carries, under the published headings, with its retrieval schedule."""
-    anchor = next(heading for heading, column in family.details.items() if column == family.anchor_date)
-    return with_retrieval_schedule(under_headings(family, state).distinct(), anchor, as_of)
+    def _source_type(self, column: str) -> DataType:
+        return (self.family.schema if column in self.family.schema.names else schemas.VISITS)[column].dataType
 
+    def table(self, target: SharedPath) -> CsvTable:
+        return CsvTable(target / self.name, self.schema)
 
-@dataclass(frozen=True)
-class Output:
-    """A CSV table that is derived from one family's current state and the clock."""
+    def headed(self, state: DataFrame, *extra: Column | str) -> DataFrame:
+        """One row per deployment, under the published headings."""
+        return state.select(*extra, *(F.expr(f"{column} AS {heading}") for heading, column in self.columns.items()))
 
-    name: str
-    family: Family
-    schema: StructType
-    derive: Callable[[DataFrame, datetime], DataFrame]
+    def with_schedule(self, headed: DataFrame, as_of: datetime) -> DataFrame:
+        if not self.scheduled:
+            return headed
+        anchor = next(heading for heading, column in self.columns.items() if column == self.family.anchor_date)
+        return with_retrieval_schedule(headed, anchor, as_of)
 
-    def table(self, target: SharedPath) -> CsvTable:
-        return CsvTable(target / self.name, self.schema)
+    def derive(self, state: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+        """The rows to publish."""
+        headed = self.headed(state)
+        return self.with_schedule(headed.distinct() if self.merge_equal_rows else headed, as_of)
 
 
-def _outputs_of(family: Family) -> list[Output]:
-    headings = [StructField(name, family.schema[column].dataType) for name, column in family.details.items()]
-    groups = Output(
-        f"{family.name}_service_groups",
-        family,
-        StructType(schemas.text("name", "label", "sites")),
-        lambda state, as_of: service_group_choices(family, state),
-    )
-    deployments = Output(
-        f"{family.name}_deployments",
-        family,
-        StructType(schemas.text("name", "label", family.service_group or "sites")),
-        lambda state, as_of: deployment_choices(family, state),
-    )
-    described = Output(
-        f"{family.name}_details",
-        family,
-        StructType(headings + schemas.SCHEDULE_FIELDS),
-        lambda state, as_of: details(family, state, as_of),
-    )
-    return [groups, deployments, described] if family.service_group else [deployments, described]
+def _outputs_of(family: Family) -> Iterator[Output]:
+    named, group = {"name": family.deployment, "label": family.label}, family.service_group
+    if group:
+        yield Output(f"{family.name}_service_groups", family, {"name": group, "label": group, "sites": "site"})
+        yield Output(f"{family.name}_deployments", family, named | {group: group})
+    else:
+        yield Output(f"{family.name}_deployments", family, named | {"sites": "site"}, merge_equal_rows=False)
+    yield Output(f"{family.name}_details", family, family.details, scheduled=True)
 
 
 OUTPUTS = {output.name: output for family in FAMILIES for output in _outputs_of(family)}
@@ -179,7 +174,7 @@ def adcp_deployments(spark: SparkSession, source: str, target: str | None = None
 def adcp_deployments_merged(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the current profilers to the published list, so that retired stations can still be picked."""
     table = published_list(Export(spark, source), target_folder(spark, target), "adcp_deployments")
-    offered = deployment_choices(ADCP, read_current(spark, source, ADCP))
+    offered = OUTPUTS["adcp_deployments"].derive(read_current(spark, source, ADCP))
     table.replace(accumulate_lookup(table.read(), offered))
     return table.read()
 
@@ -238,27 +233,30 @@ def dashboard_layers(
     )
 
 
-def ordered_choice_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ordered_choice_export(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    table: str = "utr_deployments",
+) -> DataFrame:
     """Write the mooring choices as the one CSV file that the form loads, least recently edited first.
 
-    The records are sorted and written in parallel, and only then are the parts joined end to end.
-    Returns the file's records with their numbers; the header is record 1.
+    ``table`` may name any family's list or details table instead. Returns the file's records with
+    their numbers; the header is record 1.
     """
-    fields = [UTR.deployment, UTR.label, UTR.service_group]
-    choices = read_current(spark, source, UTR).groupBy(*fields).agg(F.min(recency()).alias("edited"))
-    records = choices.select("edited", csv_record(*fields).alias("csv_text"))
-    heading = ",".join(OUTPUTS["utr_deployments"].schema.names)
+    output = OUTPUTS[table]
+    rows = output.headed(read_current(spark, source, output.family), recency().alias("edited"))
+    if output.merge_equal_rows:
+        rows = extremes_per_key(rows, list(output.columns), F.min("edited").alias("edited"))
+    fields = [F.expr(f"string({name})") for name in output.schema.names]
+    records = output.with_schedule(rows, as_of).select("edited", csv_record(*fields).alias("csv_text"))
     # The header has no edit time, which sorts it first.
-    lines = in_sequence(stack([records, spark.range(1).select(F.lit(heading).alias("csv_text"))]), [], ["edited"])
-    lines = materialize(lines.selectExpr("number AS line_no", "csv_text"))
-
-    def write(folder: SharedPath) -> None:
-        parts = ScratchPath(folder, "_parts")
-        lines.orderBy("line_no").select("csv_text").write.text(str(parts), compression="none")
-        names = [name for name in parts.names() if name.startswith("part-")]
-        names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
-        (folder / "utr_deployments.csv").write_joined([parts / name for name in names])
-        parts.remove()
-
-    Versions(target_folder(spark, target) / "form_choices").commit(write, {})
+    header = spark.range(0, 1, 1, 1).select(F.lit(",".join(output.schema.names)).alias("csv_text"))
+    numbered = in_sequence(stack([records, header]), [], ["edited"])
+    lines = materialize(numbered.selectExpr("number AS line_no", "csv_text"))
+
+    in_order = lines.orderBy("line_no").select("csv_text")
+    file = Versions(target_folder(spark, target) / f"{table}_file")
+    file.commit(lambda folder: write_one_file(in_order, folder, f"{table}.csv"), {})
     return lines

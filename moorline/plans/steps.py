@@ -16,15 +16,7 @@ from moorline.operators.joins import attach_parent, drop_columns, stack
 from moorline.operators.latest import latest_per_key
 from moorline.operators.schedule import DEFAULT_AS_OF, retrieval_date, with_retrieval_schedule
 from moorline.plans.current import keyed_records, read_current, read_family, resolve_sites
-from moorline.plans.publishing import (
-    LAYERS,
-    deployment_choices,
-    load_layer,
-    published_list,
-    published_table,
-    registered_sites,
-    under_headings,
-)
+from moorline.plans.publishing import LAYERS, OUTPUTS, load_layer, published_list, published_table, registered_sites
 from moorline.schemas import SYSTEM_COLUMNS, VISITS
 from moorline.sources.export import Export
 from moorline.sources.saved_details import split_records
@@ -110,13 +102,12 @@ def detail_columns(spark: SparkSession, source: str) -> DataFrame:
 
 def detail_headings(spark: SparkSession, source: str) -> DataFrame:
     """Each current profiler under the published headings, before equal rows are merged."""
-    return under_headings(ADCP, read_current(spark, source, ADCP))
+    return OUTPUTS["adcp_details"].headed(read_current(spark, source, ADCP))
 
 
 def group_labels(spark: SparkSession, source: str) -> DataFrame:
     """The service group choice that each current mooring contributes; its name doubles as its label."""
-    current = read_current(spark, source, UTR)
-    return current.selectExpr("unique_id", f"{UTR.service_group} AS name", f"{UTR.service_group} AS label")
+    return OUTPUTS["utr_service_groups"].headed(read_current(spark, source, UTR), "unique_id").drop("sites")
 
 
 def listed_profilers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -126,7 +117,7 @@ def listed_profilers(spark: SparkSession, source: str, target: str | None = None
 
 def old_and_new_profilers(spark: SparkSession, source: str) -> DataFrame:
     """The exported profiler list and the current choices in one table, before equal rows are merged."""
-    current = deployment_choices(ADCP, read_current(spark, source, ADCP))
+    current = OUTPUTS["adcp_deployments"].derive(read_current(spark, source, ADCP))
     return stack([Export(spark, source).read("adcp_list"), current])
 
 

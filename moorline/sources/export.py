@@ -7,6 +7,7 @@ from moorline.schemas import INPUTS, require_columns
 from moorline.session import side_by_side
 from moorline.sources import csv
 from moorline.sources.paths import SharedPath
+from moorline.sources.tables import Table
 
 _READ_OPTIONS = {"parquet": {}, "orc": {}, "csv": csv.READ_OPTIONS, "json": {"mode": "FAILFAST"}}
 
@@ -32,7 +33,15 @@ class Export:
         self._folder = SharedPath(spark, source)
 
     def read(self, table: str) -> DataFrame:
-        path, form = self._locate(table)
+        """The exported table, or failing that, the one that a loading job stored in this folder."""
+        try:
+            path, form = self._locate(table)
+        except FileNotFoundError:
+            loaded = Table(self._folder / table, INPUTS[table])
+            if not loaded.exists():
+                raise
+            require_columns(self.spark.read.parquet(loaded.locations()[-1]).columns, loaded.schema.names, table)
+            return loaded.read()
         rows = self.spark.read.load(str(path), form, self._schema(table, path, form), **_READ_OPTIONS[form])
         return self._finish(rows, table, path)
 

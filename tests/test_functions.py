@@ -75,6 +75,11 @@ def test_urgency_bins_are_closed_on_the_right(spark):
     check(spark, urgency_class("x"), "x double", cases | {math.inf: 1, None: None, math.nan: None})
 
 
+def test_urgency_never_falls_as_time_runs_out(spark):
+    classes = evaluate(spark, urgency_class("x"), "x double", *(hours / 24 for hours in range(800, -50, -1)))
+    assert classes == sorted(classes) and set(classes) == {1, 2, 3, 4, 5, 6}
+
+
 @pytest.mark.parametrize("edges, labels", [((1, 2), "ab"), ((2, 1), "abc"), ((1, 1), "abc")])
 def test_ill_formed_bins_are_refused(spark, edges, labels):
     with pytest.raises(ValueError):

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from moorline.plans.current import gtp_current
 from moorline.plans.ingest import FeatureTables, import_saved_details, load_record_export, load_visit_export
 from moorline.sources.paths import SharedPath
 from moorline.sources.tables import Versions
@@ -62,6 +63,17 @@ def test_a_sound_feature_is_stored_with_all_its_columns(spark, tmp_path, target)
     }
 
 
+def test_loaded_tables_are_a_source_for_the_other_jobs(spark, tmp_path, target):
+    lines = [
+        {"line_id": 1, "layer": "visits", "feature_json": feature('"site":"BAY","cmp_type":"shore"')},
+        {"line_id": 2, "layer": "gtp", "feature_json": feature('"parentglobalid":"g","gtp_gps_name":"Pool"')},
+    ]
+    raw = write_export(tmp_path / "raw", survey_export=lines)
+    load_visit_export(spark, raw, target)
+    load_record_export(spark, raw, target)
+    assert_rows(gtp_current(spark, target).select("unique_id"), [("shore_BAY_Pool",)])
+
+
 def test_saved_records_go_to_the_archive_or_the_quarantine(spark, tmp_path, target):
     sound = 'NA,"Reef, ""old""\nside ",30m,-34.5,,12.0,NA,,,,,,7.0,2023/07/01 09:05,2023-07-02,1e1'
     broken = {"": "blank", "utr_deployments,x": "header", sound + ",": "field_count"}

@@ -11,7 +11,7 @@ from moorline.plans.publishing import LAYERS, published_table
 from moorline.plans.refresh import OUTPUT_NAMES, full_refresh, refresh
 from moorline.schemas import MissingColumnsError
 from moorline.sources.paths import SharedPath
-from moorline.sources.tables import Versions
+from moorline.sources.tables import CsvTable, Versions
 from tests.helpers import (
     AS_IF_LARGE,
     PowerCut,
@@ -144,11 +144,20 @@ def test_a_missing_column_stops_the_run_before_anything_is_written(spark, tmp_pa
     assert not Path(target).exists()
 
 
+@pytest.mark.parametrize("table", ["adcp_deployments", "ct_service_groups", "utr_details"])
+def test_any_table_holds_the_same_rows_as_a_single_file(spark, awkward, target, table):
+    publishing.ordered_choice_export(spark, awkward, target, table=table)
+    getattr(publishing, table)(spark, awkward, target)
+    published = stored(spark, target, table)
+    one_file = CsvTable(SharedPath(spark, target) / f"{table}_file", published.schema)
+    assert_rows(one_file.read(), rows_of(published.read()))
+
+
 def test_the_form_gets_one_file_in_order(spark, awkward, empty, target):
     publishing.ordered_choice_export(spark, empty, target)
     with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxRecordsPerFile": "7"}):
         publishing.ordered_choice_export(spark, awkward, target)
-    (folder,) = Versions(SharedPath(spark, target) / "form_choices").locations()
+    (folder,) = Versions(SharedPath(spark, target) / "utr_deployments_file").locations()
     (file,) = (entry for entry in Path(folder).iterdir() if entry.is_dir() or entry.suffix == ".csv")
     records = sorted(rows_of(run_sql(awkward, publishing_sql.ORDERED_CHOICE_EXPORT)))
     assert file.read_bytes() == "".join(f"{text}\n" for _, text in records).encode()
