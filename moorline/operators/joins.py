@@ -13,7 +13,7 @@ _KEY_OVERHEAD_BYTES = 64
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on like-named keys, where null matches null.
+    """An inner, left, semi or anti join on like-named keys, where null matches null.
 
     This is the way to bring a per-key total back to its rows. A window would send all rows of a hot
     key to one task. So would a plain join, since Spark reuses the aggregation's partitioning and then

@@ -143,24 +143,26 @@ def alias_links(strings: DataFrame, shared_loggers: int) -> DataFrame:
     seven slots allow at most 35 subsets. Each id is linked to the lowest id with the same subset
     rather than to every other, which connects the same groups with a linear number of links.
     """
+    by_code, by_subset = (["site", "deployment_date", column] for column in ("code", "subset"))
 
-    def contested(rows: DataFrame, column: str) -> DataFrame:
-        keys = [column, "site", "deployment_date"]
+    def contested(rows: DataFrame, keys: list[str]) -> DataFrame:
         ids = extremes_per_key(rows, keys, F.min("unique_id").alias("a"), F.max("unique_id").alias("z"))
-        return join_on(rows, ids.where("a != z"), keys)
+        return ids.where("a != z")
 
     # Nearly all records share no logger with another id, and are set aside before subsets are formed.
     eligible = strings.where(f"deployment_date IS NOT NULL AND size(codes) >= {shared_loggers}")
     # The lowest shared code cannot be among a record's highest, so only its lower codes are tried.
-    lower_codes = F.expr(f"explode(slice(codes, 1, size(codes) - {shared_loggers - 1}))")
-    suspects = contested(eligible.withColumn("code", lower_codes), "code").select(*strings.columns).distinct()
+    uses = eligible.withColumn("code", F.expr(f"explode(slice(codes, 1, size(codes) - {shared_loggers - 1}))"))
+    suspects = join_on(uses, contested(uses, by_code), by_code, "left_semi").select(*strings.columns).distinct()
     picks = ", ".join(
         f"array({', '.join(map(str, places))})" for places in combinations(range(len(LOGGER_SLOTS)), shared_loggers)
     )
     picked = materialize(suspects).withColumn("pick", F.expr(f"explode(array({picks}))"))
     subset = F.expr("transform(pick, place -> codes[place])")
     subsets = picked.where("array_max(pick) < size(codes)").withColumn("subset", subset)
-    return contested(subsets, "subset").selectExpr("a", "unique_id AS b")
+    # Spark's size estimate overlooks the explosion into subsets, so a broadcast is ruled out.
+    lowest = contested(subsets, by_subset).hint("merge")
+    return join_on(subsets, lowest, by_subset).selectExpr("a", "unique_id AS b")
 
 
 def mooring_alias_groups(spark: SparkSession, source: str, shared_loggers: int = 3) -> DataFrame:
