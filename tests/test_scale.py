@@ -1,17 +1,19 @@
 """Properties of the plans that matter only on large or skewed tables."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from moorline.families import GTP
-from moorline.operators.joins import join_on, narrow_to
+from moorline.operators.joins import join_on, narrow_to, salted_join
 from moorline.operators.sequence import in_sequence
 from moorline.plans.current import keyed_records, utr_current, visit_places
 from moorline.plans.dashboards import retrieval_calendar
 from moorline.plans.steps import site_offers
-from tests.helpers import AS_IF_LARGE, final_plan, settings
+from moorline.sources.export import Export
+from tests.helpers import AS_IF_LARGE, final_plan, settings, write_export
 
 ROWS = 120_000
 
@@ -54,6 +56,23 @@ def test_the_records_of_a_hot_visit_are_linked_by_many_tasks(half_under_one_key)
     assert largest_task_share(linked) < 0.1
 
 
+def test_a_salted_join_spreads_one_small_key_with_a_large_result(spark):
+    rows = spark.range(ROWS // 100).selectExpr("id", "least(id, 0) AS key")
+    partners = spark.range(100).selectExpr("id AS partner", "least(id, 0) AS key")
+    joined = salted_join(rows, partners, ["key"], "id", block_size=10)
+    assert joined.distinct().count() == joined.count() == ROWS
+    assert largest_task_share(joined) < 0.25
+
+
+def test_a_lone_file_of_raw_text_is_parsed_on_all_cores(spark, tmp_path):
+    dice = random.Random(1)
+    lines = [{"line_id": n, "layer": "utr", "feature_json": dice.randbytes(500).hex()} for n in range(2000)]
+    export = Export(spark, write_export(tmp_path, survey_export=lines))
+    tasks = export.read("survey_export").select(F.spark_partition_id()).toArrow().column(0)
+    assert len(tasks) == len(lines)
+    assert len(tasks.unique()) == spark.sparkContext.defaultParallelism
+
+
 def test_only_a_batch_that_proves_small_is_broadcast(spark, half_under_one_key):
     table = spark.range(ROWS)
     narrowed = narrow_to(table, half_under_one_key.where("id < 10"), ["id"], max_bytes=1000)
