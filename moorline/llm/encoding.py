@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from moorline.llm.tasks import binary_array, bounded_runs, bounds_of, bytes_of, text_column
 
 _REMEMBERED_BYTES = 40 << 20
-_LIBRARY_CALL_BYTES = 128 << 10
+_LIBRARY_CALL_BYTES = 8 << 10
 
 # Splitting patterns that never join a word to the space, full stop or comma after it.
 _WORD_PATTERNS = (
@@ -135,10 +135,12 @@ def _splits_into_words(definition: dict) -> bool:
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cuts around texts, before a space or line break after a visible character, and before a word's stop."""
+    """Cuts around texts and lone line breaks, before the space after a word, and before a word's stop."""
     cut = np.zeros(len(data) + 1, bool)
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     cut[gaps] = _IS_VISIBLE_ASCII[data[gaps - 1]] | _LEADS_VISIBLE_PAIR[data[gaps - 2]]
+    lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+    cut[lines] = _IS_VISIBLE_ASCII[data[lines - 2]] & _IS_LETTER[data[lines]]
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     cut[stops] = _IS_LETTER[data[stops - 1]]
     cut[text_bounds] = True

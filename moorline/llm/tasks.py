@@ -48,16 +48,18 @@ def arrow_column(kernel: Callable[..., pa.Array], returns: str, *inputs: Column
 
 
 def text_column(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
-    """Like ``arrow_column``, for a kernel that gets a few megabytes of whole texts at a time.
+    """Like ``arrow_column``, for a kernel that gets a few megabytes of whole, valid texts at a time."""
+    return arrow_column(lambda texts: pa.concat_arrays(map(kernel, text_slices(texts))), returns, valid_text(text))
 
-    Null arrives as empty text, and bytes that are not UTF-8 as the replacement character.
-    """
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        parts = bounded_runs(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
-        return pa.concat_arrays([kernel(texts[part].cast(pa.string())) for part in parts])
+def valid_text(text: Column | str) -> Column:
+    """Empty text for null, and the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
-    return arrow_column(in_slices, returns, F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """A few megabytes of texts at a time, which bounds a kernel's memory whatever Spark's batch size."""
+    return (texts[part].cast(pa.string()) for part in bounded_runs(pc.binary_length(texts).to_numpy(), _SLICE_BYTES))
 
 
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -87,10 +89,8 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for the items between each two bounds."""
-    offsets = pa.py_buffer(np.asarray(bounds, np.int64) * items.itemsize)
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(items)]).cast(
-        pa.binary()
-    )
+    buffers = [None, pa.py_buffer(np.asarray(bounds, np.int64) * items.itemsize), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
