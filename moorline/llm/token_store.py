@@ -58,7 +58,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, uri: str) -> "TokenStore":
-        """Open a store by its URI. This and ``get`` need no Spark session, so a data loader can use them."""
+        """Open a store by URI or absolute path. This and ``get`` need no Spark, so data loaders can use them."""
         storage, path = _locate(f"{uri}/{_MANIFEST}")
         with storage.open_input_stream(path) as manifest:
             return cls(uri, **json.load(manifest))
@@ -216,7 +216,7 @@ def _write_index_part(uri: str, tasks: np.ndarray, part: pa.Table) -> pa.Table:
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's view of a path as Hadoop spells it: unescaped, and with a scheme of its own for S3."""
-    return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
+    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, ":/@").replace("s3a://", "s3://", 1))
 
 
 def _create(uri: str) -> pa.NativeFile:
