@@ -6,20 +6,21 @@ cut them too, and each executor process asks the library only about the words th
 
 import json
 import os
+import re
+from array import array
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from moorline.llm.tasks import binary_array, bounded_runs, bounds_of, bytes_of, text_column
+from moorline.llm.tasks import binary_array, bytes_of, text_column
 
-_REMEMBERED_BYTES = 40 << 20
-_LIBRARY_CALL_BYTES = 8 << 10
+_REMEMBERED_WORDS = 1_200_000
+_LONGEST_REMEMBERED_BYTES = 40
 
 # Splitting patterns that never join a word to the space, full stop or comma after it.
 _WORD_PATTERNS = (
@@ -33,6 +34,9 @@ _WORD_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# Letters that those steps change one by one, and never split. Words of these can go straight to the model.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+
 _BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_VISIBLE_ASCII = (_BYTES > 0x20) & (_BYTES < 0x7F)
@@ -58,54 +62,48 @@ class Encoder:
         self._by_word = _splits_into_words(json.loads(self._definition))
         highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        if self._by_word:
-            data, text_bounds = bytes_of(texts)
-            cuts = _word_cuts(data, text_bounds)
-            words = binary_array(data, cuts).dictionary_encode()
-            encoded, word_bounds = bytes_of(self._recall(words.dictionary).take(words.indices))
-            bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
-        else:
-            encoded, bounds = bytes_of(self._ask_library(texts))
-        bounds = bounds // self.dtype.itemsize
+        data, text_bounds = bytes_of(texts)
+        cuts = _word_cuts(data, text_bounds) if self._by_word else text_bounds
+        words = binary_array(data, cuts).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        word_ids = pa.array(list(map(self._memory.__getitem__, distinct)), pa.binary())
+        encoded, word_bounds = bytes_of(word_ids.take(words.indices))
+        bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // self.dtype.itemsize
         return np.insert(encoded.view(self.dtype), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
+    def _memory(self) -> "_Memory":
+        tokenizer, width = Tokenizer.from_str(self._definition), self.dtype.char
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
-
-    def _ask_library(self, texts: pa.Array) -> pa.Array:
-        answers = [pa.array([], pa.binary())]
-        for part in bounded_runs(pc.binary_length(texts).to_numpy(), _LIBRARY_CALL_BYTES):
-            asked = texts[part].cast(pa.string()).to_pylist()
-            ids = [each.ids for each in self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
-            answers.append(binary_array(np.fromiter(chain(*ids), self.dtype), bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(answers)
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. A full memory keeps its older half, which holds the common words."""
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            older = slice(len(self._words) // 2)
-            self._words, self._word_ids = self._words[older], self._word_ids[older]
-        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_at >= 0)
-        places = np.full(len(words), -1)
-        places[asked_at[known]] = known
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ask_library(new)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._word_ids.take(places)
+        tokenize, spelling = tokenizer.model.tokenize, _plain_spelling(tokenizer) if self._by_word else None
+
+        def ids_of(word: bytes) -> bytes:
+            text = word.decode()
+            if spelling and _PLAIN_WORD.fullmatch(text):
+                return array(width, [token.id for token in tokenize(text.translate(spelling))]).tobytes()
+            return array(width, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+        return _Memory(ids_of)
+
+
+class _Memory(dict):
+    """The ids of words, worked out when first asked for. A memory that is full starts afresh."""
+
+    def __init__(self, ids_of: Callable[[bytes], bytes]):
+        self._ids_of = ids_of
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._ids_of(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED_BYTES:
+            self[word] = ids
+        return ids
 
 
 def token_count(text: Column | str, encoder: Encoder) -> Column:
@@ -121,7 +119,8 @@ def _splits_into_words(definition: dict) -> bool:
         return definition[part].get(members, [definition[part]]) if definition.get(part) else []
 
     splitters = steps("pre_tokenizer", "pretokenizers")
-    if not splitters or definition["model"].get("dropout"):
+    has_added_words = any(not token["special"] for token in definition["added_tokens"])
+    if not splitters or has_added_words or definition["model"].get("dropout"):
         return False
     first = splitters[0]
     keeps_matches = (first.get("behavior"), first.get("invert")) in (("Removed", True), ("Isolated", False))
@@ -134,6 +133,17 @@ def _splits_into_words(definition: dict) -> bool:
     )
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's steps before the model make of each character of a plain word."""
+
+    def prepared(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(ord("я") + 1)))
+    return {ord(letter): prepared(letter) for letter in letters} | {ord(" "): prepared(" a").removesuffix("a")}
+
+
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cuts around texts and lone line breaks, before the space after a word, and before a word's stop."""
     cut = np.zeros(len(data) + 1, bool)

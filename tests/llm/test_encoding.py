@@ -15,7 +15,7 @@ from tests.helpers import assert_rows
 from tests.llm.samples import ODD_TEXTS, library_ids, prose
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-TRICKY = [*"aZs1.,'!é́Σ漢🙂 \n\t\r\x1c\x85\xa0 　", "'re", "  ", "\n\n", "<|endoftext|>"]
+TRICKY = [*"aZsÉßЙ×1.,'!é́Σ漢🙂 \n\t\r\x1c\x85\xa0 　", "'re", "  ", "\n\n", "<|endoftext|>"]
 
 
 @cache
@@ -39,7 +39,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
 
 
 def test_a_full_memory_changes_no_id(monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 2000)
+    monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 100)
     encoder, texts = Encoder(tokenizer_file(TOKENIZERS[0]), 2), [prose(seed % 3, 300) for seed in range(7)]
     assert [encoded(encoder, [text])[0] for text in texts] == library_ids(TOKENIZERS[0], texts)
 
