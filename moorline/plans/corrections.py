@@ -15,13 +15,19 @@ from moorline.plans.history import usual_positions, with_service_day
 from moorline.plans.quality import read_links
 from moorline.sources.scratch import materialize
 
+# Where a decimal point may have gone: up to seven places to the right, or two to the left.
+_SHIFTS = [f"/ 1e{places}" for places in range(1, 8)] + ["* 1e1", "* 1e2"]
+
 # Common slips in typing a position, each with the latitude and longitude that were meant.
-POSITION_SLIPS = {
-    "swapped": ("longitude", "latitude"),
-    "latitude_sign": ("-latitude", "longitude"),
-    "longitude_sign": ("latitude", "-longitude"),
-    "decimal_point": ("latitude / 100", "longitude"),
-}
+POSITION_SLIPS = [
+    ("swapped", "longitude", "latitude"),
+    ("latitude_sign", "-latitude", "longitude"),
+    ("longitude_sign", "latitude", "-longitude"),
+    ("both_signs", "-latitude", "-longitude"),
+    *(("decimal_point", f"latitude {shift}", "longitude") for shift in _SHIFTS),
+    *(("decimal_point", "latitude", f"longitude {shift}") for shift in _SHIFTS),
+    *(("decimal_point", f"latitude {shift}", f"longitude {shift}") for shift in _SHIFTS),
+]
 
 
 def relinkable_records(spark: SparkSession, source: str) -> DataFrame:
@@ -45,17 +51,22 @@ def relinkable_records(spark: SparkSession, source: str) -> DataFrame:
 def position_corrections(
     spark: SparkSession, source: str, near_m: float = 3000.0, far_m: float = 50_000.0
 ) -> DataFrame:
-    """Positions that are unusable or far from the deployment's usual one, but near it with a slip undone."""
+    """Positions that are unusable or far from the deployment's usual one, but near it with a slip undone.
+
+    Where several slips would explain a position, the first in ``POSITION_SLIPS`` is taken.
+    """
     given = read_identified(spark, source).where("latitude IS NOT NULL AND longitude IS NOT NULL")
     records = materialize(each_once(given, "unique_id", "latitude", "longitude"))
     placed = join_on(records, usual_positions(records), DEPLOYMENT)
     astray = placed.where(~usable_position() | (distance_m(F.col("usual"), position()) > far_m))
 
-    readings = ", ".join(f"'{slip}', {north}, {east}" for slip, (north, east) in POSITION_SLIPS.items())
+    readings = (f"{rank}, '{slip}', {north}, {east}" for rank, (slip, north, east) in enumerate(POSITION_SLIPS))
     meant = ("meant_latitude", "meant_longitude")
-    tried = astray.selectExpr("*", f"stack({len(POSITION_SLIPS)}, {readings}) AS (slip, {', '.join(meant)})")
+    tried = astray.selectExpr(
+        "*", f"stack({len(POSITION_SLIPS)}, {', '.join(readings)}) AS (rank, slip, {', '.join(meant)})"
+    )
     fitting = tried.where(usable_position(*meant) & (distance_m(F.col("usual"), position(*meant)) <= near_m))
-    chosen = first_per_key(fitting, RECORD, ["slip"])
+    chosen = first_per_key(fitting, RECORD, ["rank"])
     return chosen.select(*RECORD, "unique_id", "latitude", "longitude", "slip", *meant)
 
 

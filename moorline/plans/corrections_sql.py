@@ -18,16 +18,24 @@ usual AS (
     FROM given g WHERE usable GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
     QUALIFY row_number() OVER (PARTITION BY family, unique_id ORDER BY count(*) DESC,
                                floor(g.latitude * 100) / 100, floor(g.longitude * 100) / 100) = 1),
+shifts AS (
+    SELECT step, if(step <= 7, 10.0 ** step, 1) AS divisor, if(step <= 7, 1, 10.0 ** (step - 7)) AS factor
+    FROM range(1, 10) AS steps(step)),
 readings AS (
-    SELECT family, objectid, 'swapped' AS slip, g.longitude AS latitude, g.latitude AS longitude FROM given g
-    UNION ALL SELECT family, objectid, 'latitude_sign', -latitude, longitude FROM given
-    UNION ALL SELECT family, objectid, 'longitude_sign', latitude, -longitude FROM given
-    UNION ALL SELECT family, objectid, 'decimal_point', latitude / 100, longitude FROM given)
+    SELECT family, objectid, 1 AS rank, 'swapped' AS slip, g.longitude AS latitude, g.latitude AS longitude
+    FROM given g
+    UNION ALL SELECT family, objectid, 2, 'latitude_sign', -latitude, longitude FROM given
+    UNION ALL SELECT family, objectid, 3, 'longitude_sign', latitude, -longitude FROM given
+    UNION ALL SELECT family, objectid, 4, 'both_signs', -latitude, -longitude FROM given
+    UNION ALL SELECT family, objectid, 10 * axes + step, 'decimal_point',
+                     if(axes = 2, latitude, latitude / divisor * factor),
+                     if(axes = 1, longitude, longitude / divisor * factor)
+              FROM given, shifts, range(1, 4) AS shifted(axes))
 SELECT family, objectid, unique_id, g.latitude, g.longitude, slip,
        m.latitude AS meant_latitude, m.longitude AS meant_longitude
 FROM given g JOIN usual u USING (family, unique_id) JOIN (FROM readings WHERE {USABLE}) m USING (family, objectid)
 WHERE (NOT usable OR {metres("u", "g")} > 50000) AND {metres("u", "m")} <= 3000
-QUALIFY row_number() OVER (PARTITION BY family, objectid ORDER BY slip) = 1"""
+QUALIFY row_number() OVER (PARTITION BY family, objectid ORDER BY rank) = 1"""
 
 DORMANT_DEPLOYMENTS = f"""
 WITH services AS MATERIALIZED (

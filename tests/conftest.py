@@ -5,7 +5,7 @@ import pytest
 
 from moorline.session import build_session
 from tests.awkward import awkward_tables
-from tests.helpers import write_export
+from tests.helpers import visit, write_export
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,3 +59,9 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def export(tmp_path):
+    """Writes a source folder, which has one visit unless others are given."""
+    return lambda **tables: write_export(tmp_path / "source", **({"visits": [visit(1)]} | tables))

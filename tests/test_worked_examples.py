@@ -2,21 +2,14 @@
 
 from datetime import date, datetime, timedelta
 
-import pytest
-
 from moorline.plans import corrections, current, dashboards, equipment, history, publishing, quality
 from moorline.sources.paths import SharedPath
 from moorline.sources.tables import Versions
-from tests.helpers import assert_rows, mooring, record, visit, write_export
+from tests.helpers import assert_rows, mooring, record, visit
 
 CLOCK = datetime(2025, 1, 1)
 
 
-@pytest.fixture
-def export(tmp_path):
-    return lambda **tables: write_export(tmp_path / "source", **({"visits": [visit(1)]} | tables))
-
-
 def stored(spark, target, name):
     return spark.read.parquet(*Versions(SharedPath(spark, target) / name).locations())
 
@@ -160,9 +153,18 @@ def test_aliases_chain_through_three_shared_loggers_but_not_through_two(spark, e
 
 
 def test_each_kind_of_slip_in_a_position_is_undone(spark, export):
-    typed = [(-34.5, 25.25)] * 2 + [(25.25, -34.5), (34.5, 25.25), (-34.5, -25.25), (-3450.0, 25.25), (10.0, 10.0)]
+    slips = {
+        (25.25, -34.5): "swapped",
+        (34.5, 25.25): "latitude_sign",
+        (-34.5, -25.25): "longitude_sign",
+        (34.5, -25.25): "both_signs",
+        (-3450.0, 25.25): "decimal_point",
+        (-345.0, 25.25): "decimal_point",
+        (-3.45, 25.25): "decimal_point",
+        (-34.5, 2525.0): "decimal_point",
+        (-34500.0, 25250.0): "decimal_point",
+    }
+    typed = [(-34.5, 25.25), (-34.5, 25.25), (10.0, 10.0), *slips]
     records = [mooring(number, latitude=north, longitude=east) for number, (north, east) in enumerate(typed)]
     found = corrections.position_corrections(spark, export(utr_records=records))
-    slips = enumerate(["swapped", "latitude_sign", "longitude_sign", "decimal_point"], start=2)
-    expected = [(number, slip, -34.5, 25.25) for number, slip in slips]
-    assert_rows(found.select("objectid", "slip", "meant_latitude", "meant_longitude"), expected)
+    assert_rows(found.drop("family", "objectid", "unique_id"), [(*at, slip, -34.5, 25.25) for at, slip in slips.items()])
