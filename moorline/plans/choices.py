@@ -79,7 +79,9 @@ def name_variants(spark: SparkSession, source: str) -> DataFrame:
     side_b = names.toDF(*scope, "b", "word_b")
 
     alike = salted_join(side_a, side_b.withColumnRenamed("word_b", "word_a"), [*scope, "word_a"], "a").where("a < b")
-    close = one_edit_pairs(names, "word", scope).join(side_a, [*scope, "word_a"]).join(side_b, [*scope, "word_b"])
+    # Either word of a pair may stand for a crowd of names.
+    halves = materialize(salted_join(side_a, one_edit_pairs(names, "word", scope), [*scope, "word_a"], "a"))
+    close = salted_join(halves, side_b, [*scope, "word_b"], "a")
     return stack(
         pairs.selectExpr(*scope, "least(a, b) AS name_a", "greatest(a, b) AS name_b", f"{edits} AS distance")
         for edits, pairs in enumerate([alike, close])
