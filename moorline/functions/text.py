@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -17,6 +18,12 @@ def split_token(value: Column | str, index: int, separator: str = "_") -> Column
     return F.get(F.split(value, rf"\Q{separator}\E"), index)
 
 
+def comparable_text(field: StructField) -> Column:
+    """A column of any type as text that is equal just where the values are. Adding zero turns -0.0 into 0.0."""
+    value = F.col(field.name)
+    return (value + 0 if field.dataType == DoubleType() else value).cast("string")
+
+
 def empty_as_null(value: Column | str) -> Column:
     return F.nullif(value, F.lit(""))
 

@@ -1,6 +1,7 @@
 """Loading raw text into typed tables. Unreadable lines are quarantined with their text, never dropped."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from moorline import schemas
 from moorline.families import FAMILIES
-from moorline.functions.text import decimal_number
+from moorline.functions.text import comparable_text, decimal_number
 from moorline.operators.joins import stack
 from moorline.operators.schedule import urgency_class
 from moorline.sources.export import Export
@@ -38,26 +39,69 @@ class FeatureTables:
         routes = {table: sound_features(decoded, layer) for layer, table in self.typed.items()}
         return routes | {self.quarantine: decoded.where("status != 'ok'")}
 
-    def load(self, lines: DataFrame) -> None:
+    def load(self, lines: DataFrame, any_case: bool = False) -> None:
         """Replace the tables with the lines of their layers."""
         layers = list(self.typed)
-        with cached(decode_features(lines.where(F.col("layer").isin(layers)), layers)) as decoded:
+        with cached(decode_features(lines.where(F.col("layer").isin(layers)), layers, any_case)) as decoded:
             replace_all(self.route(decoded))
 
 
-def load_visit_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the visits of the portal's raw export into a typed table, and report on every line."""
+def load_any_spelling(lines: DataFrame, target: SharedPath) -> DataFrame:
+    """Load all five layers under the portal's own spellings, and report which column each spelling filled.
+
+    There is a row for each layer and attribute name of the ``ok`` lines, so a field that fills no column shows
+    up too. Its values are counted in the typed table as stored.
+    """
+    layers = list(LAYER_TABLES)
+    tables = FeatureTables(target, layers, "quarantined_features")
+    with cached(decode_features(lines, layers, any_case=True)) as decoded:
+        named = decoded.where("status = 'ok'").select("line_id", "layer", "members")
+        spellings = Table(target / "feature_spellings", named.schema)
+        replace_all(tables.route(decoded) | {spellings: named})
+
+    def stored_values(layer: str) -> DataFrame:
+        schema = schemas.INPUTS[LAYER_TABLES[layer]]
+        stored = F.map_from_arrays(F.lit(schema.names), F.array(*map(comparable_text, schema)))
+        return tables.typed[layer].read().select("line_id", stored.alias("stored"))
+
+    filled = (
+        stack(map(stored_values, layers))
+        .join(spellings.read(), "line_id")
+        .selectExpr("layer", "stored", "explode(members) AS member")
+        .withColumn("folded", F.translate("member", ascii_uppercase, ascii_lowercase))
+        .withColumn("column_name", F.expr("if(map_contains_key(stored, folded), folded, NULL)"))
+        .withColumn("value", F.try_element_at("stored", "folded"))
+    )
+    return filled.groupBy("layer", "member", "column_name").agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("count(value) AS stored_values"),
+        F.expr("count(DISTINCT value) AS distinct_values"),
+    )
+
+
+def load_visit_export(
+    spark: SparkSession, source: str, target: str | None = None, any_case: bool = False
+) -> DataFrame:
+    """Load the visits of the portal's raw export into a typed table, and report on every line.
+
+    ``any_case`` also accepts the portal's own spellings, such as ``EditDate``.
+    """
     tables = FeatureTables(target_folder(spark, target), ["visits"], "quarantined_visit_features")
-    tables.load(Export(spark, source).read("survey_export"))
+    tables.load(Export(spark, source).read("survey_export"), any_case)
     loaded = tables.typed["visits"].read().selectExpr("line_id", "'ok' AS status", *schemas.VISITS.names)
     return stack([loaded, tables.quarantine.read().select("line_id", "status")])
 
 
-def load_record_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the records of the portal's raw export into four typed tables, and report on every line."""
+def load_record_export(
+    spark: SparkSession, source: str, target: str | None = None, any_case: bool = False
+) -> DataFrame:
+    """Load the records of the portal's raw export into four typed tables, and report on every line.
+
+    ``any_case`` also accepts the portal's own spellings, such as ``HOBO_Pos_1``.
+    """
     layers = [family.name for family in FAMILIES]
     tables = FeatureTables(target_folder(spark, target), layers, "quarantined_record_features")
-    tables.load(Export(spark, source).read("survey_export"))
+    tables.load(Export(spark, source).read("survey_export"), any_case)
     loaded = [
         tables.typed[family.name]
         .read()

@@ -18,7 +18,7 @@ _CONVERSIONS = {
 }
 
 
-def _decoded(layer: str, table: str) -> str:
+def decoded_features(layer: str, table: str) -> str:
     kinds = {field.name: field.dataType.simpleString() for field in INPUTS[table]}
     misfits = " OR ".join(
         f"json_type(members, '$.{name}') NOT IN ('NULL', {_FITTING_JSON_TYPES[kind]})"
@@ -40,13 +40,13 @@ def _decoded(layer: str, table: str) -> str:
                 FROM survey_export WHERE layer = '{layer}'))"""
 
 
-LOAD_VISIT_EXPORT = _decoded("visits", "visits")
+LOAD_VISIT_EXPORT = decoded_features("visits", "visits")
 
 LOAD_RECORD_EXPORT = " UNION ALL ".join(
     f"""SELECT line_id, '{layer}' AS layer, status, objectid, parentglobalid, editdate,
                {layer}_deployment AS deployment, {prefix}latitude AS latitude, {prefix}longitude AS longitude,
                {prefix}deployment_date AS deployment_date, {serial} AS first_serial
-        FROM ({_decoded(layer, f"{layer}_records")})"""
+        FROM ({decoded_features(layer, f"{layer}_records")})"""
     for layer, prefix, serial in (
         ("utr", "", "hobo_pos_1"),
         ("gtp", "gtp_", "hobo_sn"),

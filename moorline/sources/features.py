@@ -1,13 +1,15 @@
 """Decoding the portal's raw export, in which each line is one JSON feature of some layer.
 
-A feature keeps its columns in the member ``attributes``, with times as milliseconds since 1970. Each
-line is first checked as a variant, which shows the JSON type of every member: ``from_json`` alone would
-quietly turn ``true`` or a whole object into text. Only sound lines are then read into typed columns.
+A feature keeps its columns in the member ``attributes``, with times as milliseconds since 1970. Each line is
+parsed once, into the texts of its attributes. That alone would hide whether ``12`` or ``true`` stood in quotes,
+so a mark is first put at the start of every JSON string, names included.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moorline.families import FAMILIES
 from moorline.schemas import INPUTS
@@ -15,76 +17,81 @@ from moorline.schemas import INPUTS
 # Each layer of the export, and the table that its features belong in.
 LAYER_TABLES = {"visits": "visits"} | {family.name: family.table for family in FAMILIES}
 
-_TIME = "timestamp_ntz"
+_MARK = "s"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 # Milliseconds since 1970 of the first and last instants of the years 1 to 9999.
 _EARLIEST_MS, _LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
 
-# When the JSON value v fits a column of each type. An integer beyond 64 bits shows as a wide decimal.
-_FITS = {
-    "string": r"""schema_of_variant(v) IN ('STRING', 'BIGINT')
-                  OR schema_of_variant(v) RLIKE r'^DECIMAL\((19|[23]\d),0\)'""",
-    "double": "schema_of_variant(v) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-    "bigint": "schema_of_variant(v) = 'BIGINT'",
-    _TIME: f"schema_of_variant(v) = 'BIGINT' AND try_cast(v AS BIGINT) BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}",
+# The value that a marked text gives a column of each type; null if it does not fit.
+_READINGS = {
+    "string": f"""CASE WHEN startswith({{0}}, '{_MARK}') THEN substr({{0}}, 2)
+                      WHEN {{0}} RLIKE '^-?[0-9]+$' THEN {{0}} END""",
+    "double": "try_cast({0} AS DOUBLE)",
+    "bigint": "try_cast({0} AS BIGINT)",
+    "timestamp_ntz": f"""if(try_cast({{0}} AS BIGINT) BETWEEN {_EARLIEST_MS} AND {_LATEST_MS},
+                           timestampadd(MILLISECOND, try_cast({{0}} AS BIGINT), TIMESTAMP_NTZ '1970-01-01'), NULL)""",
 }
 
 
-def _column_types(layer: str) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in INPUTS[LAYER_TABLES[layer]]}
-
+def decode_features(lines: DataFrame, layers: Sequence[str], any_case: bool = False) -> DataFrame:
+    """Check and read the lines of all ``layers`` in one pass; ``sound_features`` takes the result.
 
-def _members(layer: str) -> str:
-    """A struct with a variant for each column of the layer; null without an attributes object."""
-    layout = ", ".join(f"{name}: variant" for name in _column_types(layer))
-    return f"""if(layer = '{layer}' AND try_variant_get(wrapped, '$[1]', 'string') = 'end',
-                  try_variant_get(wrapped, '$[0].attributes', 'struct<{layout}>'), NULL) AS {layer}"""
+    Each line gets a ``status``: ``ok``, or else ``malformed``, ``bad_type``, ``no_id`` or ``unknown_layer``. A line
+    that names a column twice is malformed; what its other members hold does not matter. Only lines that are not
+    ``ok`` keep their ``feature_json``. With ``any_case``, names such as ``EditDate`` match their columns too,
+    and ``members`` lists the distinct names of each ``ok`` line as spelled.
+    """
+    # Spark ignores whatever follows a JSON value. So the feature must be the only thing before an unmarked
+    # member, which it cannot have supplied itself.
+    marked = F.regexp_replace("feature_json", _JSON_STRING, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit('{"line":['), marked, F.lit(',{"end":true}]}'))
+    layout = f"line array<struct<{_MARK}attributes: map<string, string>, end: boolean>>, broken string"
+    whole = "parsed.broken IS NULL AND size(parsed.line) = 2 AND get(parsed.line, 1).end"
+    folded = f"transform(map_keys(given), name -> translate(name, '{ascii_uppercase}', '{ascii_lowercase}'))"
+    listed = (
+        lines.withColumn("parsed", F.from_json(wrapped, layout, _STRICT))
+        .selectExpr(*lines.columns, f"if({whole}, get(parsed.line, 0).{_MARK}attributes, NULL) AS given")
+        .selectExpr("*", f"{folded if any_case else 'map_keys(given)'} AS names", "map_values(given) AS texts")
+    )
+    status = f"CASE layer {' '.join(map(_status, layers))} ELSE 'unknown_layer' END AS status"
+    read = listed.selectExpr("*", *map(_texts, layers)).selectExpr("*", *map(_values, layers))
+    shown = ["line_id", "layer", "status", "if(status = 'ok', NULL, feature_json) AS feature_json", *layers]
+    if any_case:
+        spelled = "array_distinct(transform(map_keys(given), name -> substr(name, 2)))"
+        shown.append(f"if(status = 'ok', {spelled}, NULL) AS members")
+    return read.selectExpr("*", status).selectExpr(*shown)
 
 
-def _status(layer: str) -> str:
-    def any_given(names: list[str], condition: str = "true") -> str:
-        values = ", ".join(f"{layer}.{name}" for name in names)
-        return f"exists(array({values}), v -> v IS NOT NULL AND NOT is_variant_null(v) AND {condition})"
+def sound_features(decoded: DataFrame, layer: str) -> DataFrame:
+    """One layer's ``ok`` lines, with ``line_id`` and the declared columns of the layer's table."""
+    return decoded.where(f"layer = '{layer}' AND status = 'ok'").select("line_id", f"{layer}.*")
 
-    types = _column_types(layer)
-    misfits = (
-        any_given([name for name in types if types[name] == kind], f"NOT ({fits})")
-        for kind, fits in _FITS.items()
-        if kind in types.values()
-    )
-    return f"""WHEN '{layer}' THEN CASE
-                   WHEN {layer} IS NULL THEN 'malformed'
-                   WHEN {" OR ".join(misfits)} THEN 'bad_type'
-                   WHEN {any_given(["objectid"])} AND {any_given(["globalid"])} THEN 'ok'
-                   ELSE 'no_id' END"""
 
+def _column_types(layer: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in INPUTS[LAYER_TABLES[layer]]}
 
-def _attributes(layer: str) -> str:
-    layout = ", ".join(f"{name}: {'bigint' if kind == _TIME else kind}" for name, kind in _column_types(layer).items())
-    return f"""if(layer = '{layer}' AND status = 'ok',
-                  from_json(feature_json, 'attributes struct<{layout}>').attributes, NULL) AS {layer}"""
 
+def _texts(layer: str) -> str:
+    texts = (f"get(texts, int(array_position(names, '{_MARK}{name}')) - 1) AS {name}" for name in _column_types(layer))
+    return f"if(layer = '{layer}' AND given IS NOT NULL, struct({', '.join(texts)}), NULL) AS {layer}_texts"
 
-def decode_features(lines: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """Check and read the lines of all ``layers`` in one pass; ``sound_features`` takes the result.
 
-    Each line gets a ``status``: ``ok``, or else ``malformed``, ``bad_type``, ``no_id`` or
-    ``unknown_layer``. Only lines that are not ``ok`` keep their ``feature_json``.
-    """
-    # Spark ignores whatever follows a JSON value. Inside an array, such text is a syntax error.
-    wrapped = lines.selectExpr("*", """try_parse_json('[' || feature_json || ',"end"]') AS wrapped""")
-    status = f"CASE layer {' '.join(map(_status, layers))} ELSE 'unknown_layer' END AS status"
-    checked = wrapped.selectExpr(*lines.columns, *map(_members, layers)).selectExpr(*lines.columns, status)
-    raw = "if(status = 'ok', NULL, feature_json) AS feature_json"
-    return checked.selectExpr("line_id", "layer", "status", raw, *map(_attributes, layers))
+def _values(layer: str) -> str:
+    types = _column_types(layer)
+    values = (f"{_READINGS[kind].format(f'{layer}_texts.{name}')} AS {name}" for name, kind in types.items())
+    return f"if({layer}_texts IS NULL, NULL, struct({', '.join(values)})) AS {layer}"
 
 
-def sound_features(decoded: DataFrame, layer: str) -> DataFrame:
-    """One layer's ``ok`` lines, with ``line_id`` and the declared columns of the layer's table."""
-    columns = (
-        f"timestampadd(MILLISECOND, {layer}.{name}, TIMESTAMP_NTZ '1970-01-01') AS {name}"
-        if kind == _TIME
-        else f"{layer}.{name}"
-        for name, kind in _column_types(layer).items()
-    )
-    return decoded.where(f"layer = '{layer}' AND status = 'ok'").selectExpr("line_id", *columns)
+def _status(layer: str) -> str:
+    columns = _column_types(layer)
+    declared = ", ".join(f"'{_MARK}{name}'" for name in columns)
+    repeats = f"filter(names, (name, place) -> array_position(names, name) <= place AND name IN ({declared}))"
+    misfits = (f"{layer}_texts.{name} IS NOT NULL AND {layer}.{name} IS NULL" for name in columns)
+    return f"""WHEN '{layer}' THEN CASE
+                   WHEN given IS NULL OR size(array_distinct(names)) < size(names) AND size({repeats}) > 0
+                       THEN 'malformed'
+                   WHEN array_contains(array({", ".join(misfits)}), true) THEN 'bad_type'
+                   WHEN {layer}.objectid IS NULL OR {layer}.globalid IS NULL THEN 'no_id'
+                   ELSE 'ok' END"""
