@@ -11,6 +11,7 @@ from datetime import date, datetime
 from moorline.jobs import all_jobs
 from moorline.session import build_session
 from moorline.sources.paths import SharedPath
+from moorline.sources.published import Address
 from moorline.sources.scratch import scratch_scope
 from moorline.sources.tables import CsvTable, Table, Versions
 from moorline.streaming.runner import Pace
@@ -52,12 +53,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _locate(path: SharedPath, superseded: bool) -> list[str]:
+    stored = Versions(path)
+    if stored.exists():
+        return stored.superseded() if superseded else stored.locations()
+    target, _, name = path.qualified().rpartition("/")
+    published = Address(SharedPath(path.spark, target), name)
+    if superseded:
+        return published.superseded()
+    return [str(path)] if published.exists() else []
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     spark = build_session()
     if options.command == "locate":
-        table = Versions(SharedPath(spark, options.table))
-        print("\n".join(table.superseded() if options.superseded else table.locations()))
+        print("\n".join(_locate(SharedPath(spark, options.table), options.superseded)))
         return
 
     wanted = list(inspect.signature(options.job).parameters)[1:]

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from moorline.schemas import SYSTEM_COLUMNS, require_columns
 from moorline.session import shuffle_partitions
 
-_KEY_OVERHEAD_BYTES = 64
-
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on like-named keys, where null matches null.
@@ -43,17 +41,6 @@ def salted_join(
     return joined.drop("_block", "_blocks")
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = 32 << 20) -> DataFrame:
-    """Prepare a large table for a join with a batch, by leaving out rows that no batch row can match.
-
-    The batch's keys are measured first. If they fit in ``max_bytes`` they are broadcast, and the table
-    is filtered as it is scanned instead of being shuffled. Otherwise the table is returned whole.
-    """
-    wanted = batch.select(*keys)
-    (size,) = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES)).head()
-    return table if (size or 0) > max_bytes else join_on(table, F.broadcast(wanted), keys, "left_semi")
-
-
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

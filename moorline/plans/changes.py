@@ -6,18 +6,28 @@ change that arrives late can be recognised and cannot bring it back.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moorline.families import UTR
-from moorline.operators.joins import compare_rows, join_on, narrow_to, stack
+from moorline.operators.joins import compare_rows, join_on, stack
 from moorline.operators.latest import first_per_key, latest_per_key
-from moorline.plans.current import keyed_records, visit_places
+from moorline.plans.current import keyed_records, stored_places, visit_places
+from moorline.session import side_by_side
+from moorline.sources.buckets import KeyedTable
 from moorline.sources.export import Export
 from moorline.sources.paths import SharedPath
 from moorline.sources.scratch import materialize, target_folder
-from moorline.sources.tables import KeyedTable
+
+# What became of a key, given its rows as ``compare_rows`` returns them.
+CHANGE_REPORT = (
+    "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
+    "old.objectid AS old_objectid",
+    "new.objectid AS new_objectid",
+)
 
 
 def _as_entries(records: DataFrame) -> DataFrame:
@@ -25,12 +35,14 @@ def _as_entries(records: DataFrame) -> DataFrame:
 
 
 def unapplied_entries(changes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each record's last change as a ledger row, unless the ledger has that change or a later one."""
+    """Each record's last change as a ledger row, unless the ledger has that change or a later one.
+
+    ``stored`` is the row that it replaces, as a struct.
+    """
     last = first_per_key(changes, ["objectid"], [F.desc("change_id")])
-    applied = ledger.where("change_id IS NOT NULL").selectExpr("objectid", "change_id AS applied_id")
-    compared = last.join(narrow_to(applied, changes, ["objectid"]), "objectid", "left")
-    newer = compared.where("applied_id IS NULL OR change_id > applied_id")
-    return newer.selectExpr(*UTR.schema.names, "change_id", "change_type != 'delete' AS live")
+    compared = last.join(ledger.select("objectid", F.struct("*").alias("stored")), "objectid", "left")
+    newer = compared.where("stored.change_id IS NULL OR change_id > stored.change_id")
+    return newer.selectExpr(*UTR.schema.names, "change_id", "change_type != 'delete' AS live", "stored")
 
 
 def merge_utr_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -43,86 +55,114 @@ def merge_utr_changes(spark: SparkSession, source: str, target: str | None = Non
     ledger = KeyedTable(target_folder(spark, target) / "utr_ledger", initial.schema, ["objectid"])
     if not ledger.exists():
         ledger.replace(initial)
-    ledger.upsert(unapplied_entries(changes, ledger.read()))
+    ledger.upsert(unapplied_entries(changes, ledger.read_for(changes).select("objectid", "change_id")))
     return ledger.read().where("live").select(*UTR.schema.names)
 
 
+def move_records(
+    members: KeyedTable,
+    current: KeyedTable,
+    pick_current: Callable[[DataFrame], DataFrame],
+    arriving: DataFrame,
+    leaving: DataFrame,
+    step: int,
+) -> DataFrame:
+    """Let records join and leave deployments, and return the ``old`` and ``new`` rows of those that change.
+
+    ``members`` holds all records by deployment, and ``current`` what ``pick_current`` makes of them. A
+    deployment's older records are read only if its current one is among the moved. Repeating a step is harmless.
+    """
+    arriving = arriving.select(*members.schema.names)
+    moved = stack([arriving, leaving]).select(*members.keys)
+
+    def rank_again() -> DataFrame:
+        touched = moved.select(*current.keys).distinct()
+        old = materialize(join_on(current.read_for(touched), touched, current.keys, "left_semi"))
+        losing = join_on(old, moved, members.keys, "left_semi").select(*current.keys)
+        older = join_on(members.read_for(losing), losing, current.keys, "left_semi")
+        rivals = join_on(stack([old, older]), moved, members.keys, "left_anti")
+        differences = materialize(compare_rows(old, pick_current(stack([rivals, arriving])), current.keys))
+        current.apply(differences, step=step)
+        return differences
+
+    # Ranking leaves out the stored copies of moved records, so it may see the members before or after the move.
+    return side_by_side(members.spark, call, [rank_again, partial(members.upsert, arriving, leaving, step=step)])[0]
+
+
+def is_behind(step: int, *tables: KeyedTable) -> bool:
+    """Whether a job stopped before all of ``tables`` had taken ``step``."""
+    return any(table.note().get("step", 0) < step for table in tables)
+
+
 class MooringState:
     """The stored current state of all moorings, kept equal to a full rebuild as records change.
 
-    Its ledger holds the records already repaired and keyed. A batch of changes therefore joins only
-    itself with the visits, and ranks again only the deployments that it touches.
+    The repaired and keyed records are stored twice: in the ``ledger`` by their own id, and as ``members`` by
+    their deployment. A batch opens only the buckets of its own records, visits and deployments.
 
     Args:
-        records: The mooring records to start from. They are read only if ``path`` holds no ledger yet.
-        places: The places of all visits.
-        columns: The columns of the mooring state to keep.
-        present: Turns current records into rows of the stored table, keeping both ids.
+        export: Gives the visits, and the records to start from if ``path`` holds no ledger yet.
+        columns: The columns of the mooring state to keep, both ids and ``editdate`` among them.
+        present: Adds further columns to current records before they are stored.
     """
 
     def __init__(
         self,
         path: SharedPath,
-        records: DataFrame,
-        places: DataFrame,
+        export: Export,
         columns: Sequence[str] = tuple(UTR.state_columns),
         present: Callable[[DataFrame], DataFrame] = lambda current: current,
     ):
-        self._places = places
-        self._columns = columns
-        self._present = present
-        initial = self._keyed(_as_entries(records), places).where("live").distinct()
-        self.ledger = KeyedTable(path / "ledger", initial.schema, ["objectid"])
-        self.table = KeyedTable(path / "state", self._state_of(initial).schema, ["unique_id"])
-        if not self.ledger.exists():
-            self.ledger.replace(initial)
-        if not self.table.exists():
-            self.table.replace(self._state_of(self.ledger.read()))
-
-    def _keyed(self, entries: DataFrame, places: DataFrame) -> DataFrame:
-        """An entry without a visit counts as deleted, since it may replace one that had a visit."""
-        parented = "live AND parentglobalid IS NOT NULL"
-        keyed = keyed_records(UTR, entries.where(parented), places.withColumn("linked", F.lit(True)), "left")
-        return stack(
-            [
-                keyed.selectExpr(*self._columns, "change_id", "linked IS NOT NULL AS live"),
-                entries.where(f"NOT ({parented})").selectExpr("objectid", "change_id", "false AS live"),
-            ]
-        )
-
-    def _state_of(self, entries: DataFrame) -> DataFrame:
-        return self._present(latest_per_key(entries.where("live").select(*self._columns), ["unique_id"]))
+        self._spark, self._columns, self._present = path.spark, columns, present
+        records, visits = export.read_all(UTR.table, "visits")
+        linked = keyed_records(UTR, records, visit_places(visits)).select(*columns).distinct()
+
+        def as_ledger(members: DataFrame) -> DataFrame:
+            return _as_entries(members).selectExpr("*", "false AS departed", "string(NULL) AS former_id")
+
+        self.members = KeyedTable(path / "members", linked.schema, ["unique_id", "objectid"], by=["unique_id"])
+        self.ledger = KeyedTable(path / "ledger", as_ledger(linked).schema, ["objectid"])
+        self.table = KeyedTable(path / "state", self._state_of(linked).schema, ["unique_id"])
+
+        def start() -> None:
+            if not self.members.exists():
+                self.members.replace(linked)
+            derived = {self.ledger: as_ledger, self.table: self._state_of}
+            lacking = [table for table in derived if not table.exists()]
+            side_by_side(self._spark, lambda table: table.replace(derived[table](self.members.read())), lacking)
+
+        self.places, _ = side_by_side(self._spark, call, [partial(stored_places, export, path), start])
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply changes, in any order and any number of times. Returns the ``old`` and ``new`` rows.
 
-        The state is committed before the ledger. If the job stops between the two, the changes still
-        look unapplied, and applying them again arrives at the same state.
+        The ledger is committed first, and the other two tables follow from what it took. If a job stopped in
+        between, the next call begins by letting them catch up, and reports that step as well.
         """
-        ledger, state = self.ledger.read(), self.table.read()
-        places = narrow_to(self._places, changes, ["parentglobalid"])
-        entries = materialize(self._keyed(unapplied_entries(changes, ledger), places))
-        changed = entries.select("objectid")
-
-        # A deployment can change only if it loses its current record or receives a changed one.
-        losing = state.join(changed, "objectid", "left_semi").select("unique_id")
-        touched = materialize(stack([losing, entries.where("live").select("unique_id")]).distinct())
-        others = join_on(ledger, touched, ["unique_id"], "left_semi").join(changed, "objectid", "left_anti")
-        old = join_on(state, touched, ["unique_id"], "left_semi")
-        differences = materialize(compare_rows(old, self._state_of(stack([others, entries])), ["unique_id"]))
-
-        self.table.apply(differences)
-        self.ledger.upsert(entries)
-        return differences
+        step = self.ledger.note().get("step", 0)
+        overdue = [self._follow_ledger(step)] if is_behind(step, self.members, self.table) else []
+
+        stored, places = side_by_side(self._spark, lambda table: table.read_for(changes), [self.ledger, self.places])
+        entries = unapplied_entries(changes, stored.select("objectid", "change_id", "live", "unique_id"))
+        # An entry without a visit counts as deleted, since it may replace one that had a visit.
+        keyed = keyed_records(UTR, entries, places.withColumn("linked", F.lit(True)), "left")
+        keyed = keyed.withColumn("live", F.expr("live AND linked IS NOT NULL"))
+        departed = "stored.live <=> true AND NOT (live AND unique_id <=> stored.unique_id) AS departed"
+        self.ledger.upsert(keyed.selectExpr("*", departed, "stored.unique_id AS former_id"), step=step + 1)
+        return stack([*overdue, self._follow_ledger(step + 1)])
+
+    def _follow_ledger(self, step: int) -> DataFrame:
+        entries = self.ledger.last_written()
+        leaving = entries.where("departed").selectExpr("former_id AS unique_id", "objectid")
+        return move_records(self.members, self.table, self._state_of, entries.where("live"), leaving, step)
+
+    def _state_of(self, records: DataFrame) -> DataFrame:
+        return self._present(latest_per_key(records.select(*self._columns), ["unique_id"]))
 
 
 def incremental_utr_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the stored mooring state up to date with a batch of changes, and list what changed."""
-    records, visits, changes = Export(spark, source).read_all(UTR.table, "visits", "utr_changes")
-    state = MooringState(target_folder(spark, target) / "utr_current", records, visit_places(visits))
-    return state.apply(changes).selectExpr(
-        "unique_id",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
-        "old.objectid AS old_objectid",
-        "new.objectid AS new_objectid",
-    )
+    export = Export(spark, source)
+    changes = export.read("utr_changes")
+    state = MooringState(target_folder(spark, target) / "utr_current", export)
+    return state.apply(changes).selectExpr("unique_id", *CHANGE_REPORT)

@@ -12,7 +12,9 @@ from moorline.functions.text import composite_key
 from moorline.operators.joins import attach_parent
 from moorline.operators.latest import latest_per_key
 from moorline.schemas import SYSTEM_COLUMNS
+from moorline.sources.buckets import BucketedTable
 from moorline.sources.export import Export
+from moorline.sources.paths import SharedPath
 
 NEW_SITE = "new"
 
@@ -31,6 +33,15 @@ def visit_places(visits: DataFrame) -> DataFrame:
     return resolve_sites(visits).selectExpr("globalid AS parentglobalid", "cmp_type", "site").distinct()
 
 
+def stored_places(export: Export, target: SharedPath) -> BucketedTable:
+    """The places of all visits, stored for batches to look into, and again only when the visits' files change."""
+    places, files = visit_places(export.read("visits")), export.fingerprint("visits")
+    table = BucketedTable(target / "visit_places", places.schema, ["parentglobalid"])
+    if table.note().get("files") != files:
+        table.replace(places, files=files)
+    return table
+
+
 def keyed_records(family: Family, records: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
     """Repaired records with ``cmp_type``, ``site`` and ``unique_id``. A left join keeps the orphans."""
     linked = family.repair(records).join(places, "parentglobalid", how)

@@ -1,7 +1,8 @@
 """The published tables: choice lists for the field form, details tables and dashboard layers.
 
 The form narrows a crew's choice from site to service group to deployment, each from its own CSV list.
-Every job here replaces one output in the target folder and returns the rows that it published.
+Every job here replaces one output at its fixed address in the target folder, and returns the rows that it
+published.
 """
 
 from collections.abc import Iterator
@@ -22,11 +23,10 @@ from moorline.operators.schedule import DEFAULT_AS_OF, with_retrieval_schedule
 from moorline.operators.sequence import in_sequence
 from moorline.plans.current import current_state, read_current, visit_places
 from moorline.session import side_by_side
-from moorline.sources.csv import write_one_file
 from moorline.sources.export import Export
 from moorline.sources.paths import SharedPath
+from moorline.sources.published import PublishedTable, publish_lines
 from moorline.sources.scratch import materialize, scratch_scope, target_folder
-from moorline.sources.tables import CsvTable, Table, Versions
 
 
 def registered_sites(visits: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ class Output:
     def _source_type(self, column: str) -> DataType:
         return (self.family.schema if column in self.family.schema.names else schemas.VISITS)[column].dataType
 
-    def table(self, target: SharedPath) -> CsvTable:
-        return CsvTable(target / self.name, self.schema)
+    def table(self, target: SharedPath) -> PublishedTable:
+        return PublishedTable(target, self.name, self.schema, "csv")
 
     def headed(self, state: DataFrame, *extra: Column | str) -> DataFrame:
         """One row per deployment, under the published headings."""
@@ -93,16 +93,16 @@ OUTPUTS = {output.name: output for family in FAMILIES for output in _outputs_of(
 LAYERS = {f"{family.name}_layer": OUTPUTS[f"{family.name}_details"] for family in FAMILIES}
 
 
-def published_table(target: SharedPath, name: str) -> Table:
+def published_table(target: SharedPath, name: str) -> PublishedTable:
     """The site list, or any table in ``OUTPUTS`` or ``LAYERS``, in a target folder."""
     if name == "sites":
-        return CsvTable(target / name, schemas.SITE_LIST)
+        return PublishedTable(target, name, schemas.SITE_LIST, "csv")
     if name in LAYERS:
-        return Table(target / name, LAYERS[name].schema)
+        return PublishedTable(target, name, LAYERS[name].schema, "parquet")
     return OUTPUTS[name].table(target)
 
 
-def published_list(export: Export, target: SharedPath, name: str) -> Table:
+def published_list(export: Export, target: SharedPath, name: str) -> PublishedTable:
     """A list that builds on its own past. In a new target it starts as the export's copy of it."""
     table = published_table(target, name)
     if not table.exists():
@@ -234,29 +234,23 @@ def dashboard_layers(
 
 
 def ordered_choice_export(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    table: str = "utr_deployments",
+    spark: SparkSession, source: str, target: str | None = None, table: str = "utr_deployments"
 ) -> DataFrame:
     """Write the mooring choices as the one CSV file that the form loads, least recently edited first.
 
-    ``table`` may name any family's list or details table instead. Returns the file's records with
-    their numbers; the header is record 1.
+    The file is ``utr_deployments.csv`` in the target. ``table`` may name another family's choice list, but no
+    details table, which is too large for one file. Returns the numbered records; the header is record 1.
     """
     output = OUTPUTS[table]
+    if output.scheduled:
+        raise ValueError(f"{table} is a details table, and only choice lists are exported as one file")
     rows = output.headed(read_current(spark, source, output.family), recency().alias("edited"))
     if output.merge_equal_rows:
         rows = extremes_per_key(rows, list(output.columns), F.min("edited").alias("edited"))
-    fields = [F.expr(f"string({name})") for name in output.schema.names]
-    records = output.with_schedule(rows, as_of).select("edited", csv_record(*fields).alias("csv_text"))
+    records = rows.select("edited", csv_record(*map(F.col, output.columns)).alias("csv_text"))
     # The header has no edit time, which sorts it first.
-    header = spark.range(0, 1, 1, 1).select(F.lit(",".join(output.schema.names)).alias("csv_text"))
+    header = spark.range(0, 1, 1, 1).select(F.lit(",".join(output.columns)).alias("csv_text"))
     numbered = in_sequence(stack([records, header]), [], ["edited"])
     lines = materialize(numbered.selectExpr("number AS line_no", "csv_text"))
-
-    in_order = lines.orderBy("line_no").select("csv_text")
-    file = Versions(target_folder(spark, target) / f"{table}_file")
-    file.commit(lambda folder: write_one_file(in_order, folder, f"{table}.csv"), {})
+    publish_lines(lines, target_folder(spark, target), f"{table}.csv")
     return lines

@@ -1,14 +1,15 @@
 """The scheduled refresh: every choice list, details table and dashboard layer, under one clock.
 
 A refresh leaves a journal in its target, and each output's commit note names the run that made it.
-A refresh that finds an unfinished run completes that run, under that run's clock, so that forms and
-dashboards are not left with a mix of two runs.
+A refresh that finds an unfinished run over the same files completes that run, under that run's clock. If the
+export has changed since, it starts afresh. Either way, forms and dashboards are not left with a mix of two runs.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from moorline.sources.paths import SharedPath
 from moorline.sources.scratch import materialize, scratch_scope, target_folder
 
 OUTPUT_NAMES = ("sites", *OUTPUTS, *LAYERS)
+SURVEY_TABLES = ("visits", *(family.table for family in FAMILIES))
 
 _JOURNAL = "_runs"
 _FINISHED = "finished.json"
@@ -40,31 +42,32 @@ _FINISHED = "finished.json"
 
 @dataclass(frozen=True)
 class Attempt:
-    """One try at a run. All attempts at a run share the clock of the first."""
+    """One try at a run. All attempts at a run have the same inputs, and share the clock of the first."""
 
     run: int
     attempt: int
     as_of: datetime
+    inputs: str
 
     @property
     def note(self) -> dict:
-        return {"run": self.run, "attempt": self.attempt, "as_of": self.as_of.isoformat()}
+        return {"run": self.run, "attempt": self.attempt, "as_of": self.as_of.isoformat(), "inputs": self.inputs}
 
 
 def _run_folder(target: SharedPath, run: int) -> SharedPath:
     return target / _JOURNAL / f"{run:08d}"
 
 
-def _begin(target: SharedPath, as_of: datetime) -> Attempt:
-    """Record the next attempt at the last run if it is unfinished, or else the start of a new run."""
+def _begin(target: SharedPath, as_of: datetime, inputs: str) -> Attempt:
+    """Record the next attempt at the last run if that can be completed, or else the start of a new run."""
     run = max((int(name) for name in (target / _JOURNAL).names() if name.isdigit()), default=0)
     entries = _run_folder(target, run).names()
     tries = [name for name in entries if name.startswith("attempt-") and name.endswith(".json")]
-    if tries and _FINISHED not in entries:
-        last = (_run_folder(target, run) / tries[-1]).read_note()
-        attempt = Attempt(run, last["attempt"] + 1, datetime.fromisoformat(last["as_of"]))
+    last = (_run_folder(target, run) / tries[-1]).read_note() if tries and _FINISHED not in entries else {}
+    if last.get("inputs") == inputs:
+        attempt = Attempt(run, last["attempt"] + 1, datetime.fromisoformat(last["as_of"]), inputs)
     else:
-        attempt = Attempt(run + 1, 1, as_of)
+        attempt = Attempt(run + 1, 1, as_of, inputs)
     (_run_folder(target, attempt.run) / f"attempt-{attempt.attempt:06d}.json").write_note(attempt.note)
     return attempt
 
@@ -91,7 +94,7 @@ def refresh(
     export = Export(spark, source)
 
     # Every input is opened and checked before any output changes.
-    visits, *tables = export.read_all("visits", *(family.table for family in FAMILIES))
+    visits, *tables = export.read_all(*SURVEY_TABLES)
     records = dict(zip(FAMILIES, tables))
 
     def checked_list(name: str) -> DataFrame:
@@ -99,9 +102,11 @@ def refresh(
         rows.head()
         return rows
 
-    old_sites, old_profilers = side_by_side(spark, checked_list, ["sites", "adcp_deployments"])
+    openings = [partial(checked_list, name) for name in ("sites", "adcp_deployments")]
+    openings.append(partial(export.fingerprint, *SURVEY_TABLES))
+    old_sites, old_profilers, files = side_by_side(spark, call, openings)
 
-    attempt = _begin(folder, as_of)
+    attempt = _begin(folder, as_of, f"{files}, keep_retired_profilers={keep_retired_profilers}")
     lacking = [name for name in OUTPUT_NAMES if published_table(folder, name).note().get("run") != attempt.run]
     # A layer waits for its details table, or it would show the previous run's rows.
     waiting = {layer for layer, output in LAYERS.items() if output.name in lacking and output.name not in only}
@@ -132,7 +137,7 @@ def refresh(
     if OUTPUTS.keys() & due:
         steps.append(publish_families)
     with scratch_scope(spark):
-        side_by_side(spark, lambda step: step(), steps)
+        side_by_side(spark, call, steps)
     side_by_side(spark, partial(load_layer, folder, **attempt.note), [name for name in due if name in LAYERS])
 
     if due == lacking:
@@ -147,7 +152,10 @@ def describe_outputs(target: SharedPath) -> DataFrame:
         table = published_table(target, name)
         note = table.note()
         urgent = f"count_if(Retrieval_Clas = {MOST_URGENT})" if "Retrieval_Clas" in table.schema.names else "NULL"
-        counts = table.read().selectExpr(
+        # A layer of the same run has the same rows as its details table, and needs no parsing.
+        layer = published_table(target, name.replace("_details", "_layer"))
+        counted = layer if "run" in note and layer.note().get("run") == note["run"] else table
+        counts = counted.read().selectExpr(
             f"'{name}' AS output_name",
             f"'{'layer' if name in LAYERS else 'csv'}' AS kind",
             f"'{','.join(table.schema.names)}' AS header",

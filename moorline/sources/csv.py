@@ -7,8 +7,6 @@ spaces. Writing and reading back turns empty text into null and changes nothing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moorline.sources.paths import ScratchPath, SharedPath
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -30,19 +28,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder, emptyValue="", lineSep="\n", **_DIALECT)
 
 
-def write_one_file(records: DataFrame, folder: SharedPath, name: str) -> None:
-    """Write a sorted column of finished records as a single file.
-
-    The records are sorted and written in parallel, and only then are the parts joined end to end.
-    """
-    parts = ScratchPath(folder, "_parts")
-    records.write.text(str(parts), compression="none")
-    names = [part for part in parts.names() if part.startswith("part-")]
-    names.sort(key=lambda part: (int(part.split("-")[1]), len(part), part))
-    (folder / name).write_joined([parts / part for part in names])
-    parts.remove()
-
-
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
     """Read files whose header must match ``schema``; a broken record fails the job."""
     return spark.read.csv(paths, schema=schema, **READ_OPTIONS)

@@ -5,13 +5,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from moorline.schemas import INPUTS, require_columns
 from moorline.session import side_by_side
-from moorline.sources import csv
+from moorline.sources import csv, json_lines
 from moorline.sources.paths import SharedPath
-from moorline.sources.tables import Table
+from moorline.sources.tables import Table, Versions
 
-_READ_OPTIONS = {"parquet": {}, "orc": {}, "csv": csv.READ_OPTIONS, "json": {"mode": "FAILFAST"}}
-
-_JSON_LINES_FOR_SPELLING = 10_000
+_READ_OPTIONS = {"parquet": {}, "orc": {}, "csv": csv.READ_OPTIONS, "json": {}}
 
 # Raw text compresses well and is slow to parse. A lone file of it that is too small for Spark to split
 # would keep one core busy for minutes, so it is dealt out to all of them.
@@ -25,7 +23,7 @@ class Export:
 
     Tables are read with their declared schemas, in whatever order and case the columns are stored. Spark
     would fill a missing column with nulls, which would blank a published list, so the stored names are
-    checked first. JSON has no header to check: there an absent member is a null.
+    checked first. JSON has no header, so there only the columns that link, name or order rows must occur.
     """
 
     def __init__(self, spark: SparkSession, source: str):
@@ -42,6 +40,10 @@ class Export:
                 raise
             require_columns(self.spark.read.parquet(loaded.locations()[-1]).columns, loaded.schema.names, table)
             return loaded.read()
+        if form == "json":
+            lines = self.spark.read.text(str(path))
+            json_lines.require_members(lines, table)
+            return self._finish(json_lines.typed_rows(lines, INPUTS[table]), table, path)
         rows = self.spark.read.load(str(path), form, self._schema(table, path, form), **_READ_OPTIONS[form])
         return self._finish(rows, table, path)
 
@@ -49,18 +51,40 @@ class Export:
         """Several tables, listed and checked at the same time."""
         return side_by_side(self.spark, self.read, tables)
 
+    def fingerprint(self, *tables: str) -> str:
+        """A digest of the paths, sizes and times of the tables' files, which changes with any new export."""
+        paths = []
+        for table in tables:
+            try:
+                paths.append(str(self._locate(table)[0]))
+            except FileNotFoundError:
+                paths += Versions(self._folder / table).locations()
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").head()[0]
+
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
-        """The table as a stream of its files, at most ``max_files`` to a micro-batch."""
-        path, form = self._locate(table)
+        """The table as a stream of its files, at most ``max_files`` to a micro-batch.
+
+        Columns are checked in the files that are there at the start. A table that a loading job stored cannot
+        be followed, because a file source would also pick up the files of failed and superseded writes.
+        """
+        try:
+            path, form = self._locate(table)
+        except FileNotFoundError:
+            if Versions(self._folder / table).exists():
+                raise ValueError(f"{table} in {self._folder} is a loaded table, which only batch jobs read") from None
+            raise
         # By default Spark skips a file that is dated over a week before the newest one it has seen.
         reader = self.spark.readStream.options(maxFileAge="36500d", **_READ_OPTIONS[form])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        schema = self._schema(table, path, form) if path.names() else INPUTS[table]
         # A file source accepts a folder or a pattern, so a lone file is named by a pattern.
-        pattern = path if path.is_folder() else self._folder / f"{{{table}.{form}}}"
-        rows = reader.load(str(pattern), form, schema)
-        return self._finish(rows, table, path)
+        pattern = str(path if path.is_folder() else self._folder / f"{{{table}.{form}}}")
+        if form == "json":
+            json_lines.require_members(self.spark.read.text(str(path)), table)
+            return self._finish(json_lines.typed_rows(reader.text(pattern), INPUTS[table]), table, path)
+        schema = self._schema(table, path, form) if path.names() else INPUTS[table]
+        return self._finish(reader.load(pattern, form, schema), table, path)
 
     def _locate(self, table: str) -> tuple[SharedPath, str]:
         for form in _READ_OPTIONS:
@@ -71,12 +95,6 @@ class Export:
 
     def _schema(self, table: str, path: SharedPath, form: str) -> StructType:
         declared = INPUTS[table]
-        if form == "json":
-            # Members are matched by exact name, so their spelling is learned from the first lines.
-            lines = self.spark.read.text(str(path)).limit(_JSON_LINES_FOR_SPELLING)
-            seen = lines.selectExpr("explode(json_object_keys(value))").distinct().collect()
-            spelled = {name.lower(): name for (name,) in seen}
-            return StructType([StructField(spelled.get(field.name, field.name), field.dataType) for field in declared])
         stored = self.spark.read.load(str(path), form, **_READ_OPTIONS[form]).columns
         require_columns(stored, declared.names, table)
         if form != "csv":

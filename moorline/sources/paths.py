@@ -56,11 +56,6 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def folders_holding(self, name: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file called ``name``."""
-        found = self._fs.globStatus((self / "*" / name)._path) or []
-        return sorted(entry.getPath().getParent().getName() for entry in found)
-
     def read_note(self) -> dict:
         stream = self._fs.open(self._path)
         try:
@@ -70,30 +65,25 @@ class SharedPath:
 
     def write_note(self, note: dict) -> None:
         """Create a small JSON file that appears whole or not at all."""
-        if self.exists():
-            raise FileExistsError(self._text)
         draft = SharedPath(self.spark, f"{self}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+        draft._fs = self._fs
+        draft.jot(note)
+        draft.move_to(self)
+
+    def jot(self, note: dict) -> None:
+        """Write a small JSON file in place, so that a reader may find it half written."""
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(json.dumps(note).encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft._path, self._path):
-            raise OSError(f"could not create {self}")
 
-    def write_joined(self, parts: list[SharedPath]) -> None:
-        """Create this file from the bytes of ``parts``, streamed in order and never parsed."""
-        copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
-        joined = self._fs.create(self._path, False)
-        try:
-            for part in parts:
-                stream = part._fs.open(part._path)
-                try:
-                    copy(stream, joined, 1 << 20)
-                finally:
-                    stream.close()
-        finally:
-            joined.close()
+    def move_to(self, other: SharedPath) -> None:
+        """Rename this file or folder to a path that is free, in a folder that exists."""
+        if other.exists():
+            raise FileExistsError(str(other))
+        if not self._fs.rename(self._path, other._path):
+            raise OSError(f"could not move {self} to {other}")
 
 
 class ScratchPath(SharedPath):

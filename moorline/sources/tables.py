@@ -3,28 +3,30 @@
 Every write goes into a new numbered subfolder of the table, and counts only once a small commit note
 has been put beside its files::
 
-    sites/00000001.full/     superseded
-    sites/00000002.full/     no note: a failed write, ignored
-    sites/00000003.full/     current
+    visits/00000001.full/    superseded
+    visits/00000002.full/    no note: a failed write, ignored
+    visits/00000003.full/    current
+    visits/_latest.json      names a recent folder, so that the history need not be listed
 
 Nothing is moved or removed. A job can therefore replace the very table it is reading, a failed write
 leaves the old rows in force, and object stores need no folder renames. Each table has one writer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from moorline.operators.joins import join_on
-from moorline.operators.latest import first_per_key
 from moorline.session import side_by_side
-from moorline.sources.csv import READ_OPTIONS, read_csv, write_csv
+from moorline.sources.csv import read_csv, write_csv
 from moorline.sources.paths import SharedPath
 
-_NOTE = "_commit.json"
-_FULL, _DELTA = "full", "delta"
+NOTE = "_commit.json"
+FULL, DELTA = "full", "delta"
+
+_HINT = "_latest.json"
 
 
 class Versions:
@@ -34,7 +36,7 @@ class Versions:
         self.path = path
 
     def exists(self) -> bool:
-        return bool(self._in_force())
+        return self._head()[0] is not None
 
     def locations(self) -> list[str]:
         """The folders that make up the output now, oldest first."""
@@ -42,13 +44,13 @@ class Versions:
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for the storage's retention policy to expire."""
-        oldest_needed = min(self._in_force(), default="")
-        return [str(self.path / name) for name in self._numbered() if name < oldest_needed]
+        needed = self._in_force()
+        older = {name for name in self._numbered() if needed and name < needed[-1]}
+        return [str(self.path / name) for name in sorted(older - set(needed))]
 
     def note(self) -> dict:
         """What the last successful write recorded about itself."""
-        names = self._in_force()
-        return (self.path / names[-1] / _NOTE).read_note() if names else {}
+        return {key: value for key, value in self._record().items() if not key.startswith("_")}
 
     def has_batch(self, batch: int) -> bool:
         """Whether a micro-batch is stored already, as it may be when a stream restarts."""
@@ -57,20 +59,54 @@ class Versions:
             raise RuntimeError(f"{self.path} is at batch {last}, so a stream at batch {batch} lost its checkpoint")
         return last == batch
 
-    def commit(self, write: Callable[[SharedPath], None], note: dict, kind: str = _FULL) -> None:
-        """Let ``write`` fill the next folder, then put that folder in force."""
-        last = max((int(name.partition(".")[0]) for name in self._numbered()), default=0)
-        folder = self.path / f"{last + 1:08d}.{kind}"
-        write(folder)
-        (folder / _NOTE).write_note(note)
+    def commit(self, write: Callable[[SharedPath], dict | None], note: dict, kind: str = FULL) -> None:
+        """Let ``write`` fill the next folder and add to the note, then put that folder in force."""
+        name = f"{self._head()[1] + 1:08d}.{kind}"
+        (self.path / name / NOTE).write_note(note | (write(self.path / name) or {}))
+        (self.path / _HINT).jot({"folder": name})
+
+    def _record(self) -> dict:
+        """The last note, with the table's own entries, whose keys start with an underscore."""
+        name = self._head()[0]
+        return (self.path / name / NOTE).read_note() if name else {}
+
+    def _head(self) -> tuple[str | None, int]:
+        """The last committed folder, and the last number in use. The hint only says where to start looking."""
+        head = self._hinted() or next(filter(self._is_committed, reversed(self._numbered())), None)
+        number = _number_of(head) if head else 0
+        while name := self._folder(number + 1):
+            head, number = name if self._is_committed(name) else head, number + 1
+        return head, number
+
+    def _hinted(self) -> str | None:
+        with suppress(Py4JJavaError, ValueError):
+            if (self.path / _HINT).exists():
+                name = (self.path / _HINT).read_note()["folder"]
+                return name if self._is_committed(name) else None
+        return None
+
+    def _folder(self, number: int) -> str | None:
+        names = (f"{number:08d}.{kind}" for kind in (DELTA, FULL))
+        return next((name for name in names if (self.path / name).exists()), None)
+
+    def _is_committed(self, name: str) -> bool:
+        return (self.path / name / NOTE).exists()
 
     def _numbered(self) -> list[str]:
         return [name for name in self.path.names() if name.partition(".")[0].isdigit()]
 
     def _in_force(self) -> list[str]:
-        names = self.path.folders_holding(_NOTE)
-        last_full = max((name for name in names if name.endswith(_FULL)), default="")
-        return [name for name in names if name >= last_full]
+        head, names = self._head()[0], []
+        for name in map(self._folder, range(_number_of(head) if head else 0, 0, -1)):
+            if name and self._is_committed(name):
+                names.append(name)
+                if name.endswith(FULL):
+                    break
+        return names[::-1]
+
+
+def _number_of(name: str) -> int:
+    return int(name.partition(".")[0])
 
 
 class Table(Versions):
@@ -79,8 +115,6 @@ class Table(Versions):
     Whenever ``max_deltas`` appends have piled up, they are folded into a new full copy.
     """
 
-    _CATALOG_SOURCE = "USING parquet"
-
     def __init__(self, path: SharedPath, schema: StructType, max_deltas: int | None = 96):
         super().__init__(path)
         self.spark = path.spark
@@ -92,99 +126,50 @@ class Table(Versions):
         return self._read(self.locations())
 
     def replace(self, rows: DataFrame, **note) -> None:
-        self._store(self._conform(rows), note, _FULL)
+        self._store(self._conform(rows), note, FULL)
 
     def append(self, rows: DataFrame, **note) -> None:
-        self._add_delta(self._conform(rows), note)
+        deltas = self._record().get("_deltas", 0) + 1
+        self._store(self._conform(rows), note | {"_deltas": deltas}, DELTA)
+        if self.max_deltas and deltas >= self.max_deltas:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, so that reads open fewer files."""
         self.replace(self.read(), **self.note())
 
-    def expose(self, name: str) -> None:
-        """Point an external catalog table at the rows in force, so that SQL readers keep one name."""
-        folders = self.locations()
-        if len(folders) != 1 or not folders[0].endswith(_FULL):
-            raise ValueError(f"{self.path} must be a single full copy to be exposed")
-        named = {"name": name, "folder": (self.path / self._in_force()[0]).qualified()}
-        layout = f"({self.schema.toNullable().toDDL()}) {self._CATALOG_SOURCE}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {layout} LOCATION :folder", named)
-        self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", named)
-
-    def _add_delta(self, rows: DataFrame, note: dict) -> None:
-        self._store(rows, note, _DELTA)
-        if self.max_deltas and sum(name.endswith(_DELTA) for name in self._in_force()) >= self.max_deltas:
-            self.compact()
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
     def _store(self, rows: DataFrame, note: dict, kind: str) -> None:
-        self.commit(lambda folder: self._write(rows, str(folder)), note, kind)
+        self.commit(lambda folder: self.write(rows, str(folder)), note, kind)
 
     def _read(self, folders: list[str]) -> DataFrame:
-        if folders:
-            return self._load(folders)
+        return self.load(folders) if folders else self.nothing()
+
+    def nothing(self) -> DataFrame:
+        """The table's columns without rows."""
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
         # The filter tells the optimizer that there are no rows, so it drops joins with this frame.
         return self.spark.range(1).selectExpr(*nulls).where("false")
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
 
 class CsvTable(Table):
-    """A table kept as CSV files with a header, for the forms and dashboards to load."""
+    """A table kept as CSV files with a header."""
 
-    _CATALOG_SOURCE = f"USING csv OPTIONS ({', '.join(f'{key} {value!r}' for key, value in READ_OPTIONS.items())})"
-
-    def _load(self, folders: list[str]) -> DataFrame:
+    def load(self, folders: list[str]) -> DataFrame:
         return read_csv(self.spark, folders, self.schema)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str) -> None:
         write_csv(rows, folder)
 
 
-class KeyedTable(Table):
-    """A Parquet table with one row per key, where null is a key like any other.
-
-    An upsert writes only the rows that changed. Reads lay those over the last full copy.
-    """
-
-    def __init__(self, path: SharedPath, schema: StructType, keys: Sequence[str], max_deltas: int = 24):
-        super().__init__(path, schema, max_deltas)
-        self.keys = list(keys)
-
-    def read(self) -> DataFrame:
-        folders = self.locations()
-        base = self._read([folder for folder in folders if folder.endswith(_FULL)])
-        deltas = [folder for folder in folders if folder.endswith(_DELTA)]
-        if not deltas:
-            return base
-        marked = StructType([*self.schema, StructField("_deleted", BooleanType())])
-        changes = self.spark.read.schema(marked).parquet(*deltas)
-        untouched = join_on(base, changes.select(*self.keys), self.keys, "left_anti")
-        if len(deltas) > 1:
-            changes = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = first_per_key(changes, self.keys, [F.desc("_file")])
-        return untouched.unionByName(changes.where("NOT _deleted").select(*self.schema.names))
-
-    def append(self, rows: DataFrame, **note) -> None:
-        self.upsert(rows, **note)
-
-    def upsert(self, rows: DataFrame, **note) -> None:
-        """Store ``rows``, which hold each key at most once, over any rows with the same keys."""
-        self._add_delta(self._conform(rows).withColumn("_deleted", F.lit(False)), note)
-
-    def apply(self, differences: DataFrame, **note) -> None:
-        """Upsert and delete in one commit, as the result of ``compare_rows`` says."""
-        values = (name if name in self.keys else f"new.{name}" for name in self.schema.names)
-        self._add_delta(differences.selectExpr(*values, "new IS NULL AS _deleted"), note)
-
-
 def replace_all(contents: dict[Table, DataFrame]) -> None:
     """Replace several tables at the same time."""
     side_by_side(next(iter(contents)).spark, lambda table: table.replace(contents[table]), contents)

@@ -6,15 +6,16 @@ from pyspark.sql.types import StructType
 
 from moorline import schemas
 from moorline.families import UTR
-from moorline.operators.joins import join_on, narrow_to, stack
+from moorline.operators.joins import join_on, stack
 from moorline.operators.lookups import as_published
 from moorline.plans.current import NEW_SITE, resolve_sites
 from moorline.plans.ingest import FeatureTables
 from moorline.plans.publishing import registered_sites
+from moorline.sources.buckets import BucketedTable, KeyedTable
 from moorline.sources.export import Export
 from moorline.sources.features import LAYER_TABLES, decode_features
 from moorline.sources.scratch import cached, materialize, target_folder
-from moorline.sources.tables import KeyedTable, Table, append_batch
+from moorline.sources.tables import Table, append_batch
 from moorline.streaming.runner import CATCH_UP, Pace, follow
 
 
@@ -82,22 +83,24 @@ def stream_attach_visits(
     arrivals = stack([records.where("parentglobalid IS NOT NULL"), visits])
 
     columns = ["objectid", "parentglobalid", "editdate", "cmp_type", "site", "deployment"]
-    matched = Table(folder / "matched_records", arrivals.select(*columns).schema)
-    waiting = Table(folder / "waiting_records", records.schema)
-    arrived_visits = Table(folder / "arrived_visits", visits.schema)
+    visit = ["parentglobalid"]
+    matched = BucketedTable(folder / "matched_records", arrivals.select(*columns).schema, ["objectid"])
+    waiting = KeyedTable(folder / "waiting_records", records.schema, [*visit, "objectid"], by=visit)
+    arrived_visits = BucketedTable(folder / "arrived_visits", visits.schema, visit)
 
     def store(rows: DataFrame, batch: int) -> None:
         # The waiting records are committed last, so a batch that they have taken is complete.
         if waiting.has_batch(batch):
             return
-        append_batch({arrived_visits: rows.where("objectid IS NULL")}, batch)
-        pending = stack([waiting.read(), rows.where("objectid IS NOT NULL").select(*records.columns)])
-        done = narrow_to(matched.read(), pending, ["objectid"])
-        places = narrow_to(arrived_visits.read(), pending, ["parentglobalid"]).distinct()
-        unmatched = pending.distinct().join(done, "objectid", "left_anti")
-        tried = materialize(unmatched.join(places.withColumn("found", F.lit(True)), "parentglobalid", "left"))
+        new_visits = rows.where("objectid IS NULL")
+        append_batch({arrived_visits: new_visits}, batch)
+        released = waiting.read_for(new_visits).join(new_visits, visit, "left_semi")
+        pending = stack([released, rows.where("objectid IS NOT NULL").select(*records.columns)])
+        places = arrived_visits.read_for(pending).distinct().withColumn("found", F.lit(True))
+        unmatched = pending.distinct().join(matched.read_for(pending), "objectid", "left_anti")
+        tried = materialize(unmatched.join(places, visit, "left"))
         append_batch({matched: tried.where("found")}, batch)
-        waiting.replace(tried.where("found IS NULL"), batch=batch)
+        waiting.upsert(tried.where("found IS NULL"), deleted=released, batch=batch)
 
     follow(arrivals, folder, "attach_visits", store, pace)
     return matched.read()
@@ -131,6 +134,14 @@ def stream_daily_submissions(
             "creationdate AS last_created",
         )
 
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*day).agg(
+            F.expr("sum(forms) AS forms"),
+            F.expr("sum(new_site_forms) AS new_site_forms"),
+            F.expr("min(first_created) AS first_created"),
+            F.expr("max(last_created) AS last_created"),
+        )
+
     visits = Export(spark, source).stream("visits", pace.max_files).where("creationdate IS NOT NULL")
     flagged = resolve_sites(visits.withColumn("new_site", F.col("site").eqNullSafe(NEW_SITE)))
     forms = first_deliveries(flagged.select("globalid", "site", "creationdate", "new_site"))
@@ -141,18 +152,9 @@ def stream_daily_submissions(
             # The batch must still be run through, so that the state store learns of its forms.
             new_forms.write.format("noop").mode("append").save()
             return
-        totals = (
-            stack([daily.read(), as_counts(new_forms).withColumn("arrived", F.lit(True))])
-            .groupBy(*day)
-            .agg(
-                F.expr("sum(forms) AS forms"),
-                F.expr("sum(new_site_forms) AS new_site_forms"),
-                F.expr("min(first_created) AS first_created"),
-                F.expr("max(last_created) AS last_created"),
-                F.expr("any(arrived) AS changed"),
-            )
-        )
-        daily.upsert(totals.where("changed"), batch=batch)
+        arrived = materialize(summed(as_counts(new_forms)))
+        standing = join_on(daily.read_for(arrived), arrived.select(*day), day, "left_semi")
+        daily.upsert(summed(stack([standing, arrived])), batch=batch)
 
     follow(forms, folder, "daily_submissions", store, pace, mode="update")
     return daily.read()

@@ -5,10 +5,12 @@ remembers therefore grows for ever, and is mostly kept in Parquet tables rather
 That also leaves adaptive execution on, so joins within a micro-batch are split where keys are hot.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moorline.sources.paths import SharedPath
 from moorline.sources.scratch import scratch_scope
@@ -30,6 +32,29 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# Streaming state grows with the number of forms, so it is kept in RocksDB unless the session has chosen a store.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they are changed only for that moment."""
+    with _starting:
+        unset = [name for name in _STATE_STORE if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_STORE[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def follow(
     stream: DataFrame,
@@ -50,7 +75,8 @@ def follow(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(step).trigger(**trigger)
-    query = writer.option("checkpointLocation", str(target / "_streams" / name)).start()
+    with _state_off_the_heap(stream.sparkSession):
+        query = writer.option("checkpointLocation", str(target / "_streams" / name)).start()
     try:
         query.awaitTermination()
     finally:

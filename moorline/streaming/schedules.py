@@ -1,25 +1,29 @@
 """Streams that keep retrieval schedules and alerts current as records arrive.
 
-Visits are a fixed table here: a record whose visit is unknown when it arrives is left out.
+Visits are a fixed table here, as they stand when the stream starts: a record whose visit is unknown when it
+arrives is left out.
 """
 
 from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moorline.families import FAMILIES, UTR
+from moorline.families import FAMILIES, UTR, Family
 from moorline.functions.times import moment
-from moorline.operators.joins import compare_rows, narrow_to, stack
+from moorline.operators.joins import compare_rows, stack
 from moorline.operators.latest import latest_per_key, recency
 from moorline.operators.schedule import DEFAULT_AS_OF, retrieval_date, with_urgency
 from moorline.plans.changes import MooringState
-from moorline.plans.current import keyed_records, visit_places
+from moorline.plans.current import keyed_records, stored_places
 from moorline.plans.fleet import DEPLOYMENT, common_columns, link_to_visits
 from moorline.session import side_by_side
+from moorline.sources.buckets import BucketedTable, KeyedTable
 from moorline.sources.export import Export
 from moorline.sources.scratch import materialize, target_folder
-from moorline.sources.tables import KeyedTable, Table, append_batch
+from moorline.sources.tables import append_batch
 from moorline.streaming.runner import CATCH_UP, Pace, follow
 
 # The default clock for the change feed, which runs on for a month after the export.
@@ -39,10 +43,12 @@ def stream_fleet_schedule(
     """
     folder = target_folder(spark, target)
     export = Export(spark, source)
-    places = visit_places(export.read("visits"))
-    streams = side_by_side(
-        spark, lambda family: common_columns(family, export.stream(family.table, pace.max_files)), FAMILIES
-    )
+
+    def stream_of(family: Family) -> DataFrame:
+        return common_columns(family, export.stream(family.table, pace.max_files))
+
+    openings = [partial(stored_places, export, folder / "_fleet_schedule")]
+    places, *streams = side_by_side(spark, call, openings + [partial(stream_of, family) for family in FAMILIES])
     arrivals = stack(streams).withColumn("retrieval_date", retrieval_date("anchor_date"))
     shown = ["objectid", "site", "deployment", "retrieval_date"]
 
@@ -51,13 +57,13 @@ def stream_fleet_schedule(
         return latest_per_key(identified.select(*DEPLOYMENT, *shown, "editdate"), DEPLOYMENT)
 
     needed = ["family", "objectid", "parentglobalid", "own_key", "deployment", "retrieval_date", "editdate"]
-    schedule = KeyedTable(folder / "live_schedule", newest(arrivals, places).schema, DEPLOYMENT)
+    schedule = KeyedTable(folder / "live_schedule", newest(arrivals, places.nothing()).schema, DEPLOYMENT)
 
     def store(records: DataFrame, batch: int) -> None:
-        arrived = newest(records, narrow_to(places, records, ["parentglobalid"]))
+        arrived = newest(records, places.read_for(records))
         if schedule.exists():
             arrived = materialize(arrived)
-            standing = narrow_to(schedule.read(), arrived, DEPLOYMENT).select(*DEPLOYMENT, recency().alias("standing"))
+            standing = schedule.read_for(arrived).select(*DEPLOYMENT, recency().alias("standing"))
             rivals = arrived.join(standing, DEPLOYMENT, "left")
             schedule.upsert(rivals.where(F.isnull("standing") | (recency() > F.col("standing"))), batch=batch)
         else:
@@ -77,18 +83,16 @@ def stream_utr_changes(
     """Keep the mooring dashboard right under a live feed of added, edited and deleted records."""
     folder = target_folder(spark, target)
     export = Export(spark, source)
-    records, visits = export.read_all(UTR.table, "visits")
     shown = ["unique_id", "objectid", "site", UTR.deployment]
     dashboard = MooringState(
         folder / "utr_dashboard",
-        records,
-        visit_places(visits),
+        export,
         columns=[*shown, "editdate", UTR.anchor_date],
-        present=lambda current: current.select(*shown, retrieval_date(UTR.anchor_date).alias("retrieval_date")),
+        present=lambda current: current.withColumn("retrieval_date", retrieval_date(UTR.anchor_date)),
     )
     changes = export.stream("utr_changes", pace.max_files)
     follow(changes, folder, "utr_changes", lambda rows, batch: dashboard.apply(rows), pace)
-    return with_urgency(dashboard.table.read(), as_of).drop("days_retrieval")
+    return with_urgency(dashboard.table.read(), as_of).select(*shown, "retrieval_date", "Retrieval_Clas")
 
 
 def activation_spans(records: DataFrame, places: DataFrame) -> DataFrame:
@@ -131,19 +135,19 @@ def stream_overdue_alerts(
     """
     folder = target_folder(spark, target)
     export = Export(spark, source)
-    places = visit_places(export.read("visits"))
+    places = stored_places(export, folder / "_overdue_alerts")
     named = [UTR.service_group, *UTR.key_parts, *UTR.follow_ups]
     arrivals = export.stream(UTR.table, pace.max_files).select("parentglobalid", UTR.anchor_date, *named)
-    spans = Table(folder / "activation_spans", activation_spans(arrivals, places).schema)
-    alert = ["unique_id", "activated_at"]
-    alerts = KeyedTable(folder / "overdue_alerts", uncleared_activations(spans.read()).schema, alert)
+    mooring, alert = ["unique_id"], ["unique_id", "activated_at"]
+    spans = BucketedTable(folder / "activation_spans", activation_spans(arrivals, places.nothing()).schema, mooring)
+    alerts = KeyedTable(folder / "overdue_alerts", uncleared_activations(spans.nothing()).schema, alert, by=mooring)
 
     def store(records: DataFrame, batch: int) -> None:
-        arrived = materialize(activation_spans(records, narrow_to(places, records, ["parentglobalid"])))
+        arrived = materialize(activation_spans(records, places.read_for(records)))
         append_batch({spans: arrived}, batch)
         touched = arrived.select("unique_id")
-        old = alerts.read().join(touched, "unique_id", "left_semi")
-        new = uncleared_activations(spans.read().join(touched, "unique_id", "left_semi"))
+        old = alerts.read_for(touched).join(touched, "unique_id", "left_semi")
+        new = uncleared_activations(spans.read_for(touched).join(touched, "unique_id", "left_semi"))
         alerts.apply(compare_rows(old, new, alert), batch=batch)
 
     follow(arrivals, folder, "overdue_alerts", store, pace)

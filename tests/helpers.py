@@ -1,6 +1,7 @@
 """Building small exports, and comparing results."""
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,10 +83,9 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
 
 def run_sql(source: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in INPUTS:
-            path = Path(source) / f"{table}.parquet"
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
@@ -160,6 +160,20 @@ def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6_371_000 * math.asin(min(1.0, math.sqrt(haversine)))
 
 
+@contextmanager
+def buckets_opened() -> Iterator[dict[str, set[str]]]:
+    """Collect, for each stored table, the buckets that Spark is asked to read. A whole folder counts as ``all``."""
+    opened, parquet = defaultdict(set), DataFrameReader.parquet
+
+    def watched(reader: DataFrameReader, *folders: str) -> DataFrame:
+        for table, bucket in re.findall(r"(\w+)/\d{8}\.\w+(?:/_bucket=(\d+))?", " ".join(folders)):
+            opened[table].add(bucket or "all")
+        return parquet(reader, *folders)
+
+    with patch.object(DataFrameReader, "parquet", watched):
+        yield opened
+
+
 class PowerCut(Exception):
     """A failure that a test brings about."""
 

@@ -2,8 +2,17 @@
 
 from datetime import datetime
 
+import pytest
+
 from moorline.plans.current import gtp_current
-from moorline.plans.ingest import FeatureTables, import_saved_details, load_record_export, load_visit_export
+from moorline.plans.ingest import (
+    FeatureTables,
+    import_saved_details,
+    load_any_spelling,
+    load_record_export,
+    load_visit_export,
+)
+from moorline.sources.export import Export
 from moorline.sources.paths import SharedPath
 from moorline.sources.tables import Versions
 from tests.helpers import assert_rows, rows_of, write_export
@@ -22,7 +31,16 @@ def test_each_kind_of_broken_feature_is_quarantined_with_its_text(spark, tmp_pat
     statuses = {
         feature('"form_version":{"site":true},"SITE":1.5'): "ok",
         feature('"site":null'): "ok",
+        feature('"extra":1,"extra":{"a":1,"a":2}'): "ok",
+        '{"geometry":{"x":1,"x":2},' + feature()[1:]: "ok",
+        feature(f'"site":{"9" * 40}'): "ok",
         None: "malformed",
+        feature('"site":"A","site":"B"'): "malformed",
+        feature('"extra":tru'): "malformed",
+        feature('"extra":NaN'): "malformed",
+        feature() + ',"end"': "malformed",
+        feature() + ',{"end":true}]}': "malformed",
+        feature() + '],"more":[1': "malformed",
         feature()[:-1]: "malformed",
         feature() + " trailing": "malformed",
         feature() + "]": "malformed",
@@ -30,6 +48,9 @@ def test_each_kind_of_broken_feature_is_quarantined_with_its_text(spark, tmp_pat
         '{"error":{"code":504}}': "malformed",
         '{"attributes":null}': "malformed",
         feature('"site":1.0'): "bad_type",
+        feature('"site":12345678901234567890.0'): "bad_type",
+        feature('"site":1e2'): "bad_type",
+        feature('"editdate":1.0'): "bad_type",
         feature('"site":true'): "bad_type",
         feature('"editdate":"1735689600000"'): "bad_type",
         feature('"editdate":9223372036854775807'): "bad_type",
@@ -45,7 +66,7 @@ def test_each_kind_of_broken_feature_is_quarantined_with_its_text(spark, tmp_pat
 
 
 def test_a_sound_feature_is_stored_with_all_its_columns(spark, tmp_path, target):
-    members = r'''"hobo_sn":123456789012345678901234,"gtp_latitude":-34,"gtp_station":" \"A\"\né ",
+    members = r'''"hobo_sn":1234567890123456789012345678901234567890,"gtp_latitude":-34,"gtp_station":" \"A\"\né ",
                   "gtp_deployment":"","editdate":1710037800123,"gtp_deployment_date":-1'''
     load_record_export(spark, export_of(tmp_path / "source", "gtp", [feature(members)]), target)
     tables = FeatureTables(SharedPath(spark, target), ["gtp"], "quarantined_record_features")
@@ -54,7 +75,7 @@ def test_a_sound_feature_is_stored_with_all_its_columns(spark, tmp_path, target)
         "line_id": 0,
         "objectid": 1,
         "globalid": "g",
-        "hobo_sn": "123456789012345678901234",
+        "hobo_sn": "1234567890" * 4,
         "gtp_latitude": -34.0,
         "gtp_station": ' "A"\né ',
         "gtp_deployment": "",
@@ -72,6 +93,36 @@ def test_loaded_tables_are_a_source_for_the_other_jobs(spark, tmp_path, target):
     load_visit_export(spark, raw, target)
     load_record_export(spark, raw, target)
     assert_rows(gtp_current(spark, target).select("unique_id"), [("shore_BAY_Pool",)])
+    with pytest.raises(ValueError, match="only batch jobs"):
+        Export(spark, target).stream("visits")
+
+
+def test_the_portals_spellings_count_on_request(spark, tmp_path):
+    source = export_of(tmp_path, "utr", [feature('"EditDate":1000,"HOBO_Pos_1":7')])
+    shown = ["status", "editdate", "first_serial"]
+    assert_rows(load_record_export(spark, source).select(*shown), [("ok", None, None)])
+    respected = load_record_export(spark, source, any_case=True)
+    assert_rows(respected.select(*shown), [("ok", datetime(1970, 1, 1, 0, 0, 1), "7")])
+
+
+def test_each_spelling_is_reported_with_the_column_that_it_filled(spark, tmp_path, target):
+    sound = ['"HOBO_SN":7', '"HOBO_SN":"7"', '"HOBO_SN":null,"Extra":1,"Extra":2', '"hobo_sn":""']
+    sound += ['"GTP_latitude":0', '"GTP_latitude":-0.0']
+    rejected = {feature('"HOBO_SN":1,"hobo_sn":1'): "malformed", feature('"EditDate":"soon"'): "bad_type"}
+    lines = Export(spark, export_of(tmp_path / "raw", "gtp", [*map(feature, sound), *rejected])).read("survey_export")
+    assert_rows(
+        load_any_spelling(lines, SharedPath(spark, target)).drop("layer"),
+        [
+            ("objectid", "objectid", 6, 6, 1),
+            ("globalid", "globalid", 6, 6, 1),
+            ("HOBO_SN", "hobo_sn", 3, 2, 1),
+            ("hobo_sn", "hobo_sn", 1, 1, 1),
+            ("GTP_latitude", "gtp_latitude", 2, 2, 1),
+            ("Extra", None, 1, 0, 0),
+        ],
+    )
+    quarantine = FeatureTables(SharedPath(spark, target), ["gtp"], "quarantined_features").quarantine
+    assert_rows(quarantine.read().select("feature_json", "status"), rejected.items())
 
 
 def test_saved_records_go_to_the_archive_or_the_quarantine(spark, tmp_path, target):

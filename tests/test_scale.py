@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from moorline.families import GTP
-from moorline.operators.joins import join_on, narrow_to, salted_join
+from moorline.operators.joins import join_on, salted_join
 from moorline.operators.sequence import in_sequence
 from moorline.plans.current import keyed_records, utr_current, visit_places
 from moorline.plans.dashboards import retrieval_calendar
 from moorline.plans.steps import site_offers
+from moorline.sources.buckets import BucketedTable
 from moorline.sources.export import Export
+from moorline.sources.paths import SharedPath
 from tests.helpers import AS_IF_LARGE, final_plan, settings, write_export
 
 ROWS = 120_000
@@ -73,16 +75,15 @@ def test_a_lone_file_of_raw_text_is_parsed_on_all_cores(spark, tmp_path):
     assert len(tasks.unique()) == spark.sparkContext.defaultParallelism
 
 
-def test_only_a_batch_that_proves_small_is_broadcast(spark, half_under_one_key):
-    table = spark.range(ROWS)
-    narrowed = narrow_to(table, half_under_one_key.where("id < 10"), ["id"], max_bytes=1000)
+def test_only_a_batch_that_proves_small_is_broadcast(spark, half_under_one_key, target):
+    table = BucketedTable(SharedPath(spark, target), half_under_one_key.schema, ["id"])
+    table.replace(half_under_one_key)
+    narrowed = table.read_for(half_under_one_key.selectExpr("id % 10 AS id"), max_bytes=1000)
     plan = final_plan(narrowed)
     assert narrowed.count() == 10
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
-    keys = half_under_one_key.select("key").distinct()
-    merged = final_plan(narrow_to(keys, half_under_one_key.where("id < 10"), ["key"]))
-    assert merged.index("hashpartitioning") < merged.index("BroadcastHashJoin"), "the filter must precede the shuffle"
-    assert narrow_to(table, half_under_one_key, ["id"], max_bytes=1000) is table
+    assert plan.index("BroadcastHashJoin") < plan.index("FileScan") < plan.index("Exchange"), "the table is not shuffled"
+    unfiltered = table.read_for(half_under_one_key, max_bytes=1000)
+    assert "Broadcast" not in final_plan(unfiltered) and unfiltered.count() == ROWS
 
 
 def test_older_records_are_dropped_before_the_shuffle_by_key(spark, typical):

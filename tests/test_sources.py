@@ -1,7 +1,9 @@
 import csv
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +12,16 @@ from pyspark.sql.types import StructType
 from moorline.operators.joins import compare_rows
 from moorline.schemas import SITE_LIST, VISITS, MissingColumnsError
 from moorline.session import side_by_side
+from moorline.sources.buckets import BUCKETS_SETTING, KeyedTable
 from moorline.sources.csv import read_csv, write_csv
 from moorline.sources.export import Export
 from moorline.sources.paths import SharedPath
+from moorline.sources.published import PublishedTable
 from moorline.sources.scratch import materialize, scratch_folder, scratch_scope
-from moorline.sources.tables import CsvTable, KeyedTable, Table, append_batch
+from moorline.sources.tables import CsvTable, Table, append_batch
+from moorline.streaming.intake import stream_sites
 from tests.awkward import TEXTS
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import PowerCut, assert_rows, frame, rows_of, settings, visit
 
 PAIRS = "key string, value int"
 
@@ -74,7 +79,7 @@ def test_a_list_saved_by_a_spreadsheet_is_read_as_written(spark, tmp_path):
     assert_rows(Export(spark, str(tmp_path)).read("site_list"), [("NA", "Skär, north "), ("007", None)])
 
 
-@pytest.mark.parametrize("form", ["parquet", "csv"])
+@pytest.mark.parametrize("form", ["parquet", "csv", "json"])
 def test_a_missing_column_or_table_is_an_error(spark, awkward, tmp_path, form):
     Export(spark, awkward).read("visits").drop("site").write.save(str(tmp_path / f"visits.{form}"), form, header=True)
     export = Export(spark, str(tmp_path))
@@ -85,6 +90,83 @@ def test_a_missing_column_or_table_is_an_error(spark, awkward, tmp_path, form):
         export.read("utr_records")
 
 
+def test_json_members_count_in_any_spelling_however_late_they_first_occur(spark, tmp_path, target):
+    late = [
+        visit(0, Satellite_Short="A", SATELLITE_LONG="Late", satellite_long=None),
+        visit(0, satellite_short=7, satellite_long="Lower", geometry={"satellite_short": "no"}),
+    ]
+    unplaced = [{"objectid": number, "globalid": f"v{number}"} for number in range(12_000)]
+    (tmp_path / "visits.json").write_text("\n".join(map(json.dumps, unplaced + late)) + "\n\n")
+    (tmp_path / "site_list.json").write_text("")
+    offered = [("A", "Late"), ("7", "Lower")]
+    read = Export(spark, str(tmp_path)).read("visits")
+    assert read.count() == 12_002
+    assert_rows(read.select("satellite_short", "satellite_long").dropna(), offered)
+    assert_rows(stream_sites(spark, str(tmp_path), target).drop("origin"), offered)
+
+
+@pytest.mark.parametrize("line, error", [('{"EditDate": "soon"}', "editdate is no"), ('{"site": ', "MALFORMED")])
+def test_broken_json_fails_instead_of_reading_as_null(spark, tmp_path, line, error):
+    (tmp_path / "visits.json").write_text(f"{json.dumps(visit(1))}\n{line}")
+    with pytest.raises(Exception, match=error):
+        Export(spark, str(tmp_path)).read("visits").collect()
+
+
+@pytest.mark.parametrize("failure", [PowerCut, KeyboardInterrupt])
+def test_an_address_survives_a_stop_between_its_two_renames(spark, path, failure):
+    table = PublishedTable(path, "pairs", StructType.fromDDL(PAIRS), "parquet")
+    table.replace(frame(spark, [("old", 1)], PAIRS))
+    move_to = SharedPath.move_to
+
+    def failing(source, destination):
+        if str(source).endswith("/new"):
+            raise failure
+        move_to(source, destination)
+
+    with patch.object(SharedPath, "move_to", failing), pytest.raises(failure):
+        table.replace(frame(spark, [("new", 2)], PAIRS))
+    assert_rows(table.read(), [("old", 1) if failure is PowerCut else ("new", 2)])
+
+
+def test_a_table_of_numbered_versions_can_move_to_a_fixed_address(spark, path):
+    CsvTable(path / "pairs", StructType.fromDDL(PAIRS)).replace(frame(spark, [("a", 1)], PAIRS))
+    table = PublishedTable(path, "pairs", StructType.fromDDL(PAIRS), "csv")
+    table.replace(table.read().union(frame(spark, [("b", 2)], PAIRS)))
+    assert_rows(spark.read.csv(str(path / "pairs"), header=True), [("a", "1"), ("b", "2")])
+
+
+def test_thousands_of_earlier_commits_are_never_listed(spark, path):
+    for number in range(1, 3001):
+        (Path(str(path)) / f"{number:08d}.full").mkdir(parents=True)
+        (Path(str(path)) / f"{number:08d}.full" / "_commit.json").write_text("{}")
+    table = Table(path, StructType.fromDDL(PAIRS))
+    table.replace(frame(spark, [("a", 1)], PAIRS), batch=0)
+    (Path(str(path)) / "00003002.delta").mkdir()
+    with (
+        patch.object(SharedPath, "names", side_effect=AssertionError),
+        patch.object(SharedPath, "exists", autospec=True, side_effect=SharedPath.exists) as probes,
+    ):
+        append_batch({table: frame(spark, [("b", 2)], PAIRS)}, 1)
+        assert_rows(table.read(), [("a", 1), ("b", 2)])
+    assert probes.call_count < 60
+    for stale_or_broken in ({"folder": "00002990.full"}, {"folder": "gone"}):
+        (path / "_latest.json").jot(stale_or_broken)
+        assert table.has_batch(1)
+
+
+def test_compaction_rewrites_only_the_buckets_in_which_deltas_pile_up(spark, path):
+    table = KeyedTable(path, StructType.fromDDL(PAIRS), ["key"], max_deltas=2)
+    with settings(spark, {BUCKETS_SETTING: "20"}):
+        table.replace(frame(spark, [(str(number), 0) for number in range(400)], PAIRS))
+    first_files = set(table.read().inputFiles())
+    for value in (1, 2, 3):
+        table.upsert(frame(spark, [("7", value)], PAIRS))
+    files = set(table.read().inputFiles())
+    assert (len(first_files), len(first_files - files), len(files - first_files)) == (20, 1, 2)
+    assert [folder.rpartition("/")[2] for folder in table.superseded()] == ["00000002.delta", "00000003.delta"]
+    assert_rows(table.read(), [(str(number), 3 * (number == 7)) for number in range(400)])
+
+
 def test_a_table_can_replace_itself_and_open_readers_keep_their_rows(spark, path):
     table = Table(path, StructType.fromDDL(PAIRS))
     assert not table.exists() and table.read().isEmpty()
@@ -124,7 +206,8 @@ def test_a_keyed_table_follows_its_changes_through_compactions(spark, path):
     for state in states:
         table.apply(compare_rows(table.read(), frame(spark, list(state.items()), PAIRS), ["key"]))
         assert_rows(table.read(), state.items())
-        assert len(table.locations()) <= 3
+        buckets = [Path(file).parent.name for file in table.read().inputFiles() if ".delta/" in file]
+        assert max(map(buckets.count, buckets)) <= 3
     table.upsert(frame(spark, [(None, 5), ("b", 6)], PAIRS))
     assert_rows(table.read(), [(None, 5), ("b", 6)])
 

@@ -17,7 +17,16 @@ from moorline.sources.tables import Versions
 from moorline.streaming import intake, schedules
 from moorline.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, mooring, power_cut, sql_of, visit
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    buckets_opened,
+    mooring,
+    power_cut,
+    sql_of,
+    visit,
+)
 
 RECORD_TABLES = ["utr_records", "gtp_records", "adcp_records", "ct_records"]
 
@@ -28,7 +37,7 @@ STREAMS = [
     (intake.stream_attach_visits, ["visits", "utr_records"], ["matched_records", "waiting_records"]),
     (intake.stream_daily_submissions, ["visits"], ["daily_submissions"]),
     (schedules.stream_fleet_schedule, RECORD_TABLES, ["live_schedule"]),
-    (schedules.stream_utr_changes, ["utr_changes"], ["ledger"]),
+    (schedules.stream_utr_changes, ["utr_changes"], ["ledger", "state"]),
     (schedules.stream_overdue_alerts, ["utr_records"], ["overdue_alerts"]),
 ]
 
@@ -93,6 +102,35 @@ def test_a_record_waits_for_its_visit_across_restarts(spark, tmp_path, target):
     assert_rows(intake.stream_attach_visits(spark, inbox.source, target).select("objectid", "site"), [(1, "BAY")])
 
 
+def test_records_that_go_on_waiting_are_neither_read_nor_written_again(spark, tmp_path, target):
+    waiting = [mooring(number, parent=number) for number in range(100)]
+    inbox = Inbox(tmp_path / "source", visits=list(map(visit, range(100, 200))), utr_records=waiting)
+    intake.stream_attach_visits(spark, inbox.source, target)
+    inbox.deliver("visits", [visit(5)])
+    with buckets_opened() as opened:
+        assert intake.stream_attach_visits(spark, inbox.source, target).count() == 1
+    assert len(opened["waiting_records"]) == len(opened["arrived_visits"]) == 1
+    assert sum(pq.read_metadata(file).num_rows for file in Path(target, "waiting_records").rglob("*.parquet")) == 101
+
+
+@pytest.mark.parametrize("job", [schedules.stream_fleet_schedule, schedules.stream_overdue_alerts])
+def test_visits_are_stored_once_and_a_batch_looks_up_only_its_own(spark, tmp_path, target, job):
+    inbox = Inbox(tmp_path / "source", visits=list(map(visit, range(100))))
+    for number in (1, 2):
+        inbox.deliver("utr_records", [mooring(number, str(number), acoustic_activation_date=datetime(2020, 1, 1))])
+        with buckets_opened() as opened:
+            assert job(spark, inbox.source, target).count() == number
+        assert len(opened["visit_places"]) == 1
+    assert len(list(Path(target).glob("*/visit_places/*.full"))) == 1
+
+
+def test_counting_keeps_its_state_off_the_heap_without_changing_the_session(spark, tmp_path, target):
+    inbox = Inbox(tmp_path / "source", visits=[visit(1, creationdate=datetime(2024, 1, 1))])
+    intake.stream_daily_submissions(spark, inbox.source, target)
+    assert "RocksDBStateStoreProvider" in Path(target, "_streams/daily_submissions/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_file_that_keeps_a_date_from_years_ago_still_counts(spark, tmp_path, target):
     inbox = Inbox(tmp_path / "source")
     intake.stream_sites(spark, inbox.source, target)
