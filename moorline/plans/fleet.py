@@ -48,7 +48,10 @@ def common_columns(family: Family, records: DataFrame) -> DataFrame:
 
 def link_to_visits(records: DataFrame, places: DataFrame) -> DataFrame:
     """Add ``cmp_type``, ``site`` and ``unique_id`` to records in common columns; orphans drop out."""
-    linked = records.join(places, "parentglobalid")
+    return with_unique_id(records.join(places, "parentglobalid"))
+
+
+def with_unique_id(linked: DataFrame) -> DataFrame:
     return linked.withColumn("unique_id", composite_key("cmp_type", "site", "own_key"))
 
 

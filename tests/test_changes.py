@@ -2,12 +2,29 @@ from datetime import datetime
 
 import pytest
 
-from moorline.families import UTR
 from moorline.plans import changes_sql
 from moorline.plans.changes import MooringState, incremental_utr_refresh, merge_utr_changes
-from moorline.plans.current import read_family
+from moorline.plans.fleet_sql import FLEET_SCHEDULE
+from moorline.plans.site_changes import StoredSchedule
+from moorline.sources.buckets import BUCKETS_SETTING
+from moorline.sources.export import Export
 from moorline.sources.paths import SharedPath
-from tests.helpers import PowerCut, assert_matches_sql, assert_rows, mooring, power_cut, visit, write_export
+from tests.awkward import awkward_tables
+from tests.helpers import (
+    PowerCut,
+    assert_matches_sql,
+    assert_rows,
+    buckets_opened,
+    frame,
+    mooring,
+    power_cut,
+    record,
+    settings,
+    visit,
+    write_export,
+)
+
+CORRECTIONS = "globalid string, site string"
 
 
 def change(change_id, kind, body):
@@ -19,7 +36,7 @@ def edited(number, name, year, **columns):
 
 
 def stored_state(spark, source, target):
-    return MooringState(SharedPath(spark, target) / "utr_current", *read_family(spark, source, UTR)).table.read()
+    return MooringState(SharedPath(spark, target) / "utr_current", Export(spark, source)).table.read()
 
 
 def test_merging_again_changes_nothing_and_a_failed_merge_leaves_the_table(spark, awkward, empty, tmp_path, target):
@@ -71,12 +88,59 @@ def test_deletes_renames_and_lost_visits_bring_back_older_records(spark, tmp_pat
     )
 
 
-def test_a_stop_between_state_and_ledger_is_mended_even_if_the_record_moves_on(spark, tmp_path, target):
+@pytest.mark.parametrize("victim", ["ledger", "members", "state"])
+def test_a_stop_between_the_commits_is_mended_even_if_the_record_moves_on(spark, tmp_path, target, victim):
     tables = {"visits": [visit(1)], "utr_records": [edited(1, "A", 2020), edited(2, "A", 2021)]}
     moves = [change(1, "update", edited(2, "B", 2021)), change(2, "update", edited(2, "C", 2021))]
     incremental_utr_refresh(spark, write_export(tmp_path / "none", **tables), target)
-    with power_cut("ledger"), pytest.raises(PowerCut):
+    with power_cut(victim), pytest.raises(PowerCut):
         incremental_utr_refresh(spark, write_export(tmp_path / "one", **tables, utr_changes=moves[:1]), target)
     both = write_export(tmp_path / "both", **tables, utr_changes=moves)
     incremental_utr_refresh(spark, both, target)
     assert_matches_sql(stored_state(spark, both, target), both, changes_sql.CHANGED_UTR_CURRENT)
+
+
+def test_a_small_batch_opens_only_its_own_buckets(spark, tmp_path, target):
+    records = [edited(n, f"M{n % 300}", 2000 + n // 300, parent=n % 300) for n in range(900)]
+    export = Export(spark, write_export(tmp_path / "all", visits=list(map(visit, range(300))), utr_records=records))
+    batch = write_export(tmp_path / "batch", utr_changes=[change(1, "update", edited(607, "New", 2024, parent=7))])
+    with settings(spark, {BUCKETS_SETTING: "32"}):
+        MooringState(SharedPath(spark, target), export)
+    with buckets_opened() as opened:
+        changed = MooringState(SharedPath(spark, target), export).apply(Export(spark, batch).read("utr_changes"))
+    assert_rows(changed.selectExpr("old.objectid AS old", "new.objectid AS new"), [(607, 307), (None, 607)])
+    counts = {table: len(buckets) for table, buckets in opened.items()}
+    assert counts == {"ledger": 1, "visit_places": 1, "state": 2, "members": 1}
+
+
+def test_a_corrected_site_moves_all_records_of_the_visit(spark, export, target):
+    source = export(
+        visits=[visit(1), visit(2), visit(3, None)],
+        utr_records=[edited(1, "A", 2020), edited(2, "A", 2021, parent=2), edited(3, "B", 2020, parent=3)],
+        gtp_records=[record(1, parent=2, gtp_deployment="Pool", gtp_deployment_date=datetime(2024, 1, 1))],
+    )
+    schedule = StoredSchedule(spark, source, SharedPath(spark, target))
+    batch = frame(spark, [("v1", "BAY"), ("v2", "COVE"), ("v2", "COVE"), ("v3", "BAY"), ("v9", "X")], CORRECTIONS)
+    assert_rows(
+        schedule.correct_sites(batch),
+        [
+            ("utr", "mooring_BAY_A_30m", "update", 2, 1, "BAY", None),
+            ("utr", "mooring_COVE_A_30m", "insert", None, 2, "COVE", None),
+            ("utr", "mooring_BAY_B_30m", "insert", None, 3, "BAY", None),
+            ("gtp", "mooring_BAY_Pool", "delete", 1, None, None, None),
+            ("gtp", "mooring_COVE_Pool", "insert", None, 1, "COVE", datetime(2024, 6, 29)),
+        ],
+    )
+    assert schedule.correct_sites(batch).isEmpty()
+
+
+def test_the_schedule_equals_a_rebuild_after_a_stop_and_further_corrections(spark, awkward, tmp_path, target):
+    first, second = {f"v{n}": "ELSEWHERE" for n in range(1, 30)}, {f"v{n}": (None, "BAY")[n % 2] for n in range(20, 45)}
+    schedule = StoredSchedule(spark, awkward, SharedPath(spark, target))
+    with power_cut("schedule"), pytest.raises(PowerCut):
+        schedule.correct_sites(frame(spark, list(first.items()), CORRECTIONS))
+    schedule.correct_sites(frame(spark, list(second.items()), CORRECTIONS))
+
+    tables = awkward_tables(seed=1)
+    tables["visits"] = [row | {"site": (first | second).get(row["globalid"], row["site"])} for row in tables["visits"]]
+    assert_matches_sql(schedule.read(datetime(2025, 1, 1)), write_export(tmp_path / "after", **tables), FLEET_SCHEDULE)
