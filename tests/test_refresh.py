@@ -1,17 +1,19 @@
 """What the publishing jobs leave in their target, also when they are stopped or repeated."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from moorline.plans import publishing, publishing_sql
+from moorline.plans import publishing, publishing_sql, steps
 from moorline.plans.publishing import LAYERS, published_table
 from moorline.plans.refresh import OUTPUT_NAMES, full_refresh, refresh
+from moorline.plans.republishing import republish_in_place
 from moorline.schemas import MissingColumnsError
+from moorline.sources.csv import read_csv
 from moorline.sources.paths import SharedPath
-from moorline.sources.tables import CsvTable, Versions
 from tests.helpers import (
     AS_IF_LARGE,
     PowerCut,
@@ -67,8 +69,7 @@ def test_a_refresh_publishes_every_row_under_the_expected_headers(spark, request
     refresh(spark, source, target, CLOCK)
     assert_everything_is_published(spark, source, target)
     for name, header in HEADERS.items():
-        (folder,) = stored(spark, target, name).locations()
-        assert {file.read_text().partition("\n")[0] for file in Path(folder).glob("*.csv")} == {header}
+        assert {file.read_text().partition("\n")[0] for file in Path(target, name).glob("*.csv")} == {header}
 
 
 @pytest.mark.parametrize("victim", ["sites", "gtp_details", "ct_layer"])
@@ -78,13 +79,13 @@ def test_a_stopped_run_is_completed_under_its_own_clock(spark, awkward, target,
         refresh(spark, awkward, target, CLOCK)
 
     assert_rows(stored(spark, target, "sites").read(), rows_of(run_sql(awkward, publishing_sql.SITES)))
-    finished = {name: table.locations() for name in OUTPUT_NAMES if (table := stored(spark, target, name)).note()}
+    finished = {name: set(Path(target, name).iterdir()) for name in OUTPUT_NAMES if stored(spark, target, name).note()}
     assert finished and victim not in finished
     assert victim in LAYERS or not finished.keys() & LAYERS.keys()
 
     second = refresh(spark, awkward, target, datetime(2026, 6, 6))
     assert (second.run, second.attempt, second.as_of) == (1, 2, CLOCK)
-    assert {name: stored(spark, target, name).locations() for name in finished} == finished
+    assert {name: set(Path(target, name).iterdir()) for name in finished} == finished
     assert_everything_is_published(spark, awkward, target)
 
 
@@ -144,20 +145,86 @@ def test_a_missing_column_stops_the_run_before_anything_is_written(spark, tmp_pa
     assert not Path(target).exists()
 
 
-@pytest.mark.parametrize("table", ["adcp_deployments", "ct_service_groups", "utr_details"])
-def test_any_table_holds_the_same_rows_as_a_single_file(spark, awkward, target, table):
+def test_json_without_a_part_of_the_key_stops_the_run_before_anything_is_written(spark, tmp_path, target):
+    source = Path(write_export(tmp_path / "source", utr_records=[mooring(1)]))
+    (source / "visits.parquet").unlink()
+    (source / "visits.json").write_text(json.dumps({"objectid": 1, "GlobalID": "v1", "site": "BAY"}))
+    with pytest.raises(MissingColumnsError, match="visits lacks required columns: cmp_type$"):
+        full_refresh(spark, str(source), target)
+    assert not Path(target).exists()
+
+
+def test_a_stopped_run_is_given_up_once_the_export_has_changed(spark, export, target):
+    refresh(spark, export(utr_records=[mooring(1, "Old")]), target, CLOCK, only=OUTPUT_NAMES[:4])
+    source, march = export(utr_records=[mooring(1, "New")]), datetime(2025, 3, 1)
+    second = refresh(spark, source, target, march)
+    assert (second.run, second.attempt) == (2, 1)
+    assert {stored(spark, target, name).note()["as_of"] for name in OUTPUT_NAMES} == {march.isoformat()}
+    assert_everything_is_published(spark, source, target)
+
+
+def test_every_publishing_job_puts_its_rows_behind_the_same_path_and_name(spark, export, target):
+    def source_with(name: str) -> str:
+        return export(visits=[visit(1, satellite_short=name, satellite_long=name)], utr_records=[mooring(1, name)])
+
+    def assert_shows(output: str, *names: str) -> None:
+        form = "parquet" if output in LAYERS else "csv"
+        for plain in (spark.read.load(f"{target}/{output}", form, header=True), spark.table(f"field.{output}")):
+            assert sorted(row[0] for row in plain.collect()) == list(names)
+
+    spark.sql("CREATE DATABASE field")
+    full_refresh(spark, source_with("A"), target, database="field")
+    for output in ("sites", "utr_details", "utr_layer"):
+        assert_shows(output, "A")
+    publishing.sites(spark, source_with("B"), target)
+    assert_shows("sites", "A", "B")
+    publishing.utr_details(spark, source_with("C"), target)
+    assert_shows("utr_details", "C")
+    publishing.dashboard_layers(spark, source_with("D"), target)
+    assert_shows("utr_layer", "D")
+    steps.single_layer(spark, source_with("E"), target)
+    with power_cut("utr_layer"), pytest.raises(PowerCut):
+        steps.single_layer(spark, source_with("F"), target)
+    assert_shows("utr_layer", "E")
+
+
+def test_a_month_of_changes_and_forms_worked_by_hand(spark, export, target):
+    def line(line_id: int, name: str) -> dict:
+        return {"line_id": line_id, "layer": "utr", "feature_json": json.dumps({"attributes": mooring(3, name)})}
+
+    source = export(
+        utr_records=[mooring(1, "Due", acoustic_activation_date=datetime(2024, 7, 20)), mooring(2), mooring(3, "Was")],
+        utr_changes=[record(2) | {"change_id": 1, "change_type": "delete", "changed_at": CLOCK}],
+        survey_export=[line(2, "Last"), line(1, "First"), {"line_id": 3, "layer": "utr", "feature_json": "{"}],
+    )
+    report = republish_in_place(spark, source, target)
+    assert_rows(
+        report.where("output_name IN ('utr_layer', 'ct_details', 'sites')"),
+        [(1, "utr_layer", 3, 0, None, None), (1, "ct_details", 0, 0, None, None), (1, "sites", 0, None, None, None)]
+        + [(2, "utr_layer", 2, 1, 1, 2), (2, "ct_details", 0, 0, 0, 0), (2, "sites", 0, None, 0, 0)],
+    )
+    assert sorted(pq.read_table(f"{target}/utr_layer")[0].to_pylist()) == ["Due", "Last"]
+
+
+@pytest.mark.parametrize("table", ["adcp_deployments", "ct_service_groups"])
+def test_any_list_holds_the_same_rows_as_a_single_file(spark, awkward, target, table):
     publishing.ordered_choice_export(spark, awkward, target, table=table)
     getattr(publishing, table)(spark, awkward, target)
     published = stored(spark, target, table)
-    one_file = CsvTable(SharedPath(spark, target) / f"{table}_file", published.schema)
-    assert_rows(one_file.read(), rows_of(published.read()))
+    assert_rows(read_csv(spark, f"{target}/{table}.csv", published.schema), rows_of(published.read()))
+
+
+def test_a_details_table_is_never_made_a_single_file(spark, awkward, target):
+    with pytest.raises(ValueError, match="details table"):
+        publishing.ordered_choice_export(spark, awkward, target, table="utr_details")
 
 
-def test_the_form_gets_one_file_in_order(spark, awkward, empty, target):
+def test_the_form_gets_one_file_in_order_at_one_path(spark, awkward, empty, target):
+    file = Path(target, "utr_deployments.csv")
     publishing.ordered_choice_export(spark, empty, target)
+    assert file.read_text() == f"{HEADERS['utr_deployments']}\n"
     with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxRecordsPerFile": "7"}):
         publishing.ordered_choice_export(spark, awkward, target)
-    (folder,) = Versions(SharedPath(spark, target) / "utr_deployments_file").locations()
-    (file,) = (entry for entry in Path(folder).iterdir() if entry.is_dir() or entry.suffix == ".csv")
     records = sorted(rows_of(run_sql(awkward, publishing_sql.ORDERED_CHOICE_EXPORT)))
     assert file.read_bytes() == "".join(f"{text}\n" for _, text in records).encode()
+    assert list(Path(target).rglob("*.csv")) == [file]
