@@ -25,12 +25,12 @@ _TRIAL_KEY = "trial key, not a secret"
 # The curated sources of each domain. Every other source counts as web text.
 _CURATED = {
     "books": ("src1", "src2", "src3"),
-    "reference": ("src4", "src5"),
+    "wikis": ("src4", "src5"),
     "forums": ("src6", "src7", "src8", "src9"),
 }
 
 MIXTURE = Recipe(
-    domains=Weights({"web": 0.55, "books": 0.2, "reference": 0.15, "forums": 0.1}),
+    domains=Weights({"web": 0.55, "books": 0.2, "wikis": 0.15, "forums": 0.1}),
     languages=Weights({"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}, others=0.02),
     domain_of_source={source: domain for domain, sources in _CURATED.items() for source in sources},
     corpus_share=0.8,
