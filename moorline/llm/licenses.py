@@ -16,7 +16,10 @@ from moorline.sources.scratch import materialize
 # What a licence file that matches no template declares. It still hides the licences further up.
 UNRECOGNISED = "NOASSERTION"
 
-_LEGAL_WORDING = r"(?i)licen[cs]e|copyright|released under|rights reserved|permission|redistribut|public domain"
+# A line break and a comment mark may come between two words.
+_LEGAL_WORDING = (
+    r"(?i)licen[cs]e|copyright|permission|redistribut|released\W{1,8}under|rights\W{1,8}reserved|public\W{1,8}domain"
+)
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
 
 # Paragraphs end at lines without a letter or digit, which includes the blank lines of a comment.
