@@ -44,11 +44,13 @@ def latest_per_key(
     if null_keys not in ("keep", "drop"):
         raise ValueError(f"null_keys must be 'group', 'keep' or 'drop', not {null_keys!r}")
     complete = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
-    latest = first_per_key(rows.where(complete), keys, newest_first, n, rank)
     if null_keys == "drop":
-        return latest
-    unkeyed = rows.where(f"NOT ({complete})").distinct()
-    return latest.unionByName(unkeyed.withColumn(rank, F.lit(1)) if rank else unkeyed)
+        return first_per_key(rows.where(complete), keys, newest_first, n, rank)
+    # A row without a key becomes a key of its own, so that one pass over ``rows`` serves both kinds.
+    told_apart = rows.withColumn("_itself", F.expr(f"if({complete}, NULL, struct(*))"))
+    latest = first_per_key(told_apart, [*keys, "_itself"], newest_first, n, "_rank")
+    kept = latest.where("_itself IS NULL OR _rank = 1").drop("_itself")
+    return kept.withColumnRenamed("_rank", rank) if rank else kept.drop("_rank")
 
 
 def extremes_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
