@@ -4,8 +4,8 @@
    that never had a usable position are kept together by service group instead.
 2. An area with more stops than a boat can take is cut into equal trips along a Z-order curve, which
    keeps the stops of a trip near each other.
-3. A trip starts at its latest deployment, then always sails to the stop with the best mix of being near
-   and being late. A site's trips are numbered by their latest deployment.
+3. A trip starts in the site's harbour, or else at its latest deployment, and always sails on to the stop with
+   the best mix of being near and being late. A site's trips are numbered by their latest deployment.
 
 Only a single trip, bounded by the boat's capacity, is ever gathered into one row.
 """
@@ -15,19 +15,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moorline.functions.geo import distance_m
+from moorline.functions.geo import distance_m, position, usable_position
 from moorline.operators.joins import join_on, stack
+from moorline.operators.latest import first_per_key
 from moorline.operators.proximity import with_area
 from moorline.operators.schedule import DEFAULT_AS_OF, PLANNING_DAYS, with_retrieval_schedule
 from moorline.operators.sequence import in_sequence
 from moorline.plans.fleet import DEPLOYMENT, read_identified
 from moorline.plans.history import last_known
+from moorline.sources.export import Export
 from moorline.sources.scratch import materialize
 
 # The fields of a stop. They sort the earliest retrieval first, and the rest break ties.
 _STOP = ["retrieval_date", *DEPLOYMENT, "deployment", "latitude", "longitude", "days_late"]
 _AREA = ["site", "area", "unplaced_group"]
 
+# A boat that is registered with more room than this is not filled further, so that a trip stays a small row.
+_MOST_STOPS = 100
+
 
 def due_stops(identified: DataFrame, as_of: datetime, within_days: int) -> DataFrame:
     """The deployments that are overdue or due soon, each at its last known position."""
@@ -54,29 +59,61 @@ def _z_order(bits: int = 22) -> Column:
     )
 
 
-def bundle(stops: DataFrame, capacity: int, hop_m: float) -> DataFrame:
-    """One row per trip: its ``site`` and its ``stops``, at most ``capacity`` of them."""
+def bundle(stops: DataFrame, hop_m: float) -> DataFrame:
+    """One row per trip: its ``site`` and its ``stops``, at most as many as the site's ``capacity``."""
     spots = stops.where("latitude IS NOT NULL").selectExpr("*", "struct(family, unique_id) AS id", "site AS zone")
     unplaced = stops.where("latitude IS NULL").withColumnRenamed("service_group", "unplaced_group")
-    members = materialize(stack([with_area(spots, hop_m), unplaced]).select(*_AREA, *_STOP))
+    members = materialize(stack([with_area(spots, hop_m), unplaced]).select(*_AREA, *_STOP, "capacity"))
     lined_up = in_sequence(members, _AREA, [_z_order(), "retrieval_date", *DEPLOYMENT])
     sized = join_on(lined_up, members.groupBy(*_AREA).agg(F.count("*").alias("stops")), _AREA)
-    load = F.expr(f"(CAST(number - 1 AS DECIMAL(19, 0)) * ceil(stops / {capacity:d})) DIV stops AS load")
+    load = F.expr("(CAST(number - 1 AS DECIMAL(19, 0)) * ceil(stops / capacity)) DIV stops AS load")
     trips = sized.groupBy(*_AREA, load).agg(F.sort_array(F.collect_list(F.struct(*_STOP))).alias("stops"))
     return trips.select("site", "stops")
 
 
-def sailing_order(stops: Column, detour_m_per_day: float) -> Column:
+def sailing_order(stops: Column, harbour: Column, detour_m_per_day: float) -> Column:
     """Reorder a sorted array of stops. Each day of lateness counts as ``detour_m_per_day`` less to sail."""
 
     def extend(route: Column, _: Column) -> Column:
         def offer(stop: Column) -> Column:
-            leg = F.coalesce(distance_m(F.element_at(route, -1), stop), F.lit(0.0))
+            leg = F.coalesce(_leg_m(F.get(route, F.size(route) - 1), harbour, stop), F.lit(0.0))
             return F.struct((leg - stop.days_late * detour_m_per_day).alias("cost"), stop.alias("stop"))
 
         return F.array_append(route, F.array_min(F.transform(F.array_except(stops, route), offer)).stop)
 
-    return F.aggregate(F.slice(stops, 2, F.size(stops)), F.slice(stops, 1, 1), extend)
+    return F.aggregate(stops, F.slice(stops, 1, 0), extend)
+
+
+def _leg_m(previous: Column, harbour: Column, stop: Column) -> Column:
+    return F.when(previous.isNull(), distance_m(harbour, stop)).otherwise(distance_m(previous, stop))
+
+
+def current_harbours(register: DataFrame) -> DataFrame:
+    """Each site's last entry: its ``harbour`` and ``boat_capacity``, either of them null if it is unusable."""
+    last = first_per_key(register.where("site IS NOT NULL"), ["site"], [F.desc("harbour_id")])
+    room = F.when(F.col("boat_capacity") > 0, F.least("boat_capacity", F.lit(_MOST_STOPS)))
+    return last.select("site", F.when(usable_position(), position()).alias("harbour"), room.alias("boat_capacity"))
+
+
+def _numbered_trips(stops: DataFrame, capacity: int, hop_m: float, registered: Column | None = None) -> DataFrame:
+    if capacity < 1:
+        raise ValueError("a boat must take at least one deployment")
+    stops = materialize(stops.withColumn("capacity", F.coalesce(F.lit(registered), F.lit(capacity))))
+    return in_sequence(bundle(stops, hop_m), ["site"], [F.expr("stops[0]")])
+
+
+def _legs(trips: DataFrame, detour_m_per_day: float) -> DataFrame:
+    harbour, here = F.col("harbour"), F.col("here")
+    routed = trips.withColumn("route", sailing_order(F.col("stops"), harbour, detour_m_per_day))
+    legs = routed.selectExpr("site", "number AS trip", "harbour", "route", "posexplode(route) AS (place, here)")
+    return legs.select(
+        "site",
+        "trip",
+        F.expr("place + 1 AS stop"),
+        "here.*",
+        _leg_m(F.expr("get(route, place - 1)"), harbour, here).alias("leg_m"),
+        F.when(F.expr("place + 1 = size(route)"), distance_m(here, harbour)).alias("home_m"),
+    )
 
 
 def retrieval_trip_plan(
@@ -92,16 +129,26 @@ def retrieval_trip_plan(
 
     ``leg_m`` is the distance from the previous stop: null for a first stop and where no position is known.
     """
-    if capacity < 1:
-        raise ValueError("a boat must take at least one deployment")
-    stops = materialize(due_stops(read_identified(spark, source), as_of, within_days))
-    trips = in_sequence(bundle(stops, capacity, hop_m), ["site"], [F.expr("stops[0]")])
-    routed = trips.withColumn("route", sailing_order(F.col("stops"), detour_m_per_day))
-    legs = routed.selectExpr("site", "number AS trip", "route", "posexplode(route) AS (place, here)")
-    return legs.select(
-        "site",
-        "trip",
-        F.expr("place + 1 AS stop"),
-        "here.*",
-        distance_m(F.expr("get(route, place - 1)"), F.col("here")).alias("leg_m"),
-    )
+    trips = _numbered_trips(due_stops(read_identified(spark, source), as_of, within_days), capacity, hop_m)
+    nowhere = F.lit(None).cast("struct<latitude: double, longitude: double>")
+    return _legs(trips.withColumn("harbour", nowhere), detour_m_per_day).drop("home_m")
+
+
+def harbour_trip_plan(
+    spark: SparkSession,
+    source: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    within_days: int = PLANNING_DAYS,
+    capacity: int = 8,
+    hop_m: float = 10_000.0,
+    detour_m_per_day: float = 5.0,
+) -> DataFrame:
+    """Plan round trips from each site's registered harbour, as full as its own boat allows.
+
+    ``leg_m`` is the distance from the previous stop or the harbour, and ``home_m`` the way back from a trip's
+    last stop; both are null where a position is unknown. ``capacity`` serves sites that have registered none.
+    """
+    harbours = materialize(current_harbours(Export(spark, source).read("site_harbours")))
+    stops = join_on(due_stops(read_identified(spark, source), as_of, within_days), harbours, ["site"], "left")
+    trips = _numbered_trips(stops, capacity, hop_m, F.col("boat_capacity"))
+    return _legs(join_on(trips, harbours, ["site"], "left"), detour_m_per_day)

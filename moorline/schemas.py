@@ -86,6 +86,9 @@ INPUTS = {
     "ct_records": CT_RECORDS,
     "site_list": SITE_LIST,
     "adcp_list": ADCP_LIST,
+    "site_harbours": StructType(
+        longs("harbour_id") + text("site") + doubles("latitude", "longitude") + longs("boat_capacity")
+    ),
     "saved_details": StructType(longs("line_id") + times("saved_at") + text("csv_text")),
     "survey_export": StructType(longs("line_id") + text("layer", "feature_json")),
     "utr_changes": StructType(

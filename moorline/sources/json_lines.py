@@ -17,6 +17,7 @@ _ESSENTIALS = {
     "visits": [{"globalid"}, {"site"}, {"cmp_type"}],
     "site_list": [{"name"}],
     "adcp_list": [{"name"}],
+    "site_harbours": [{"harbour_id"}, {"site"}],
     "saved_details": [{"line_id"}, {"csv_text"}],
     "survey_export": [{"line_id"}, {"layer"}, {"feature_json"}],
     "utr_changes": [{"change_id"}, {"change_type"}, {"objectid"}],

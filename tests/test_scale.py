@@ -81,7 +81,7 @@ def test_only_a_batch_that_proves_small_is_broadcast(spark, half_under_one_key,
     narrowed = table.read_for(half_under_one_key.selectExpr("id % 10 AS id"), max_bytes=1000)
     plan = final_plan(narrowed)
     assert narrowed.count() == 10
-    assert plan.index("BroadcastHashJoin") < plan.index("FileScan") < plan.index("Exchange"), "the table is not shuffled"
+    assert plan.index("BroadcastHashJoin") < plan.index("FileScan") < plan.index("Exchange"), "the table must stay put"
     unfiltered = table.read_for(half_under_one_key, max_bytes=1000)
     assert "Broadcast" not in final_plan(unfiltered) and unfiltered.count() == ROWS
 

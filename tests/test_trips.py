@@ -5,8 +5,8 @@ from itertools import pairwise
 import pytest
 
 from moorline.plans.fleet_sql import FLEET_SCHEDULE
-from moorline.plans.trips import retrieval_trip_plan
-from tests.helpers import assert_matches_sql, metres, mooring, visit, write_export
+from moorline.plans.trips import harbour_trip_plan, retrieval_trip_plan
+from tests.helpers import assert_matches_sql, metres, mooring, rows_of, run_sql, visit, write_export
 
 DUE = f"SELECT site, family, unique_id, retrieval_date FROM ({FLEET_SCHEDULE}) WHERE days_retrieval <= 28"
 
@@ -22,9 +22,9 @@ def length_of(stops: list[dict]) -> float:
     return sum(metres(*pair) for pair in pairwise((stop["latitude"], stop["longitude"]) for stop in stops))
 
 
-def plan_for(spark, folder, moorings: dict[str, tuple], **options) -> list[str]:
-    """Plan for moorings given as kilometres east and days late; returns each trip's names in order."""
-    records = [
+def along_the_equator(moorings: dict[str, tuple]) -> list[dict]:
+    """The records of moorings given as kilometres east and days late."""
+    return [
         mooring(
             number,
             name,
@@ -34,6 +34,11 @@ def plan_for(spark, folder, moorings: dict[str, tuple], **options) -> list[str]:
         )
         for number, (name, (east_km, days_late)) in enumerate(moorings.items())
     ]
+
+
+def plan_for(spark, folder, moorings: dict[str, tuple], **options) -> list[str]:
+    """Each trip's names in order."""
+    records = along_the_equator(moorings)
     plan = retrieval_trip_plan(spark, write_export(folder, visits=[visit(1)], utr_records=records), **options)
     return ["".join(stop["deployment"] for stop in stops) for stops in trips_of(plan).values()]
 
@@ -68,3 +73,26 @@ def test_full_boats_are_split_by_position_and_the_latest_trip_comes_first(spark,
     west, east = {"A": (0, 5), "B": (0.1, 1)}, {"C": (8, 9), "D": (8.1, 2)}
     far_away, unplaced = {"F": (500, 7)}, {"U": (None, 3), "V": (None, 4)}
     assert plan_for(spark, tmp_path, west | east | far_away | unplaced, capacity=3) == ["CD", "F", "AB", "VU"]
+
+
+def test_round_trips_leave_from_the_last_registered_harbour_with_its_boat(spark, export):
+    former = {"harbour_id": 1, "site": "BAY", "latitude": 0.0, "longitude": 9.0, "boat_capacity": 9}
+    current = former | {"harbour_id": 2, "longitude": 10 + 10 / 111.2, "boat_capacity": 2}
+    records = along_the_equator({"A": (0, 9), "B": (1, 1), "C": (7, 5), "D": (8, 2)})
+    trips = trips_of(harbour_trip_plan(spark, export(utr_records=records, site_harbours=[current, former])))
+    sailed = [[(stop["deployment"], round(stop["leg_m"], -2)) for stop in stops] for stops in trips.values()]
+    assert sailed == [[("B", 9000), ("A", 1000)], [("D", 2000), ("C", 1000)]]
+    assert [(stops[0]["home_m"], round(stops[1]["home_m"], -2)) for stops in trips.values()] == [
+        (None, 10_000),
+        (None, 3000),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["typical", "empty"])
+def test_round_trips_cover_all_that_is_due_and_fit_each_sites_boat(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    plan = harbour_trip_plan(spark, source)
+    assert_matches_sql(plan.select("site", "family", "unique_id", "retrieval_date"), source, DUE)
+    registered = "SELECT site, arg_max_null(boat_capacity, harbour_id) FROM site_harbours GROUP BY site"
+    room = dict(rows_of(run_sql(source, registered)))
+    assert all(len(stops) <= (room.get(site) or 8) for (site, _), stops in trips_of(plan).items())

@@ -167,4 +167,5 @@ def test_each_kind_of_slip_in_a_position_is_undone(spark, export):
     typed = [(-34.5, 25.25), (-34.5, 25.25), (10.0, 10.0), *slips]
     records = [mooring(number, latitude=north, longitude=east) for number, (north, east) in enumerate(typed)]
     found = corrections.position_corrections(spark, export(utr_records=records))
-    assert_rows(found.drop("family", "objectid", "unique_id"), [(*at, slip, -34.5, 25.25) for at, slip in slips.items()])
+    expected = [(*given, slip, -34.5, 25.25) for given, slip in slips.items()]
+    assert_rows(found.drop("family", "objectid", "unique_id"), expected)
