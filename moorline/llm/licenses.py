@@ -6,11 +6,12 @@ that declares no licence of its own inherits that of the licence file in the nea
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moorline.llm.license_templates import RESERVED, TEMPLATES
 from moorline.operators.joins import join_on
+from moorline.session import shuffle_partitions
 from moorline.sources.scratch import materialize
 
 # What a licence file that matches no template declares. It still hides the licences further up.
@@ -41,7 +42,9 @@ def match_templates(
     postings = F.broadcast(weights.select("term", "license", "template", "unit_weight"))
 
     distinct = passages.select("passage").distinct().select(F.md5("passage").alias("digest"), "passage")
-    terms = _term_frequencies(distinct, ["digest"]).join(rarity, "term", "left")
+    # Every step below groups within a passage, so its terms never leave the task that it is dealt to.
+    dealt = distinct.repartition(shuffle_partitions(passages.sparkSession), "digest")
+    terms = _term_frequencies(dealt, ["digest"]).join(rarity, "term", "left")
     terms = terms.selectExpr("digest", "term", "tf * coalesce(idf, 1) AS weight")
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("digest")))
     products = terms.withColumn("weight", F.col("weight") / length).join(postings, "term")
@@ -86,12 +89,13 @@ def scan_licenses(
 def _passages(listed: DataFrame) -> DataFrame:
     """A file's paragraphs and sentences with legal wording, and all those paragraphs together."""
 
-    def legal_parts(ending: str):
+    def legal_parts(ending: str) -> Column:
         return F.filter(F.split("legal_text", ending), lambda part: part.rlike(_LEGAL_WORDING))
 
     parts = {"paragraphs": legal_parts(_PARAGRAPH_END), "sentences": legal_parts(_SENTENCE_END)}
     together = "array_distinct(concat(paragraphs, sentences, array(array_join(paragraphs, ' '))))"
-    return listed.where("legal_text IS NOT NULL").withColumns(parts).selectExpr("row", f"explode({together}) AS passage")
+    legal = listed.where("legal_text IS NOT NULL").withColumns(parts)
+    return legal.selectExpr("row", f"explode({together}) AS passage")
 
 
 def _term_frequencies(passages: DataFrame, keys: list[str]) -> DataFrame:
