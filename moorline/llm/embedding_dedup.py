@@ -35,8 +35,9 @@ def embedding_groups(
     of different lengths. A null id names a component only if it holds no other id.
     """
     rows = vectors.selectExpr("vec_id", f"if({_HAS_DIRECTION}, embedding, NULL) AS vector")
-    usable = rows.where("vector IS NOT NULL")
-    counted = usable.groupBy("vector").agg(F.count("*").alias("copies"))
+    # Vectors are slow to sort, so a hash goes before them in every key.
+    usable = rows.where("vector IS NOT NULL").withColumn("hash", F.xxhash64("vector"))
+    counted = usable.groupBy("hash", "vector").agg(F.count("*").alias("copies"))
     nodes = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
     def cells(probed: bool) -> DataFrame:
@@ -48,7 +49,7 @@ def embedding_groups(
 
     partners = findings.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     clustered = with_cluster(nodes.join(partners, "node", "left"), "node", findings.where("a != b"))
-    members = join_on(usable, clustered, ["vector"]).selectExpr(
+    members = join_on(usable, clustered, ["hash", "vector"]).selectExpr(
         "vec_id", "copies - 1 + coalesce(partners, 0) AS n_links", "component"
     )
     loners = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
