@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from moorline.llm.tasks import bytes_of, scramble, text_column
+from moorline.sources.scratch import materialize
 
 _FEATURE_BITS = 20
 _WORD_ORDERS, _SHAPE_ORDERS = 2, 3
@@ -61,16 +62,8 @@ def fit_classifier(
     and other labels are ignored, repeated rows count once, and a document with both labels counts for both.
     With too few examples to learn from, every text gets about the share of the label 1, or one half.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label").distinct()
-    chosen = F.broadcast(known.orderBy(draw, "label").limit(max_examples))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    examples = texts.select(draw.alias("draw"), "label", text_column(ngrams, "array<int>", "text").alias("features"))
-    order = ["draw", "label", F.xxhash64("features")]
-    sample = examples.distinct().orderBy(*order).limit(max_examples)
-    so_far = F.sum(F.size("features")).over(Window.partitionBy(F.lit(0)).orderBy(*order))
-    table = sample.withColumn("so_far", so_far).where(F.col("so_far") <= max_indicators).toArrow()
-    features, signs = table["features"].combine_chunks(), 2.0 * table["label"].to_numpy() - 1
+    sample = _bounded_sample(docs, labels, max_examples, max_indicators, seed).toArrow().sort_by("rank")
+    features, signs = sample["features"].combine_chunks(), 2.0 * sample["label"].to_numpy() - 1
 
     held_back = np.arange(1, len(signs) + 1) % _CALIBRATION_EVERY == 0
     raw = support_vectors(features.filter(~held_back), signs[~held_back], cost, seed)
@@ -79,6 +72,22 @@ def fit_classifier(
     return Classifier(raw.ratios, slope * raw.weights, slope * raw.bias + intercept)
 
 
+def _bounded_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_indicators: int, seed: int) -> DataFrame:
+    """The examples that come first in a seeded order. Only ids and sizes, ``max_examples`` of each, are gathered."""
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label").distinct()
+    texts = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(draw, "label").limit(max_examples)), "doc_id")
+    examples = texts.select("doc_id", "label", text_column(ngrams, "array<int>", "text").alias("features")).distinct()
+    place = F.struct(draw.alias("draw"), "label", F.xxhash64("features").alias("content"))
+    examples = materialize(examples.withColumns({"place": place, "size": F.size("features")}))
+
+    in_order = Window.partitionBy(F.lit(0)).orderBy("place")
+    first = examples.select("place", "size").orderBy("place").limit(max_examples)
+    ranked = first.withColumns({"rank": F.row_number().over(in_order), "so_far": F.sum("size").over(in_order)})
+    within = ranked.where(F.col("so_far") <= max_indicators).select("place", "rank")
+    return examples.join(F.broadcast(within), "place").select("rank", "label", "features")
+
+
 def ngrams(texts: pa.Array) -> pa.ListArray:
     """The distinct hashed n-grams of each text.
 
