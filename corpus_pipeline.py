@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py SOURCE TARGET``.
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder. All but the
 last return documents with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from moorline.llm.mixing import mix_documents
 from moorline.llm.packing import pack_documents
 from moorline.llm.simhash import drop_near_duplicates
 from moorline.llm.surrogates import replace_personal_data
-from moorline.sources.scratch import materialize
+from moorline.session import build_session
+from moorline.sources.scratch import materialize, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("target", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, options.source).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
