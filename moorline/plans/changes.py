@@ -76,12 +76,11 @@ def move_records(
     moved = stack([arriving, leaving]).select(*members.keys)
 
     def rank_again() -> DataFrame:
-        touched = moved.select(*current.keys).distinct()
-        old = materialize(join_on(current.read_for(touched), touched, current.keys, "left_semi"))
-        losing = join_on(old, moved, members.keys, "left_semi").select(*current.keys)
-        older = join_on(members.read_for(losing), losing, current.keys, "left_semi")
-        rivals = join_on(stack([old, older]), moved, members.keys, "left_anti")
-        differences = materialize(compare_rows(old, pick_current(stack([rivals, arriving])), current.keys))
+        standing, marks = current.read_for(moved, exact=True), moved.withColumn("moved", F.lit(True))
+        old = materialize(join_on(standing, marks, members.keys, "left"))
+        older = join_on(members.read_for(old.where("moved"), exact=True), moved, members.keys, "left_anti")
+        new = pick_current(stack([old.where("moved IS NULL").drop("moved"), older, arriving]))
+        differences = materialize(compare_rows(old.drop("moved"), new, current.keys))
         current.apply(differences, step=step)
         return differences
 
@@ -97,8 +96,9 @@ def is_behind(step: int, *tables: KeyedTable) -> bool:
 class MooringState:
     """The stored current state of all moorings, kept equal to a full rebuild as records change.
 
-    The repaired and keyed records are stored twice: in the ``ledger`` by their own id, and as ``members`` by
-    their deployment. A batch opens only the buckets of its own records, visits and deployments.
+    The repaired records are stored as ``members``, by deployment; copies among them do not matter. The ``ledger``
+    tells each record's deployment by its id, and holds whole only those that a change brought. A batch opens just
+    the buckets of its own records, visits and deployments.
 
     Args:
         export: Gives the visits, and the records to start from if ``path`` holds no ledger yet.
@@ -115,10 +115,11 @@ class MooringState:
     ):
         self._spark, self._columns, self._present = path.spark, columns, present
         records, visits = export.read_all(UTR.table, "visits")
-        linked = keyed_records(UTR, records, visit_places(visits)).select(*columns).distinct()
+        linked = keyed_records(UTR, records, visit_places(visits)).select(*columns)
 
         def as_ledger(members: DataFrame) -> DataFrame:
-            return _as_entries(members).selectExpr("*", "false AS departed", "string(NULL) AS former_id")
+            whereabouts = stack([members.limit(0), members.select("objectid", "unique_id").distinct()])
+            return _as_entries(whereabouts).selectExpr("*", "false AS departed", "string(NULL) AS former_id")
 
         self.members = KeyedTable(path / "members", linked.schema, ["unique_id", "objectid"], by=["unique_id"])
         self.ledger = KeyedTable(path / "ledger", as_ledger(linked).schema, ["objectid"])

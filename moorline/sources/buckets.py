@@ -35,11 +35,12 @@ class BucketedTable(Table):
         layout = self._layout()
         return self._rows(self._folders(layout, range(len(layout))))
 
-    def read_for(self, batch: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
-        """At least the rows that equal a row of ``batch`` in the ``by`` columns, read from their buckets alone.
+    def read_for(self, batch: DataFrame, exact: bool = False, max_bytes: int = 32 << 20) -> DataFrame:
+        """The rows that equal a row of ``batch`` in the ``by`` columns, read from their buckets alone.
 
         The batch's distinct keys are measured. If they fit in ``max_bytes`` they are broadcast, so that all
-        other rows are dropped as they are scanned instead of being shuffled.
+        other rows are dropped as they are scanned instead of being shuffled. Otherwise the buckets come whole,
+        for the caller's own join to sort out, unless the answer has to be ``exact``.
         """
         layout = self._layout()
         if not any(layout):
@@ -48,9 +49,9 @@ class BucketedTable(Table):
         key_bytes = F.octet_length(F.concat_ws("", *self.by)) + _KEY_OVERHEAD_BYTES
         touched, size = wanted.agg(F.collect_set(self._bucket(layout)), F.sum(key_bytes)).head()
         folders = self._folders(layout, touched)
-        if not folders or size > max_bytes:
-            return self._rows(folders)
-        return self._rows(folders, lambda rows: join_on(rows, F.broadcast(wanted), self.by, "left_semi"))
+        if (size or 0) <= max_bytes:
+            return self._rows(folders, lambda rows: join_on(rows, F.broadcast(wanted), self.by, "left_semi"))
+        return join_on(self._rows(folders), wanted, self.by, "left_semi") if exact else self._rows(folders)
 
     def append(self, rows: DataFrame, **note) -> None:
         self._add_delta(self._conform(rows), note)
@@ -134,15 +135,19 @@ class KeyedTable(BucketedTable):
         """The rows of the last upsert."""
         layout, head = self._layout(), self._head()[0]
         touched = (bucket for bucket, names in enumerate(layout) if head in names)
-        return self._rows(self._folders([[head]] * len(layout), touched))
+        folders = self._folders([[head]] * len(layout), touched)
+        return self._marked(folders).where("NOT _deleted").drop("_deleted") if folders else self.nothing()
+
+    def _marked(self, deltas: list[str]) -> DataFrame:
+        marked = StructType([*self.schema, StructField("_deleted", BooleanType())])
+        return self.spark.read.schema(marked).parquet(*deltas)
 
     def _rows(self, folders: list[str], narrow: _Filter = lambda rows: rows) -> DataFrame:
         base = narrow(self._read([folder for folder in folders if f".{FULL}/_bucket=" in folder]))
         deltas = [folder for folder in folders if f".{DELTA}/_bucket=" in folder]
         if not deltas:
             return base
-        marked = StructType([*self.schema, StructField("_deleted", BooleanType())])
-        changes = narrow(self.spark.read.schema(marked).parquet(*deltas).selectExpr("*", "_metadata.file_path _file"))
+        changes = narrow(self._marked(deltas).selectExpr("*", "_metadata.file_path AS _file"))
         untouched = join_on(base, changes.select(*self.keys), self.keys, "left_anti")
         if len({folder.rpartition("/")[0] for folder in deltas}) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_file")])

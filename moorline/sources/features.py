@@ -5,7 +5,7 @@ parsed once, into the texts of its attributes. That alone would hide whether ``1
 so a mark is first put at the start of every JSON string, names included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -24,14 +24,18 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # Milliseconds since 1970 of the first and last instants of the years 1 to 9999.
 _EARLIEST_MS, _LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
 
-# The value that a marked text gives a column of each type; null if it does not fit.
-_READINGS = {
-    "string": f"""CASE WHEN startswith({{0}}, '{_MARK}') THEN substr({{0}}, 2)
-                      WHEN {{0}} RLIKE '^-?[0-9]+$' THEN {{0}} END""",
-    "double": "try_cast({0} AS DOUBLE)",
-    "bigint": "try_cast({0} AS BIGINT)",
-    "timestamp_ntz": f"""if(try_cast({{0}} AS BIGINT) BETWEEN {_EARLIEST_MS} AND {_LATEST_MS},
-                           timestampadd(MILLISECOND, try_cast({{0}} AS BIGINT), TIMESTAMP_NTZ '1970-01-01'), NULL)""",
+# For a column of each type: when the marked text v fits it, and the value that a fitting text gives.
+_FITS = {
+    "string": f"startswith(v, '{_MARK}') OR v RLIKE '^-?[0-9]+$'",
+    "double": "try_cast(v AS DOUBLE) IS NOT NULL",
+    "bigint": "try_cast(v AS BIGINT) IS NOT NULL",
+    "timestamp_ntz": f"(try_cast(v AS BIGINT) BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}) IS TRUE",
+}
+_VALUES = {
+    "string": f"substr({{v}}, if(startswith({{v}}, '{_MARK}'), 2, 1))",
+    "double": "double({v})",
+    "bigint": "bigint({v})",
+    "timestamp_ntz": "timestampadd(MILLISECOND, bigint({v}), TIMESTAMP_NTZ '1970-01-01')",
 }
 
 
@@ -50,48 +54,47 @@ def decode_features(lines: DataFrame, layers: Sequence[str], any_case: bool = Fa
     layout = f"line array<struct<{_MARK}attributes: map<string, string>, end: boolean>>, broken string"
     whole = "parsed.broken IS NULL AND size(parsed.line) = 2 AND get(parsed.line, 1).end"
     folded = f"transform(map_keys(given), name -> translate(name, '{ascii_uppercase}', '{ascii_lowercase}'))"
+    columns = {layer: [_MARK + name for name in _column_types(layer)] for layer in layers}
+    kinds = {layer: _column_types(layer).values() for layer in layers}
     listed = (
         lines.withColumn("parsed", F.from_json(wrapped, layout, _STRICT))
         .selectExpr(*lines.columns, f"if({whole}, get(parsed.line, 0).{_MARK}attributes, NULL) AS given")
         .selectExpr("*", f"{folded if any_case else 'map_keys(given)'} AS names", "map_values(given) AS texts")
+        .selectExpr("*", f"{_by_layer(columns)} AS columns", f"{_by_layer(kinds)} AS kinds")
+        .selectExpr("*", "transform(columns, name -> get(texts, int(array_position(names, name)) - 1)) AS cells")
     )
-    status = f"CASE layer {' '.join(map(_status, layers))} ELSE 'unknown_layer' END AS status"
-    read = listed.selectExpr("*", *map(_texts, layers)).selectExpr("*", *map(_values, layers))
-    shown = ["line_id", "layer", "status", "if(status = 'ok', NULL, feature_json) AS feature_json", *layers]
+    shown = ["line_id", "layer", "status", "if(status = 'ok', NULL, feature_json) AS feature_json"]
+    shown.append("if(status = 'ok', cells, NULL) AS cells")
     if any_case:
         spelled = "array_distinct(transform(map_keys(given), name -> substr(name, 2)))"
         shown.append(f"if(status = 'ok', {spelled}, NULL) AS members")
-    return read.selectExpr("*", status).selectExpr(*shown)
+    return listed.selectExpr("*", f"{_status()} AS status").selectExpr(*shown)
 
 
 def sound_features(decoded: DataFrame, layer: str) -> DataFrame:
     """One layer's ``ok`` lines, with ``line_id`` and the declared columns of the layer's table."""
-    return decoded.where(f"layer = '{layer}' AND status = 'ok'").select("line_id", f"{layer}.*")
+    columns = (
+        f"{_VALUES[kind].format(v=f'cells[{place}]')} AS {name}"
+        for place, (name, kind) in enumerate(_column_types(layer).items())
+    )
+    return decoded.where(f"layer = '{layer}' AND status = 'ok'").selectExpr("line_id", *columns)
 
 
 def _column_types(layer: str) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in INPUTS[LAYER_TABLES[layer]]}
 
 
-def _texts(layer: str) -> str:
-    texts = (f"get(texts, int(array_position(names, '{_MARK}{name}')) - 1) AS {name}" for name in _column_types(layer))
-    return f"if(layer = '{layer}' AND given IS NOT NULL, struct({', '.join(texts)}), NULL) AS {layer}_texts"
-
-
-def _values(layer: str) -> str:
-    types = _column_types(layer)
-    values = (f"{_READINGS[kind].format(f'{layer}_texts.{name}')} AS {name}" for name, kind in types.items())
-    return f"if({layer}_texts IS NULL, NULL, struct({', '.join(values)})) AS {layer}"
+def _by_layer(lists: dict[str, Iterable[str]]) -> str:
+    choices = (f"WHEN '{layer}' THEN array({', '.join(map(repr, values))})" for layer, values in lists.items())
+    return f"CASE layer {' '.join(choices)} END"
 
 
-def _status(layer: str) -> str:
-    columns = _column_types(layer)
-    declared = ", ".join(f"'{_MARK}{name}'" for name in columns)
-    repeats = f"filter(names, (name, place) -> array_position(names, name) <= place AND name IN ({declared}))"
-    misfits = (f"{layer}_texts.{name} IS NOT NULL AND {layer}.{name} IS NULL" for name in columns)
-    return f"""WHEN '{layer}' THEN CASE
-                   WHEN given IS NULL OR size(array_distinct(names)) < size(names) AND size({repeats}) > 0
-                       THEN 'malformed'
-                   WHEN array_contains(array({", ".join(misfits)}), true) THEN 'bad_type'
-                   WHEN {layer}.objectid IS NULL OR {layer}.globalid IS NULL THEN 'no_id'
-                   ELSE 'ok' END"""
+def _status() -> str:
+    """Every table begins with its two ids."""
+    repeats = "filter(names, (name, place) -> array_position(names, name) <= place AND array_contains(columns, name))"
+    fits = f"CASE kind {' '.join(f"WHEN '{kind}' THEN {test}" for kind, test in _FITS.items())} END"
+    return f"""CASE WHEN columns IS NULL THEN 'unknown_layer'
+                    WHEN given IS NULL OR size({repeats}) > 0 THEN 'malformed'
+                    WHEN array_contains(zip_with(cells, kinds, (v, kind) -> v IS NULL OR {fits}), false) THEN 'bad_type'
+                    WHEN cells[0] IS NULL OR cells[1] IS NULL THEN 'no_id'
+                    ELSE 'ok' END"""

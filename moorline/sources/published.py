@@ -75,7 +75,7 @@ class PublishedTable(Address):
 
     def read(self) -> DataFrame:
         # A target may still hold the table as numbered versions, which the next exchange moves to the history.
-        is_plain = self.exists() and not self._files.exists()
+        is_plain = self.exists() and ((self.path / NOTE).exists() or not self._files.exists())
         return self._files.load([str(self.path)]) if is_plain else self._files.read()
 
     def note(self) -> dict:

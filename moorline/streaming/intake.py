@@ -153,8 +153,7 @@ def stream_daily_submissions(
             new_forms.write.format("noop").mode("append").save()
             return
         arrived = materialize(summed(as_counts(new_forms)))
-        standing = join_on(daily.read_for(arrived), arrived.select(*day), day, "left_semi")
-        daily.upsert(summed(stack([standing, arrived])), batch=batch)
+        daily.upsert(summed(stack([daily.read_for(arrived, exact=True), arrived])), batch=batch)
 
     follow(forms, folder, "daily_submissions", store, pace, mode="update")
     return daily.read()

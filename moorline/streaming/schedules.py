@@ -1,23 +1,22 @@
 """Streams that keep retrieval schedules and alerts current as records arrive.
 
-Visits are a fixed table here, as they stand when the stream starts: a record whose visit is unknown when it
+Visits are a fixed table here, read anew only when a stream is restarted. A record whose visit is unknown when it
 arrives is left out.
 """
 
 from datetime import datetime
-from functools import partial
-from operator import call
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moorline.families import FAMILIES, UTR, Family
+from moorline.families import FAMILIES, UTR
 from moorline.functions.times import moment
 from moorline.operators.joins import compare_rows, stack
 from moorline.operators.latest import latest_per_key, recency
 from moorline.operators.schedule import DEFAULT_AS_OF, retrieval_date, with_urgency
 from moorline.plans.changes import MooringState
-from moorline.plans.current import keyed_records, stored_places
+from moorline.plans.current import keyed_records, stored_places, visit_places
 from moorline.plans.fleet import DEPLOYMENT, common_columns, link_to_visits
 from moorline.session import side_by_side
 from moorline.sources.buckets import BucketedTable, KeyedTable
@@ -43,12 +42,11 @@ def stream_fleet_schedule(
     """
     folder = target_folder(spark, target)
     export = Export(spark, source)
-
-    def stream_of(family: Family) -> DataFrame:
-        return common_columns(family, export.stream(family.table, pace.max_files))
-
-    openings = [partial(stored_places, export, folder / "_fleet_schedule")]
-    places, *streams = side_by_side(spark, call, openings + [partial(stream_of, family) for family in FAMILIES])
+    all_places = visit_places(export.read("visits"))
+    bucketed_places = cache(partial(stored_places, export, folder / "_fleet_schedule"))
+    streams = side_by_side(
+        spark, lambda family: common_columns(family, export.stream(family.table, pace.max_files)), FAMILIES
+    )
     arrivals = stack(streams).withColumn("retrieval_date", retrieval_date("anchor_date"))
     shown = ["objectid", "site", "deployment", "retrieval_date"]
 
@@ -57,17 +55,17 @@ def stream_fleet_schedule(
         return latest_per_key(identified.select(*DEPLOYMENT, *shown, "editdate"), DEPLOYMENT)
 
     needed = ["family", "objectid", "parentglobalid", "own_key", "deployment", "retrieval_date", "editdate"]
-    schedule = KeyedTable(folder / "live_schedule", newest(arrivals, places.nothing()).schema, DEPLOYMENT)
+    schedule = KeyedTable(folder / "live_schedule", newest(arrivals, all_places).schema, DEPLOYMENT)
 
     def store(records: DataFrame, batch: int) -> None:
-        arrived = newest(records, places.read_for(records))
         if schedule.exists():
-            arrived = materialize(arrived)
+            arrived = materialize(newest(records, bucketed_places().read_for(records)))
             standing = schedule.read_for(arrived).select(*DEPLOYMENT, recency().alias("standing"))
             rivals = arrived.join(standing, DEPLOYMENT, "left")
             schedule.upsert(rivals.where(F.isnull("standing") | (recency() > F.col("standing"))), batch=batch)
         else:
-            schedule.replace(arrived, batch=batch)
+            # The first batch is the backlog, which needs nearly all visits anyway.
+            schedule.replace(newest(records, all_places), batch=batch)
 
     follow(arrivals.select(*needed), folder, "fleet_schedule", store, pace)
     return with_urgency(schedule.read(), as_of).select(*DEPLOYMENT, *shown, "Retrieval_Clas")
@@ -145,9 +143,8 @@ def stream_overdue_alerts(
     def store(records: DataFrame, batch: int) -> None:
         arrived = materialize(activation_spans(records, places.read_for(records)))
         append_batch({spans: arrived}, batch)
-        touched = arrived.select("unique_id")
-        old = alerts.read_for(touched).join(touched, "unique_id", "left_semi")
-        new = uncleared_activations(spans.read_for(touched).join(touched, "unique_id", "left_semi"))
+        old = alerts.read_for(arrived, exact=True)
+        new = uncleared_activations(spans.read_for(arrived, exact=True))
         alerts.apply(compare_rows(old, new, alert), batch=batch)
 
     follow(arrivals, folder, "overdue_alerts", store, pace)

@@ -84,6 +84,8 @@ def test_only_a_batch_that_proves_small_is_broadcast(spark, half_under_one_key,
     assert plan.index("BroadcastHashJoin") < plan.index("FileScan") < plan.index("Exchange"), "the table must stay put"
     unfiltered = table.read_for(half_under_one_key, max_bytes=1000)
     assert "Broadcast" not in final_plan(unfiltered) and unfiltered.count() == ROWS
+    exact = table.read_for(half_under_one_key.where("id < 500"), exact=True, max_bytes=1000)
+    assert "Broadcast" not in final_plan(exact) and exact.count() == 500
 
 
 def test_older_records_are_dropped_before_the_shuffle_by_key(spark, typical):

@@ -116,6 +116,7 @@ def test_records_that_go_on_waiting_are_neither_read_nor_written_again(spark, tm
 @pytest.mark.parametrize("job", [schedules.stream_fleet_schedule, schedules.stream_overdue_alerts])
 def test_visits_are_stored_once_and_a_batch_looks_up_only_its_own(spark, tmp_path, target, job):
     inbox = Inbox(tmp_path / "source", visits=list(map(visit, range(100))))
+    job(spark, inbox.source, target)
     for number in (1, 2):
         inbox.deliver("utr_records", [mooring(number, str(number), acoustic_activation_date=datetime(2020, 1, 1))])
         with buckets_opened() as opened:
