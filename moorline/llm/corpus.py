@@ -29,7 +29,8 @@ def documents_for(chosen: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
 
     Texts are shuffled once, and a row that is repeated leaves each input partition only once.
     """
-    keyed = docs.select(key, F.struct("*").alias("document"))
+    # With the very same type on both sides, the join needs no cast and can use the window's shuffle.
+    keyed = docs.select(key.cast(chosen.schema["identity"].dataType).alias("identity"), F.struct("*").alias("document"))
     place = F.row_number().over(Window.partitionBy("identity").orderBy(F.lit(0)))
     single = keyed.withColumn("place", place).where("place = 1")
     return single.join(chosen.select("identity"), "identity").select("document.*")

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -5,7 +7,7 @@ import corpus_pipeline
 from moorline.llm import settings as production
 from moorline.llm.encoding import tokenizer_file
 from moorline.sources.scratch import materialize
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, final_plan, settings
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -39,6 +41,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, typical):
     assert packed.n_tokens.sum() == tokens.sum() > 0.99 * 1024 * len(packed)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix_sources])
+def test_whole_documents_are_shuffled_only_once(spark, typical, stage):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(stage(spark, spark.read.parquet(f"{typical}/documents.parquet"), typical))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?identity", plan)) == 2, "once for each side of the join"
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert sequences.isEmpty() and "input_ids" in sequences.columns
