@@ -14,13 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from moorline.llm.tasks import binary_array, bytes_of, text_column
 
-_REMEMBERED_WORDS = 1_200_000
-_LONGEST_REMEMBERED_BYTES = 40
+_REMEMBERED_BYTES = 40 << 20
 
 # Splitting patterns that never join a word to the space, full stop or comma after it.
 _WORD_PATTERNS = (
@@ -62,20 +62,33 @@ class Encoder:
         self._by_word = _splits_into_words(json.loads(self._definition))
         highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
+        self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         data, text_bounds = bytes_of(texts)
         cuts = _word_cuts(data, text_bounds) if self._by_word else text_bounds
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        word_ids = pa.array(list(map(self._memory.__getitem__, distinct)), pa.binary())
-        encoded, word_bounds = bytes_of(word_ids.take(words.indices))
+        encoded, word_bounds = bytes_of(self._recall(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // self.dtype.itemsize
         return np.insert(encoded.view(self.dtype), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full memory keeps its older half, which holds the common words."""
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            older = slice(len(self._words) // 2)
+            self._words, self._word_ids = self._words[older], self._word_ids[older]
+        asked_at = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_at.drop_null().to_numpy()] = np.flatnonzero(asked_at.is_valid().to_numpy(zero_copy_only=False))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = pa.array(list(map(self._ask_library, new.to_numpy(zero_copy_only=False))), pa.binary())
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, new_ids])
+        return self._word_ids.take(places)
+
     @cached_property
-    def _memory(self) -> "_Memory":
+    def _ask_library(self) -> Callable[[bytes], bytes]:
         tokenizer, width = Tokenizer.from_str(self._definition), self.dtype.char
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -88,22 +101,7 @@ class Encoder:
                 return array(width, [token.id for token in tokenize(text.translate(spelling))]).tobytes()
             return array(width, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-        return _Memory(ids_of)
-
-
-class _Memory(dict):
-    """The ids of words, worked out when first asked for. A memory that is full starts afresh."""
-
-    def __init__(self, ids_of: Callable[[bytes], bytes]):
-        self._ids_of = ids_of
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids_of(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+        return ids_of
 
 
 def token_count(text: Column | str, encoder: Encoder) -> Column:

@@ -2,10 +2,11 @@
 
 import zlib
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moorline.llm import settings
@@ -18,11 +19,14 @@ from moorline.llm.mixing import draw_mixture
 from moorline.llm.packing import pack_documents
 from moorline.llm.simhash import near_duplicate_groups
 from moorline.llm.surrogates import pseudonymize
-from moorline.llm.tasks import arrow_column
+from moorline.llm.tasks import arrow_column, bytes_of
 from moorline.llm.token_store import write_token_store
 from moorline.llm.word_pieces import PieceAutomaton, count_pieces
 from moorline.sources.scratch import target_folder
 
+# Checksums take the ids as little-endian 32-bit integers, whatever width they are stored in.
+_CHECKED_AS = "<u4"
+
 
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """The draws of documents that bring domains, languages and sources to their target weights."""
@@ -35,7 +39,7 @@ def stored_token_ids(spark: SparkSession, source: str, target: str | None = None
     folder = str(target_folder(spark, target) / "tokens")
     encoder = settings.encoder(settings.STORE_TOKENIZER)
     store = write_token_store(read_table(spark, source, "documents"), folder, encoder)
-    return store.look_up(store.doc_ids(spark)).withColumn("ids_crc32", _checksum(store.dtype)).drop("ids")
+    return store.look_up(store.doc_ids(spark), _CHECKED_AS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -74,8 +78,8 @@ def pseudonymized_texts(spark: SparkSession, source: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     packing = pack_documents(read_table(spark, source, "documents"), settings.encoder(), settings.SEQUENCE_TOKENS)
-    pieces = packing.pieces.withColumn("ids_crc32", _checksum(packing.dtype)).drop("ids")
-    return pieces.join(packing.places, "piece_key").drop("piece_key")
+    pieces = packing.pieces.withColumn("ids_crc32", arrow_column(partial(_crc32, packing.dtype), "bigint", "ids"))
+    return pieces.drop("ids").join(packing.places, "piece_key").drop("piece_key")
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -85,10 +89,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "host", "host_rejected")
 
 
-def _checksum(dtype: np.dtype | str) -> Column:
-    """The CRC-32 of ``ids`` as little-endian 32-bit integers, whatever width they are stored in."""
-    return arrow_column(partial(_crc32, dtype), "bigint", "ids")
-
-
-def _crc32(dtype: np.dtype | str, payloads: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(np.frombuffer(ids.as_buffer(), dtype).astype("<u4")) for ids in payloads], pa.int64())
+def _crc32(dtype: np.dtype, payloads: pa.Array) -> pa.Array:
+    data, bounds = bytes_of(payloads)
+    widened, bounds = data.view(dtype).astype(_CHECKED_AS), (bounds // dtype.itemsize).tolist()
+    return pa.array([zlib.crc32(widened[start:end]) for start, end in pairwise(bounds)], pa.int64())

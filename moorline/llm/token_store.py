@@ -15,6 +15,7 @@ import json
 import zlib
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -38,6 +39,7 @@ from moorline.llm.tasks import (
     text_slices,
     valid_text,
 )
+from moorline.session import shuffle_partitions
 from moorline.sources.paths import SharedPath
 
 _MANIFEST = "store.json"
@@ -45,6 +47,7 @@ _ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("offset", "<u8"),
 
 # Reads this close together become one request, of about the second size at most.
 _READ_GAP_BYTES, _READ_BYTES = 64 << 10, 8 << 20
+_IDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -69,29 +72,33 @@ class TokenStore:
         (entry,) = self._entries(zlib.crc32(key) % len(self.index), [key])
         if not entry["n_tokens"]:
             raise KeyError(doc_id)
-        (payload,) = self._payloads(entry["shard"], entry["offset"][None], entry["n_tokens"][None])
-        return np.frombuffer(payload, self.dtype)
+        return self._payloads(entry["shard"], entry["offset"][None], entry["n_tokens"][None])[0]
 
     def doc_ids(self, spark: SparkSession) -> DataFrame:
         """The ``doc_id`` of every stored row."""
         return spark.read.parquet(f"{self.uri}/contents").select("doc_id")
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
+    def look_up(self, wanted: DataFrame, dtype: str | None = None) -> DataFrame:
         """For each row's ``doc_id``: ``start`` among all ids of the store, ``n_tokens``, and the raw ``ids``.
 
-        All three are null for a null or unknown key. Keys are grouped by index part and then by shard, so
-        that each file is read by few tasks and in order. The ids themselves are never shuffled.
+        The ids are of the store's type, or widened to ``dtype``. All three are null for a null or unknown key.
+        Keys are grouped by index part and then by shard, so that each file is read in long stretches. The ids
+        themselves are never shuffled.
         """
-        shared = wanted.sparkSession.sparkContext.broadcast(self)
+        spark = wanted.sparkSession
+        shared = spark.sparkContext.broadcast(self)
         keys = wanted.select("doc_id", _key().alias("key"), _part(len(self.index)).alias("part"))
         layout = "shard bigint, offset bigint, n_tokens bigint"
         entry = arrow_column(lambda *columns: shared.value._resolve(*columns), layout, "part", "key")
-        by_part = keys.repartitionByRange("part", "key", F.monotonically_increasing_id()).sortWithinPartitions("part")
-        found = by_part.select("doc_id", entry.alias("entry"), F.spark_partition_id().alias("task"))
-        stretch = F.expr(f"if(n_tokens = 0, task, offset DIV {_READ_BYTES:d})")
-        in_order = found.select("doc_id", "task", "entry.*").repartition("shard", stretch)
-        schema = f"{keys.select('doc_id').schema.toNullable().toDDL()}, start bigint, n_tokens bigint, ids binary"
-        return map_batches(in_order.sortWithinPartitions("shard", "offset"), lambda b: shared.value._fetch(b), schema)
+        by_part = keys.withColumn("task", F.spark_partition_id()).repartitionByRange("part", "key", "task")
+        found = by_part.sortWithinPartitions("part").select("doc_id", "task", entry.alias("entry"))
+
+        # These narrow rows stand for all the ids, so Spark must not merge their partitions for being small.
+        stretch = F.expr(f"if(n_tokens = 0, task, offset DIV {_IDS_AT_ONCE:d})")
+        dealt = found.select("doc_id", "task", "entry.*").repartition(shuffle_partitions(spark), "shard", stretch)
+        schema = f"{_id_column(wanted)}, start bigint, n_tokens bigint, ids binary"
+        in_order = dealt.sortWithinPartitions("shard", "offset")
+        return map_batches(in_order, lambda batches: shared.value._fetch(batches, dtype), schema)
 
     def _entries(self, part: int, keys: list[bytes]) -> np.ndarray:
         """The index entries of keys of one part; all zero for a key that is not stored."""
@@ -104,10 +111,11 @@ class TokenStore:
         entries[entries["fingerprint"] != hashes[:, 1]] = 0
         return entries
 
-    def _payloads(self, shard: int, offsets: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    def _payloads(self, shard: int, offsets: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         width = np.dtype(self.dtype).itemsize
         starts, sizes = offsets.astype(np.int64) * width, counts.astype(np.int64) * width
-        return _read_ranges(f"{self.uri}/{self.shards[shard][0]}", starts, sizes)
+        payloads = _read_ranges(f"{self.uri}/{self.shards[shard][0]}", starts, sizes)
+        return [np.frombuffer(payload, self.dtype) for payload in payloads]
 
     def _resolve(self, parts: pa.Array, keys: pa.Array) -> pa.Array:
         parts, entries = parts.fill_null(-1).to_numpy(), np.zeros(len(keys), _ENTRY)
@@ -117,15 +125,16 @@ class TokenStore:
         names = _ENTRY.names[1:]
         return pa.StructArray.from_arrays([entries[name].astype(np.int64) for name in names], names)
 
-    def _fetch(self, batches: Batches) -> Batches:
+    def _fetch(self, batches: Batches, dtype: str | None) -> Batches:
         shard_starts = bounds_of([size for _, size in self.shards])
         for whole in batches:
-            for batch in (whole[lot] for lot in bounded_runs(whole["n_tokens"].to_numpy(), _READ_BYTES // 4)):
+            for batch in (whole[lot] for lot in bounded_runs(whole["n_tokens"].to_numpy(), _IDS_AT_ONCE)):
                 shards, offsets, counts = (batch[name].to_numpy() for name in _ENTRY.names[1:])
                 missing, ids = counts == 0, [None] * len(batch)
                 for run in equal_runs(np.where(missing, -1, shards)):
                     if not missing[run.start]:
-                        ids[run] = self._payloads(shards[run.start], offsets[run], counts[run])
+                        stored = self._payloads(shards[run.start], offsets[run], counts[run])
+                        ids[run] = [payload.astype(dtype or self.dtype).tobytes() for payload in stored]
                 starts, counts = (pa.array(values, mask=missing) for values in (shard_starts[shards] + offsets, counts))
                 columns = [batch["doc_id"], starts, counts, pa.array(ids, pa.binary())]
                 yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
@@ -141,12 +150,13 @@ def write_token_store(docs: DataFrame, folder: str, encoder: Encoder, keys_per_p
     spark = docs.sparkSession
     root = SharedPath(spark, folder)
     uri = root.qualified()
-    rows = docs.select("doc_id", valid_text("text").alias("text"), F.monotonically_increasing_id().alias("row"))
+    rows = docs.select("doc_id", "text", F.spark_partition_id().alias("origin"))
     order = ["doc_id", F.xxhash64("text")]
-    in_order = rows.repartitionByRange(*order, "row").sortWithinPartitions(*order).drop("row")
-    layout = "task int, file string, offset bigint, n_tokens bigint"
+    # The origin lets even the copies of a single row spread over several shards.
+    in_order = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
+    texts = in_order.select("doc_id", valid_text("text").alias("text"))
     write = partial(_write_shard, uri, spark.sparkContext.broadcast(encoder))
-    written = map_batches(in_order, write, f"{rows.select('doc_id').schema.toNullable().toDDL()}, {layout}")
+    written = map_batches(texts, write, f"{_id_column(docs)}, task int, file string, offset bigint, n_tokens bigint")
     written.write.parquet(f"{uri}/contents")
 
     # One row comes back for each file, never one for each document.
@@ -170,6 +180,10 @@ def write_token_store(docs: DataFrame, folder: str, encoder: Encoder, keys_per_p
     return TokenStore.open(uri)
 
 
+def _id_column(rows: DataFrame) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
+
+
 def _key() -> Column:
     return F.col("doc_id").cast("string").cast("binary")
 
@@ -183,12 +197,12 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
 
 
 def _write_shard(uri: str, encoder: Broadcast, batches: Batches) -> Batches:
-    batch = next(batches, None)
-    if batch is None:
+    first = next(batches, None)
+    if first is None:
         return
     name, size = f"shards/{TaskContext.get().partitionId():06d}-{uuid4().hex}.bin", 0
     with _create(f"{uri}/{name}") as shard:
-        while batch is not None:
+        for batch in chain([first], batches):
             counts = []
             for texts in text_slices(batch["text"]):
                 ids, bounds = encoder.value.encode(texts)
@@ -198,7 +212,7 @@ def _write_shard(uri: str, encoder: Broadcast, batches: Batches) -> Batches:
             task = np.full(len(batch), TaskContext.get().partitionId(), np.int32)
             columns = [batch["doc_id"], task, pa.repeat(name, len(batch)), bounds[:-1], np.diff(bounds)]
             yield pa.record_batch(columns, names=["doc_id", "task", "file", "offset", "n_tokens"])
-            size, batch = bounds[-1], next(batches, None)
+            size = bounds[-1]
 
 
 def _write_index_part(uri: str, tasks: np.ndarray, part: pa.Table) -> pa.Table:
