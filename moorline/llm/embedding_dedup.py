@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moorline.llm.cliques import crowded_nodes, tight_cliques
 from moorline.llm.clusters import spanning_links, with_cluster, with_component_id
 from moorline.llm.lattice import LatticeHash, table_of
 from moorline.llm.tasks import Batches, map_batches
-from moorline.llm.tiles import TILE_SIZE, close_pairs, deal_into_tiles, gather
+from moorline.llm.tiles import TILE_SIZE, attendance, close_pairs, deal_into_tiles, gather
 from moorline.operators.joins import join_on
 from moorline.sources.scratch import materialize
 
@@ -19,7 +20,7 @@ _HAS_DIRECTION = "forall(embedding, x -> abs(x) < double('infinity')) AND exists
 
 _VECTORS_AT_ONCE = 2048
 
-# What a lot of verified pairs comes down to. A row either links a to b, or gives a that many more partners.
+# What a lot of verified pairs comes down to. A row links a to b, and gives a that many more partners.
 _FINDINGS = "a bigint, b bigint, partners bigint"
 
 
@@ -33,7 +34,11 @@ def embedding_groups(
     vectors are searched for once, and always link; so do repeated rows, which each keep their result row.
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, nor do vectors
     of different lengths. A null id names a component only if it holds no other id.
+
+    In a cell with over ``tile_size`` vectors, those near its centre are linked as a clique, in linear time.
     """
+    if not -1 <= min_cosine <= 1:
+        raise ValueError(f"min_cosine must be from -1 to 1, not {min_cosine}")
     rows = vectors.selectExpr("vec_id", f"if({_HAS_DIRECTION}, embedding, NULL) AS vector")
     # Vectors are slow to sort, so a hash goes before them in every key.
     usable = rows.where("vector IS NOT NULL").withColumn("hash", F.xxhash64("vector"))
@@ -43,9 +48,16 @@ def embedding_groups(
     def cells(probed: bool) -> DataFrame:
         return map_batches(nodes.select("node", "vector"), partial(_cells, hashing, probed), "cell bigint, node bigint")
 
-    seats = deal_into_tiles(cells(probed=False), cells(probed=True), tile_size)
-    tiles = gather(seats.join(nodes, "node"), ["vector", "copies"], apart=[F.size("vector")])
-    findings = materialize(map_batches(tiles, partial(_verify, hashing, min_cosine), _FINDINGS))
+    present = attendance(cells(probed=False), cells(probed=True))
+    crowds = crowded_nodes(present, tile_size).join(nodes, "node").select("node", "cell", "copies", "vector")
+    crowds = map_batches(crowds, _as_units, "node bigint, cell bigint, copies bigint, unit array<double>")
+    cliques = tight_cliques(materialize(crowds), min_cosine)
+
+    carried = nodes.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    seats = deal_into_tiles(present, tile_size, cliques).join(carried, "node")
+    tiles = gather(seats, ["vector", "copies", "clique"], apart=[F.size("vector")])
+    verified = materialize(map_batches(tiles, partial(_verify, hashing, min_cosine), _FINDINGS))
+    findings = verified.union(cliques.select("node", "clique", "partners"))
 
     partners = findings.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     clustered = with_cluster(nodes.join(partners, "node", "left"), "node", findings.where("a != b"))
@@ -69,6 +81,13 @@ def _by_length(batch: pa.RecordBatch, vectors: pa.ListArray) -> Batches:
     return (batch.filter(pc.equal(lengths, length)) for length in lengths.unique())
 
 
+def _as_units(batches: Batches) -> Batches:
+    for mixed in batches:
+        for batch in _by_length(mixed, mixed["vector"]):
+            units = pa.ListArray.from_arrays(batch["vector"].offsets, _units(batch["vector"]).ravel())
+            yield batch.drop_columns("vector").append_column("unit", units)
+
+
 def _cells_of(hashing: LatticeHash, units: np.ndarray, table: int) -> np.ndarray:
     starts = range(0, len(units), _VECTORS_AT_ONCE)
     return np.vstack([hashing.cells(units[start : start + _VECTORS_AT_ONCE], table) for start in starts])
@@ -85,16 +104,16 @@ def _cells(hashing: LatticeHash, probed: bool, batches: Batches) -> Batches:
 
 
 def _verify(hashing: LatticeHash, min_cosine: float, batches: Batches) -> Batches:
-    def is_close(units: np.ndarray, residents: np.ndarray, visitors: np.ndarray) -> np.ndarray:
-        return units[residents] @ units[visitors].T >= min_cosine
+    def is_close(units: np.ndarray, cliques: np.ndarray, residents: np.ndarray, visitors: np.ndarray) -> np.ndarray:
+        return (units[residents] @ units[visitors].T >= min_cosine) & (cliques[residents, None] != cliques[visitors])
 
     for mixed in batches:
         for batch in _by_length(mixed, pc.list_element(mixed["members"], 0).field("vector")):
             members = batch["members"].flatten()
-            nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
+            nodes, copies, cliques = (members.field(name).to_numpy() for name in ("node", "copies", "clique"))
             tables = np.repeat(table_of(batch["cell"].to_numpy()), pc.list_value_length(batch["members"]))
             units = _units(members.field("vector"))
-            for left, right in close_pairs(batch["members"], partial(is_close, units)):
+            for left, right in close_pairs(batch["members"], partial(is_close, units, cliques)):
                 left, right = _first_meetings(hashing, units, nodes, tables, left, right)
                 partners = np.bincount(np.r_[left, right], copies[np.r_[right, left]]).astype(np.int64)
                 linked = np.flatnonzero(partners)

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from moorline.llm.clusters import spanning_links, with_cluster, with_component_id
 from moorline.llm.corpus import documents_for, identity
 from moorline.llm.tasks import Batches, map_batches, text_column
-from moorline.llm.tiles import TILE_SIZE, close_pairs, deal_into_tiles, gather
+from moorline.llm.tiles import TILE_SIZE, attendance, close_pairs, deal_into_tiles, gather
 from moorline.operators.latest import first_per_key
 from moorline.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def hamming_clusters(
     # Closeness is mutual, so of two cells only the higher one looks up the lower.
     flipped = homes.withColumn("flips", F.explode(ball)).where("cell ^ flips < cell")
     probes = flipped.selectExpr("node", "cell ^ flips AS cell")
-    tiles = gather(deal_into_tiles(homes, probes, tile_size))
+    tiles = gather(deal_into_tiles(attendance(homes, probes), tile_size))
     links = map_batches(tiles, partial(_verified_links, max_distance), "a bigint, b bigint")
     return with_cluster(rows, "fingerprint", materialize(links))
 

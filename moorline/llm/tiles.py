@@ -20,24 +20,46 @@ TILE_SIZE = 512
 _PAIRS_AT_ONCE = 1 << 18
 
 
-def deal_into_tiles(homes: DataFrame, probes: DataFrame, tile_size: int) -> DataFrame:
+def attendance(homes: DataFrame, probes: DataFrame) -> DataFrame:
+    """Every ``node`` at each inhabited ``cell``, and whether that is its ``home``. Both inputs have the first two."""
+    homes = homes.select("cell", "node", F.lit(True).alias("home"))
+    hits = join_on(probes, homes.select("cell").distinct(), ["cell"], "left_semi")
+    return materialize(homes.unionByName(hits.select("cell", "node", F.lit(False).alias("home"))))
+
+
+def deal_into_tiles(present: DataFrame, tile_size: int, cliques: DataFrame | None = None) -> DataFrame:
     """The seats at all tiles: ``cell``, ``tile``, ``node``, and whether it is ``resident`` or ``visitor``.
 
-    Both inputs have ``cell`` and ``node``. Cells in which no two nodes meet are left out.
+    ``present`` is the ``attendance``. Cells in which no two nodes meet are left out. ``cliques`` may give a
+    ``node`` a ``clique``, whose members need not meet. The largest clique of a cell then gets the last blocks
+    to itself, and no tile is made of two such blocks, so its seats grow with its size and not with the square.
     """
-    homes = homes.select("cell", "node", F.lit(True).alias("home"))
-    hits = join_on(probes, homes.select("cell").distinct(), ["cell"], "left_semi")
-    present = materialize(homes.unionByName(hits.select("cell", "node", F.lit(False).alias("home"))))
+    present = present.withColumn("settled", F.lit(False)) if cliques is None else _with_settled(present, cliques)
+
+    def blocks(members: str) -> Column:
+        return F.ceil(F.count_if(F.expr(members)) / tile_size)
+
+    def block(side: str) -> Column:
+        spread = f"pmod(xxhash64(node), if(settled, {side} - open_{side}, open_{side}))"
+        return F.expr(f"if(settled, open_{side}, 0) + {spread}")
+
     grids = present.groupBy("cell").agg(
-        F.expr("count(*) AS nodes"),
-        F.expr(f"ceil(count_if(home) / {tile_size:d}) AS height"),
-        F.expr(f"ceil(count(*) / {tile_size:d}) AS width"),
+        F.count("*").alias("nodes"),
+        blocks("home AND NOT settled").alias("open_height"),
+        blocks("NOT settled").alias("open_width"),
+        (blocks("home AND NOT settled") + blocks("home AND settled")).alias("height"),
+        (blocks("NOT settled") + blocks("settled")).alias("width"),
     )
-    placed = join_on(present, grids.where("nodes > 1"), ["cell"]).selectExpr(
-        "*", "if(home, pmod(xxhash64(node), height), -1) AS y", "pmod(xxhash64(node), width) AS x"
+    placed = join_on(present, grids.where("nodes > 1 AND open_width > 0"), ["cell"]).withColumns(
+        {
+            "y": F.when(F.col("home"), block("height")).otherwise(-1),
+            "x": block("width"),
+            "down": F.expr("if(settled, open_height, height)"),
+            "across": F.expr("if(settled, open_width, width)"),
+        }
     )
-    own_column = "sequence(x, x + (height - 1) * width, width)"
-    own_row = "if(home, sequence(y * width, y * width + width - 1), array())"
+    own_column = "if(down > 0, sequence(x, x + (down - 1) * width, width), array())"
+    own_row = "if(home, sequence(y * width, y * width + across - 1), array())"
     seats = placed.selectExpr("*", f"explode(array_union({own_column}, {own_row})) AS tile")
     return seats.selectExpr("cell", "tile", "node", "tile DIV width = y AS resident", "tile % width = x AS visitor")
 
@@ -71,3 +93,12 @@ def close_pairs(
             left, right = map(np.concatenate, zip(*found))
             yield left[left != right], right[left != right]
             found, count = [], 0
+
+
+def _with_settled(present: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Add ``settled``, true for the members of the clique that has the most nodes at the cell."""
+    cliques = cliques.select("node", "clique")
+    sizes = present.join(cliques, "node").groupBy("cell", "clique").count()
+    largest = materialize(sizes.groupBy("cell").agg(F.max(F.struct("count", "clique")).clique.alias("largest")))
+    marked = join_on(present.join(cliques, "node", "left"), largest, ["cell"], "left")
+    return marked.selectExpr(*present.columns, "coalesce(clique = largest, false) AS settled")

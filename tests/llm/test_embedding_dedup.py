@@ -20,6 +20,13 @@ def at_cosine(dice: np.random.Generator, units: np.ndarray, cosine: float) -> np
     return cosine * units + np.sqrt(1 - cosine**2) * sideways
 
 
+def brute_force(stored: np.ndarray) -> list[tuple]:
+    exact = unit(stored.astype(np.float64))
+    linked = exact @ exact.T >= 0.95
+    groups = linked_groups(range(len(stored)), np.argwhere(linked).tolist())
+    return [(row, int(linked[row].sum()) - 1, min(group), row == min(group)) for group in groups for row in group]
+
+
 def test_decoding_finds_the_closest_lattice_point():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = nearest_point(points)
@@ -36,13 +43,19 @@ def test_crowds_chains_and_copies_match_brute_force(spark):
         chain.append(at_cosine(dice, chain[-1], 0.968))
     crowd, too_far = at_cosine(dice, singles[[0] * 200], 0.99), at_cosine(dice, singles[100:], 0.9499)
     stored = np.vstack([singles, crowd, chain, too_far, crowd[:5], 3 * singles[[2, 2]]]).astype(np.float32)
-
-    exact = unit(stored.astype(np.float64))
-    linked = exact @ exact.T >= 0.95
-    groups = linked_groups(range(len(stored)), np.argwhere(linked).tolist())
-    expected = [(row, int(linked[row].sum()) - 1, min(group), row == min(group)) for group in groups for row in group]
     with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
-        assert_rows(embedding_groups(vectors(spark, enumerate(stored.tolist())), tile_size=32), expected)
+        assert_rows(embedding_groups(vectors(spark, enumerate(stored.tolist())), tile_size=32), brute_force(stored))
+
+
+def test_cliques_with_a_fringe_and_a_rival_match_brute_force(spark):
+    dice = np.random.default_rng(3)
+    centre = unit(dice.normal(size=(1, 64)))
+    rival = at_cosine(dice, centre, 0.98)
+    rings = [(centre, 250, 0.9999), (centre, 40, 0.986), (centre, 10, 0.93), (rival, 60, 0.9999)]
+    stored = np.vstack([at_cosine(dice, middle[[0] * count], cosine) for middle, count, cosine in rings])
+    stored = np.vstack([stored, stored[::25]]).astype(np.float32)
+    found = embedding_groups(vectors(spark, enumerate(stored.tolist())), hashing=LatticeHash(tables=24), tile_size=48)
+    assert_rows(found, brute_force(stored))
 
 
 def test_recall_at_the_very_threshold_and_what_probing_adds(spark):
