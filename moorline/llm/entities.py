@@ -13,20 +13,35 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
-from moorline.llm.names import GENDER_OF_GIVEN_NAME, SCRIPTS, TITLES
+from moorline.llm.names import (
+    GENDER_OF_GIVEN_NAME,
+    SCRIPTS,
+    STREET_ENDINGS,
+    STREET_PARTICLES,
+    STREET_WORDS_AFTER,
+    STREET_WORDS_BEFORE,
+    TITLES,
+)
 from moorline.llm.tasks import text_column
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTETS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
+_BASE64 = "[A-Za-z0-9+/]"
+_PLACE = "[A-ZÀ-Þ][a-zß-ÿ]{1,30}"
+_LED_STREET = rf"(?:{STREET_WORDS_BEFORE})(?:\ (?:{STREET_PARTICLES})){{0,2}}(?:\ {_PLACE}){{1,3}}"
 
 # In each pattern, the named group is what gets replaced; country codes and the prefixes of keys stay.
 _CODES = re.compile(
     rf"""(?<!\w)(?:
         (?P<email>\w[\w.%+-]{{0,127}}+@(?:[\w-]{{1,63}}+\.){{1,8}}[^\W\d_]{{2,24}})
-      | (?:AKIA|gh[pousr]_|sk-|xox[abp]-
+      | BEGIN\ (?:[A-Z]{{1,12}}\ )?PRIVATE\ KEY-----\s{{1,8}}
+        (?P<private_key>{_BASE64}{{16,}}+(?:\s{{1,8}}(?:{_BASE64}{{16,}}+|{_BASE64}++(?=[=\s]{{1,10}}-----)))*+)
+      | (?i:(?:\w{{1,40}}_)?(?:secret|password|passwd))["']?\s?[:=]\s?["']
+        (?P<quoted_secret>[^\W_][^\s"']{{5,}}+)(?=["'])
+      | (?:AKIA|gh[pousr]_|sk-|xox[abp]-|eyJ
           | (?i:(?:\w{{1,40}}_)?(?:token|secret|password|passwd|(?:api|access|secret)[_-]?key))["']?\s?[:=]\s?["']?
           | Bearer\ )
-        (?P<secret>(?=[A-Za-z_+/-]{{0,64}}[0-9])[A-Za-z0-9_+/-]{{8,}})
+        (?P<secret>(?=[A-Za-z_+/-]{{0,64}}[0-9])[A-Za-z0-9_+/-]{{8,}}(?:\.[A-Za-z0-9_-]{{16,}}){{0,4}})
       | (?P<hex_secret>(?=[0-9]{{0,64}}[A-Fa-f])(?=[A-Fa-f]{{0,64}}[0-9])[0-9A-Fa-f]{{32,}}+)
       | (?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:\ ?[A-Z0-9]{{4}}){{3,7}}(?:\ ?[0-9]{{1,3}})?)
       | (?<![0-9]\.)(?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.[0-9])
@@ -35,10 +50,12 @@ _CODES = re.compile(
       | (?<![0-9]\.)(?P<card>[0-9]{{4}}(?:[ -]?[0-9]{{4}}){{3}}|3[47][0-9]{{2}}[ -]?[0-9]{{6}}[ -]?[0-9]{{5}})
       | (?:\+?1[ .-]?)?(?P<phone>(?:\([0-9]{{3}}\)\s?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}})
       | \+(?:[0-9]{{1,3}}[ .-]|[0-9])(?P<world_phone>\(?[0-9](?:[ .()-]{{0,2}}[0-9]){{6,12}})
+      | (?P<street>[0-9]{{1,5}}(?:(?:\ {_PLACE}){{1,3}}\ (?:{STREET_WORDS_AFTER})|,?\ {_LED_STREET})
+          | (?:{_PLACE}(?:{STREET_ENDINGS})|{_LED_STREET},?)\ [0-9]{{1,3}})
     )(?!\w)""",
     re.VERBOSE,
 )
-_SAME_KIND = {"hex_secret": "secret", "world_phone": "phone"}
+_SAME_KIND = {"private_key": "secret", "quoted_secret": "secret", "hex_secret": "secret", "world_phone": "phone"}
 
 _NAME_PART = r"(?:[OD]['’]|Ma?c)?\p{Lu}(?:\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?|\p{Lu}{2,30})\b"
 _GIVEN = "|".join([*GENDER_OF_GIVEN_NAME, *map(str.upper, GENDER_OF_GIVEN_NAME)])
@@ -50,7 +67,7 @@ _PERSON = regex.compile(
 _CAPITALISED = regex.compile(rf"\b{_NAME_PART}")
 
 # Arrow tests a whole batch for these much faster than the patterns above can search it.
-_MAY_HOLD_CODE = "[0-9@]"
+_MAY_HOLD_CODE = r"""[0-9@]|[:=]\s?["']|PRIVATE KEY"""
 _MAY_HOLD_PERSON = rf"(?:{_TITLE}|{_GIVEN})\.? \p{{Lu}}"
 
 

@@ -60,10 +60,18 @@ SCRIPTS = {
 # Forms of address, and the gender that each shows.
 TITLES = {
     **dict.fromkeys(["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra"], "female"),
+    **dict.fromkeys(["Госпожа", "госпожа", "Κυρία", "κυρία"], "female"),
     **dict.fromkeys(["Mr", "Herr", "Monsieur", "Señor", "Sr"], "male"),
+    **dict.fromkeys(["Господин", "господин", "Κύριος", "κύριος"], "male"),
     **dict.fromkeys(["Dr", "Prof"], "any"),
 }
 
 GENDER_OF_GIVEN_NAME = {
     name: gender for script in SCRIPTS.values() for gender, names in script.given_names.items() for name in names
 }
+
+# What marks the name of a street: a word after it, a word before it, or its own ending. Particles may lead it.
+STREET_WORDS_AFTER = "Street|Avenue|Road|Lane|Drive|Boulevard"
+STREET_WORDS_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
+STREET_ENDINGS = "straße|strasse|gasse|allee"
+STREET_PARTICLES = "de|del|des|du|la"

@@ -1,16 +1,26 @@
 """Inventing a value of the same kind and format as a real one, as a function of a secret key."""
 
 import hmac
+import re
 from collections.abc import Sequence
+from ipaddress import IPv4Address, IPv4Network
 from itertools import count
 from string import ascii_lowercase, digits, hexdigits
 
-from moorline.llm.names import SCRIPTS
+from moorline.llm.names import SCRIPTS, STREET_ENDINGS, STREET_PARTICLES, STREET_WORDS_AFTER, STREET_WORDS_BEFORE
 
 # A format that has run out of free values grows by one character after every so many attempts.
 _ATTEMPTS_PER_LENGTH = 32
 # Known given names are tried this often before one is invented.
 _ATTEMPTS_AT_KNOWN_NAMES = 3
+# A private address stays in its network for this many attempts, which is until that is nearly full.
+_ATTEMPTS_IN_OWN_NETWORK = 8
+
+_PRIVATE_NETWORKS = tuple(map(IPv4Network, ("10.0.0.0/8", "127.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")))
+_STREET_PART = re.compile(
+    rf"(?P<marker>(?:{STREET_WORDS_AFTER}|{STREET_WORDS_BEFORE}|{STREET_ENDINGS}|{STREET_PARTICLES})\b)"
+    rf"|(?P<number>[0-9]+)|(?P<name>\w+?(?=(?:{STREET_ENDINGS})?\b))"
+)
 
 
 class _Dice:
@@ -46,7 +56,15 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             labels = _Dice(key, "domain", domain).like(domain.rpartition(".")[0])
             return f"{dice.like(mailbox + '0' * growth)}@{labels}.example"
         case ["ipv4"] if not growth:
-            return ".".join(str(dice.pick(range(1, limit))) for limit in (224, 255, 255, 255))
+            return _ip_address(dice, value, attempt)
+        case ["phone"] if len(grown) == 10:
+            # In North America, neither the area code nor the exchange begins with 0 or 1.
+            return f"{dice.pick(range(200, 1000))}{dice.pick(range(200, 1000))}{dice.like(value[6:])}"
+        case ["ssn"] if not growth:
+            area = dice.pick(range(1, 899))
+            return f"{area + (area >= 666):03d}{dice.pick(range(1, 100)):02d}{dice.pick(range(1, 10_000)):04d}"
+        case ["street"]:
+            return _STREET_PART.sub(lambda part: _street_part(dice, part, attempt), value)
         case ["card"]:
             body = value[0] + dice.like(grown[1:-1])
             return body + str((_luhn_remainder(value) - _luhn_remainder(body + "0")) % 10)
@@ -75,6 +93,22 @@ def written_like(original: str, kind: str, stand_in: str) -> str:
     return stand_in.title() if "_name/" in kind else stand_in
 
 
+def _ip_address(dice: _Dice, value: str, attempt: int) -> str:
+    """An address in the same private network, or else a public one."""
+    real = IPv4Address(bytes(map(int, value.split("."))))
+    for network in _PRIVATE_NETWORKS:
+        if real in network and attempt < _ATTEMPTS_IN_OWN_NETWORK:
+            return str(network[dice.pick(range(1, network.num_addresses - 1))])
+    drawn = (IPv4Address(bytes(dice.pick(range(1, limit)) for limit in (224, 255, 255, 255))) for _ in count())
+    return str(next(address for address in drawn if address.is_global))
+
+
+def _street_part(dice: _Dice, part: re.Match, attempt: int) -> str:
+    if part["number"]:
+        return dice.pick(digits[1:]) + dice.like(part[0][1:])
+    return part["marker"] or _syllables(dice, "latin", max(2, len(part[0]) // 2) + attempt // 8).title()
+
+
 def _syllables(dice: _Dice, script: str, number: int) -> str:
     return "".join(dice.pick(SCRIPTS[script].consonants) + dice.pick(SCRIPTS[script].vowels) for _ in range(number))
 
