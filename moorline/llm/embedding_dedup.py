@@ -12,7 +12,7 @@ from moorline.llm.cliques import crowded_nodes, tight_cliques
 from moorline.llm.clusters import spanning_links, with_cluster, with_component_id
 from moorline.llm.lattice import LatticeHash, table_of
 from moorline.llm.tasks import Batches, map_batches
-from moorline.llm.tiles import TILE_SIZE, attendance, close_pairs, deal_into_tiles, gather
+from moorline.llm.tiles import TILE_SIZE, attendance, close_pairs, deal_around_cliques, gather
 from moorline.operators.joins import join_on
 from moorline.sources.scratch import materialize
 
@@ -53,8 +53,7 @@ def embedding_groups(
     crowds = map_batches(crowds, _as_units, "node bigint, cell bigint, copies bigint, unit array<double>")
     cliques = tight_cliques(materialize(crowds), min_cosine)
 
-    carried = nodes.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
-    seats = deal_into_tiles(present, tile_size, cliques).join(carried, "node")
+    seats = deal_around_cliques(present, nodes, cliques, tile_size)
     tiles = gather(seats, ["vector", "copies", "clique"], apart=[F.size("vector")])
     verified = materialize(map_batches(tiles, partial(_verify, hashing, min_cosine), _FINDINGS))
     findings = verified.union(cliques.select("node", "clique", "partners"))

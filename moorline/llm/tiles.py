@@ -27,41 +27,32 @@ def attendance(homes: DataFrame, probes: DataFrame) -> DataFrame:
     return materialize(homes.unionByName(hits.select("cell", "node", F.lit(False).alias("home"))))
 
 
-def deal_into_tiles(present: DataFrame, tile_size: int, cliques: DataFrame | None = None) -> DataFrame:
+def deal_into_tiles(present: DataFrame, tile_size: int) -> DataFrame:
     """The seats at all tiles: ``cell``, ``tile``, ``node``, and whether it is ``resident`` or ``visitor``.
 
-    ``present`` is the ``attendance``. Cells in which no two nodes meet are left out. ``cliques`` may give a
-    ``node`` a ``clique``, whose members need not meet. The largest clique of a cell then gets the last blocks
-    to itself, and no tile is made of two such blocks, so its seats grow with its size and not with the square.
+    ``present`` is the ``attendance``. Cells in which no two nodes meet are left out.
     """
-    present = present.withColumn("settled", F.lit(False)) if cliques is None else _with_settled(present, cliques)
-
-    def blocks(members: str) -> Column:
-        return F.ceil(F.count_if(F.expr(members)) / tile_size)
-
-    def block(side: str) -> Column:
-        spread = f"pmod(xxhash64(node), if(settled, {side} - open_{side}, open_{side}))"
-        return F.expr(f"if(settled, open_{side}, 0) + {spread}")
-
-    grids = present.groupBy("cell").agg(
-        F.count("*").alias("nodes"),
-        blocks("home AND NOT settled").alias("open_height"),
-        blocks("NOT settled").alias("open_width"),
-        (blocks("home AND NOT settled") + blocks("home AND settled")).alias("height"),
-        (blocks("NOT settled") + blocks("settled")).alias("width"),
-    )
-    placed = join_on(present, grids.where("nodes > 1 AND open_width > 0"), ["cell"]).withColumns(
-        {
-            "y": F.when(F.col("home"), block("height")).otherwise(-1),
-            "x": block("width"),
-            "down": F.expr("if(settled, open_height, height)"),
-            "across": F.expr("if(settled, open_width, width)"),
-        }
-    )
-    own_column = "if(down > 0, sequence(x, x + (down - 1) * width, width), array())"
-    own_row = "if(home, sequence(y * width, y * width + across - 1), array())"
-    seats = placed.selectExpr("*", f"explode(array_union({own_column}, {own_row})) AS tile")
-    return seats.selectExpr("cell", "tile", "node", "tile DIV width = y AS resident", "tile % width = x AS visitor")
+    cells = _counted(present, "cell").where("nodes > 1")
+    cells = cells.selectExpr("*", "0 AS settled_nodes", "0 AS settled_homes", "false AS settled")
+    return _seats(join_on(present, cells, ["cell"]), tile_size, ["node"])
+
+
+def deal_around_cliques(present: DataFrame, nodes: DataFrame, cliques: DataFrame, tile_size: int) -> DataFrame:
+    """Like ``deal_into_tiles``, where the members of a ``clique`` need not meet. Seats carry all of ``nodes``.
+
+    The largest clique of a cell is *settled*: it gets blocks of its own, and no tile is made of two such blocks.
+    So its seats grow with its size and not with the square. A node that ``cliques`` lacks is a clique of one.
+    """
+    cliques = cliques.select("node", "clique")
+    sizes = _counted(present.join(cliques, "node"), "cell", "clique")
+    best = F.expr("max(struct(nodes AS settled_nodes, homes AS settled_homes, clique AS largest)) AS best")
+    largest = materialize(sizes.groupBy("cell").agg(best).select("cell", "best.*"))
+
+    cells = _counted(present, "cell").where("nodes > 1").join(largest, "cell", "left")
+    cells = cells.fillna(0, ["settled_nodes", "settled_homes"]).where("nodes > settled_nodes")
+    nodes = nodes.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    sized = join_on(present, cells, ["cell"]).join(nodes, "node").withColumn("settled", F.expr("clique <=> largest"))
+    return _seats(sized, tile_size, nodes.columns)
 
 
 def gather(seats: DataFrame, carried: Sequence[str] = (), apart: Sequence[Column] = ()) -> DataFrame:
@@ -95,10 +86,24 @@ def close_pairs(
             found, count = [], 0
 
 
-def _with_settled(present: DataFrame, cliques: DataFrame) -> DataFrame:
-    """Add ``settled``, true for the members of the clique that has the most nodes at the cell."""
-    cliques = cliques.select("node", "clique")
-    sizes = present.join(cliques, "node").groupBy("cell", "clique").count()
-    largest = materialize(sizes.groupBy("cell").agg(F.max(F.struct("count", "clique")).clique.alias("largest")))
-    marked = join_on(present.join(cliques, "node", "left"), largest, ["cell"], "left")
-    return marked.selectExpr(*present.columns, "coalesce(clique = largest, false) AS settled")
+def _counted(present: DataFrame, *keys: str) -> DataFrame:
+    return present.groupBy(*keys).agg(F.count("*").alias("nodes"), F.count_if("home").alias("homes"))
+
+
+def _seats(sized: DataFrame, tile_size: int, carried: Sequence[str]) -> DataFrame:
+    """Lay each cell out as a grid with a row for each block of residents, and a column for each of visitors."""
+
+    def side(members: str) -> tuple[str, str, str]:
+        """Along one side: all blocks, how many of them a node has to meet, and its own. Settled ones come last."""
+        unsettled = f"ceil(({members} - settled_{members}) / {tile_size:d})"
+        settled = f"ceil(settled_{members} / {tile_size:d})"
+        own = f"if(settled, {unsettled}, 0) + pmod(xxhash64(node), if(settled, {settled}, {unsettled}))"
+        return f"{unsettled} + {settled}", f"{unsettled} + if(settled, 0, {settled})", own
+
+    (_, down, y), (width, across, x) = side("homes"), side("nodes")
+    grid = {"width": width, "down": down, "across": across, "y": f"if(home, {y}, -1)", "x": x}
+    placed = sized.withColumns({name: F.expr(value) for name, value in grid.items()})
+    own_column = "if(down > 0, sequence(x, x + (down - 1) * width, width), array())"
+    own_row = "if(home, sequence(y * width, y * width + across - 1), array())"
+    seats = placed.selectExpr("*", f"explode(array_union({own_column}, {own_row})) AS tile")
+    return seats.selectExpr("cell", "tile", *carried, "tile DIV width = y AS resident", "tile % width = x AS visitor")

@@ -2,7 +2,7 @@ from collections import Counter
 from math import cos, radians, sin
 
 from moorline.llm.cliques import tight_cliques
-from moorline.llm.tiles import deal_into_tiles, gather
+from moorline.llm.tiles import deal_around_cliques, gather
 from tests.helpers import assert_rows, frame
 
 PRESENT = "cell bigint, node bigint, home boolean"
@@ -15,7 +15,7 @@ def test_all_but_the_members_of_the_largest_clique_meet_exactly_once(spark):
     cliques = frame(spark, [(node, 0) for node in largest] + [(30, 30), (31, 30)], CLIQUES)
     meetings = Counter(
         (host.node, guest.node)
-        for tile in gather(deal_into_tiles(present, 4, cliques)).collect()
+        for tile in gather(deal_around_cliques(present, present.select("node"), cliques, 4)).collect()
         for host in tile.members
         for guest in tile.members
         if host.resident and guest.visitor
@@ -27,9 +27,10 @@ def test_all_but_the_members_of_the_largest_clique_meet_exactly_once(spark):
 def test_the_seats_of_a_clique_grow_only_with_its_size(spark):
     members = spark.range(20_000).selectExpr("id AS node", "0L AS clique")
     crowd = members.selectExpr("7L AS cell", "node", "true AS home")
-    assert deal_into_tiles(crowd, 100, members).isEmpty()
+    assert deal_around_cliques(crowd, crowd.select("node"), members, 100).isEmpty()
     with_stranger = crowd.union(frame(spark, [(7, -1, True)], PRESENT))
-    assert deal_into_tiles(with_stranger, 100, members).count() == 2 * 20_000 + 2 * 200 + 1
+    seats = deal_around_cliques(with_stranger, with_stranger.select("node"), members, 100)
+    assert seats.count() == 2 * 20_000 + 2 * 200 + 1
 
 
 def test_a_clique_ends_at_half_the_linking_angle(spark):
