@@ -74,17 +74,18 @@ def move_records(
     """
     arriving = arriving.select(*members.schema.names)
     moved = stack([arriving, leaving]).select(*members.keys)
+    standing, marks = current.read_for(moved, exact=True), moved.withColumn("moved", F.lit(True))
+    old = materialize(join_on(standing, marks, members.keys, "left"))
+    # Opened before the move, the members have one delta less to merge. A repeated step may see them after it,
+    # which is harmless, since the stored copies of moved records are left out.
+    older = join_on(members.read_for(old.where("moved"), exact=True), moved, members.keys, "left_anti")
 
     def rank_again() -> DataFrame:
-        standing, marks = current.read_for(moved, exact=True), moved.withColumn("moved", F.lit(True))
-        old = materialize(join_on(standing, marks, members.keys, "left"))
-        older = join_on(members.read_for(old.where("moved"), exact=True), moved, members.keys, "left_anti")
         new = pick_current(stack([old.where("moved IS NULL").drop("moved"), older, arriving]))
         differences = materialize(compare_rows(old.drop("moved"), new, current.keys))
         current.apply(differences, step=step)
         return differences
 
-    # Ranking leaves out the stored copies of moved records, so it may see the members before or after the move.
     return side_by_side(members.spark, call, [rank_again, partial(members.upsert, arriving, leaving, step=step)])[0]
 
 
