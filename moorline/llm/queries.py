@@ -39,7 +39,7 @@ def stored_token_ids(spark: SparkSession, source: str, target: str | None = None
     folder = str(target_folder(spark, target) / "tokens")
     encoder = settings.encoder(settings.STORE_TOKENIZER)
     store = write_token_store(read_table(spark, source, "documents"), folder, encoder)
-    return store.look_up(store.doc_ids(spark), _CHECKED_AS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return store.read_all(spark, _CHECKED_AS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,8 @@
     contents/       Parquet: where each document lies
     store.json      the type of the ids, and the shards and index parts in order; written last
 
+A row's key is its ``doc_id`` and its ``copy``, which counts the earlier rows with that id and so is usually 0.
+
 Executors write their files straight to the shared storage, each attempt under a new name. Only the files of
 attempts that Spark accepted are named in ``store.json``, so a lost or repeated task does no harm.
 """
@@ -29,6 +31,7 @@ from xxhash import xxh3_128_digest
 
 from moorline.llm.encoding import Encoder
 from moorline.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
+from moorline.llm.running_totals import with_total_before
 from moorline.llm.tasks import (
     Batches,
     arrow_column,
@@ -41,6 +44,7 @@ from moorline.llm.tasks import (
 )
 from moorline.session import shuffle_partitions
 from moorline.sources.paths import SharedPath
+from moorline.sources.scratch import materialize
 
 _MANIFEST = "store.json"
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u4")])
@@ -66,28 +70,31 @@ class TokenStore:
         with storage.open_input_stream(path) as manifest:
             return cls(uri, **json.load(manifest))
 
-    def get(self, doc_id: int | str) -> np.ndarray:
+    def get(self, doc_id: int | str | None, copy: int = 0) -> np.ndarray:
         """One document's ids. An unknown key is told apart by its fingerprint, and raises ``KeyError``."""
-        key = str(doc_id).encode()
+        key = (str(copy) if doc_id is None else f"{copy}:{doc_id}").encode()
         (entry,) = self._entries(zlib.crc32(key) % len(self.index), [key])
         if not entry["n_tokens"]:
             raise KeyError(doc_id)
         return self._payloads(entry["shard"], entry["offset"][None], entry["n_tokens"][None])[0]
 
-    def doc_ids(self, spark: SparkSession) -> DataFrame:
-        """The ``doc_id`` of every stored row."""
-        return spark.read.parquet(f"{self.uri}/contents").select("doc_id")
+    def read_all(self, spark: SparkSession, dtype: str | None = None) -> DataFrame:
+        """Every stored row, found through the index by its own key, in the columns of ``look_up``."""
+        return self._look_up(spark.read.parquet(f"{self.uri}/contents"), _key("copy"), dtype)
 
     def look_up(self, wanted: DataFrame, dtype: str | None = None) -> DataFrame:
         """For each row's ``doc_id``: ``start`` among all ids of the store, ``n_tokens``, and the raw ``ids``.
 
-        The ids are of the store's type, or widened to ``dtype``. All three are null for a null or unknown key.
-        Keys are grouped by index part and then by shard, so that each file is read in long stretches. The ids
-        themselves are never shuffled.
+        The ids are of the store's type, or widened to ``dtype``. All three are null for a null or unknown id,
+        and an id that several stored rows share leads to the first.
         """
+        return self._look_up(wanted, F.when(F.isnotnull("doc_id"), _key(F.lit(0))), dtype)
+
+    def _look_up(self, wanted: DataFrame, key: Column, dtype: str | None) -> DataFrame:
+        """Group keys by index part and then by shard, to read files in long stretches and never shuffle ids."""
         spark = wanted.sparkSession
         shared = spark.sparkContext.broadcast(self)
-        keys = wanted.select("doc_id", _key().alias("key"), _part(len(self.index)).alias("part"))
+        keys = wanted.select("doc_id", key.alias("key"), _part(key, len(self.index)).alias("part"))
         layout = "shard bigint, offset bigint, n_tokens bigint"
         entry = arrow_column(lambda *columns: shared.value._resolve(*columns), layout, "part", "key")
         by_part = keys.withColumn("task", F.spark_partition_id()).repartitionByRange("part", "key", "task")
@@ -144,8 +151,8 @@ def write_token_store(docs: DataFrame, folder: str, encoder: Encoder, keys_per_p
     """Encode the ``text`` of each ``doc_id`` into a new store, with one shard for each shuffle partition.
 
     Ids of documents are integers or text. A null or empty text is stored as its end id alone. Every row is
-    written, nulls first. Where rows share an id, the index leads to the first, by the hash of the text; a
-    null id cannot be looked up. ``folder`` must be on storage that Arrow can open as well as Spark.
+    written and indexed, null ids first. Rows that share an id, even null, are its copies in the order of the
+    hashes of their texts. ``folder`` must be on storage that Arrow can open as well as Spark.
     """
     spark = docs.sparkSession
     root = SharedPath(spark, folder)
@@ -157,15 +164,15 @@ def write_token_store(docs: DataFrame, folder: str, encoder: Encoder, keys_per_p
     texts = in_order.select("doc_id", valid_text("text").alias("text"))
     write = partial(_write_shard, uri, spark.sparkContext.broadcast(encoder))
     written = map_batches(texts, write, f"{_id_column(docs)}, task int, file string, offset bigint, n_tokens bigint")
-    written.write.parquet(f"{uri}/contents")
+    numbered = with_total_before(materialize(written), ["doc_id"], ["task", "offset"], F.lit(1), "copy")
+    numbered.write.parquet(f"{uri}/contents")
 
     # One row comes back for each file, never one for each document.
-    contents = spark.read.schema(written.schema).parquet(f"{uri}/contents")
+    contents = spark.read.schema(numbered.schema).parquet(f"{uri}/contents")
     shards = sorted(contents.groupBy("task", "file").sum("n_tokens").collect())
     parts = contents.count() // keys_per_part + 1
-    first = F.min(F.struct("task", "offset", "n_tokens")).alias("place")
-    keys = contents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(first)
-    entries = keys.select(_key().alias("key"), _part(parts).alias("part"), "place.*")
+    key = _key("copy")
+    entries = contents.select(key.alias("key"), _part(key, parts).alias("part"), "task", "offset", "n_tokens")
     tasks = np.array([task for task, _, _ in shards])
     built = entries.groupBy("part").applyInArrow(
         lambda part: _write_index_part(uri, tasks, part), "part bigint, file string, size bigint"
@@ -184,12 +191,12 @@ def _id_column(rows: DataFrame) -> str:
     return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
 
 
-def _key() -> Column:
-    return F.col("doc_id").cast("string").cast("binary")
+def _key(copy: Column | str) -> Column:
+    return F.concat_ws(":", copy, "doc_id").cast("binary")
 
 
-def _part(parts: int) -> Column:
-    return F.crc32(_key()) % parts
+def _part(key: Column, parts: int) -> Column:
+    return F.crc32(key) % parts
 
 
 def _hashes(keys: list[bytes]) -> np.ndarray:

@@ -12,8 +12,8 @@ from tests.helpers import frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
 # Names that the operators give to columns of their own.
-CLASHING = """budget cell component document domain epoch fingerprint host identity ids kept label length license
-              mentions n_tokens n_words node offset piece place row score signals spans vector _slice""".split()
+CLASHING = """budget cell component copy document domain epoch fingerprint host identity ids kept label length license
+              mentions n_tokens n_words node offset piece place row score section signals spans vector _slice""".split()
 
 ODD_TEXTS = [
     None,

@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -77,12 +78,27 @@ def test_text_keys_null_keys_and_repeated_rows(spark, target):
     nameless, twice = ids_of("nameless", "twice")
     found = ("b", len(nameless), len(twice), np.array(twice, "<u2").tobytes())
     assert_rows(
-        store.look_up(store.doc_ids(spark).union(frame(spark, [("unknown",)], "doc_id string"))),
+        store.look_up(frame(spark, [*rows, ("unknown", None)], "doc_id string, text string")),
         [found, found, ("é", len(nameless + twice * 2), 1, b"\x02\x00"), (None,) * 4, ("unknown", None, None, None)],
     )
 
 
+def test_every_row_of_a_repeated_or_null_id_is_read_back_from_its_own_place(spark, target):
+    rows = [((None, 7, 7, 1000 + number)[number % 4], prose(number, 3 + number % 5)) for number in range(200)]
+    with settings(spark, AS_IF_LARGE):
+        store = write_token_store(documents(spark, rows + rows[:9]), target, production.encoder(), keys_per_part=40)
+        found = sorted(store.read_all(spark).collect(), key=lambda row: row.start)
+    assert len(store.shards) > 4 and max(size for _, size in store.index) < 80
+    assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
+    doc_ids, texts = zip(*rows + rows[:9])
+    written = zip(doc_ids, (np.array(ids, "<u2").tobytes() for ids in ids_of(*texts)))
+    assert Counter((row.doc_id, row.ids) for row in found) == Counter(written)
+    for doc_id in (None, 7):
+        copies = [row.ids for row in found if row.doc_id == doc_id]
+        assert [store.get(doc_id, copy).tobytes() for copy in range(len(copies))] == copies
+
+
 def test_an_empty_table(spark, target):
     store = write_token_store(documents(spark, []), target, production.encoder())
-    assert store.look_up(store.doc_ids(spark)).isEmpty()
+    assert store.read_all(spark).isEmpty()
     assert_rows(store.look_up(documents(spark, [(1, "")])), [(1, None, None, None)])
