@@ -17,6 +17,10 @@ def _gnu(name: str, short: str, version: str) -> list[str]:
     return [*_notices(f"{name}, version {version}", f"GNU {short} v{version}"), f"{name} Version {version}", grant]
 
 
+def _titled(*titles: str) -> list[str]:
+    return [*_notices(*titles), *titles]
+
+
 def _creative_commons(terms: str, short: str) -> list[str]:
     return _notices(f"Creative Commons {terms} 4.0 International License", f"CC {short} 4.0")
 
@@ -29,8 +33,14 @@ _BSD = (
     "materials provided with the distribution."
 )
 
+_ANY_PURPOSE = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted"
+)
+
 # The templates of each licence, by its SPDX identifier.
 TEMPLATES = {
+    "0BSD": [*_titled("Zero-Clause BSD License"), f"{_ANY_PURPOSE}."],
     "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3"),
     "Apache-2.0": [
         *_notices("Apache License, Version 2.0"),
@@ -38,25 +48,33 @@ TEMPLATES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ],
+    "Artistic-1.0": _titled("Artistic License"),
+    "Artistic-2.0": _titled("Artistic License 2.0"),
     "BSD-2-Clause": [*_notices("BSD 2-Clause License"), _BSD],
     "BSD-3-Clause": [
         *_notices("BSD 3-Clause License"),
         f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
         "or promote products derived from this software without specific prior written permission.",
     ],
+    "BSL-1.0": _titled("Boost Software License, Version 1.0"),
     "CC-BY-4.0": _creative_commons("Attribution", "BY"),
     "CC-BY-NC-4.0": _creative_commons("Attribution-NonCommercial", "BY-NC"),
     "CC-BY-NC-SA-4.0": _creative_commons("Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
     "CC-BY-ND-4.0": _creative_commons("Attribution-NoDerivatives", "BY-ND"),
     "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike", "BY-SA"),
-    "CC0-1.0": _notices("CC0 1.0 Universal Public Domain Dedication"),
+    "CC0-1.0": _titled("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
+    "EPL-1.0": _titled("Eclipse Public License v 1.0"),
+    "EPL-2.0": _titled("Eclipse Public License v 2.0"),
+    "GFDL-1.2": _titled("GNU Free Documentation License Version 1.2"),
+    "GFDL-1.3": _titled("GNU Free Documentation License Version 1.3"),
+    "GPL-1.0": _gnu("GNU General Public License", "GPL", "1"),
     "GPL-2.0": _gnu("GNU General Public License", "GPL", "2"),
     "GPL-3.0": _gnu("GNU General Public License", "GPL", "3"),
     "ISC": [
         *_notices("ISC License"),
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        f"{_ANY_PURPOSE}, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.0": _gnu("GNU Library General Public License", "LGPL", "2"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3"),
     "MIT": [
@@ -67,11 +85,22 @@ TEMPLATES = {
         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions:",
     ],
+    "MPL-1.1": [
+        *_titled("Mozilla Public License, Version 1.1"),
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may '
+        "not use this file except in compliance with the License. You may obtain a copy of the License at",
+    ],
     "MPL-2.0": [
-        *_notices("Mozilla Public License, Version 2.0"),
+        *_titled("Mozilla Public License, Version 2.0"),
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at",
     ],
+    "PSF-2.0": _titled("Python Software Foundation License Version 2"),
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        *_titled("zlib License"),
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions:",
+    ],
     RESERVED: ["All rights reserved."],
 }

@@ -20,12 +20,18 @@ UNRECOGNISED = "NOASSERTION"
 # A line break and a comment mark may come between two words.
 _LEGAL_WORDING = (
     r"(?i)licen[cs]e|copyright|permission|redistribut|released\W{1,8}under|rights\W{1,8}reserved|public\W{1,8}domain"
+    r"|cc0\W"
 )
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
 
 # Paragraphs end at lines without a letter or digit, which includes the blank lines of a comment.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"\n|(?<=[.!?]) +(?=\p{Lu})"
+# A file may hold several licences. One's section ends after a disclaimer in capitals, or before the next copyright.
+_SECTION_END = rf"(?<=\p{{Lu}}{{4}}\.\r?){_PARAGRAPH_END}|{_PARAGRAPH_END}(?=(?i)\W{{0,20}}copyright[\Wc]{{1,8}}\d)"
+
+# From this cosine on, a section holds the licence itself, rather than some of its wording.
+_SURE_COSINE = 0.8
 
 
 def match_templates(
@@ -56,10 +62,13 @@ def match_templates(
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_cosine: float = 0.6
 ) -> DataFrame:
-    """For each row's ``doc_id``, ``path`` and ``text``: ``license``, ``cosine``, ``origin`` and ``declared_in``.
+    """For each row's ``doc_id``, ``path`` and ``text``: its ``license``, with the evidence for it.
+
+    ``cosine`` is that of the match, and ``declared_in`` the path of the file that has it. ``origin`` is
+    ``license_file``, ``header`` for a notice anywhere in the file itself, or ``inherited``. A file's licence is
+    the first that surely stands in it, and any others, such as those of bundled code, are listed in ``bundled``.
+    Failing that, the closest match wins, and then the first by name. All five are null if no licence applies.
 
-    The origin is ``license_file``, ``header`` for a notice anywhere in the file itself, or ``inherited``; all
-    four are null if no licence applies. Of several matches the closest wins, and then the first by name.
     Paths are separated by slashes. A file with a null path neither inherits nor hands down, and one with a
     null or empty text declares nothing. Repeated rows and null ids each keep their row.
     """
@@ -75,27 +84,29 @@ def scan_licenses(
 
     passages = _passages(listed)
     matches = match_templates(passages, templates, min_cosine)
-    matched = join_on(passages.select("row", F.md5("passage").alias("digest")), matches, ["digest"])
-    declared = listed.drop("legal_text").join(materialize(_best(matched, ["row"])), "row", "left")
+    matched = join_on(passages.select("row", "section", F.md5("passage").alias("digest")), matches, ["digest"])
+    declared = listed.drop("legal_text").join(materialize(_declarations(matched)), "row", "left")
     unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
     declared = declared.withColumn("license", F.coalesce("license", unrecognised))
 
     covered = join_on(declared, _nearest_license_files(declared, listed), ["directory"], "left")
-    own = "struct(license, cosine, if(is_license_file, 'license_file', 'header') AS origin, path AS declared_in)"
+    origin = "if(is_license_file, 'license_file', 'header')"
+    own = f"struct(license, cosine, {origin} AS origin, path AS declared_in, bundled)"
     verdict = f"if(license IS NULL, inherited, {own}) AS verdict"
     return covered.selectExpr("doc_id", "path", verdict).select("doc_id", "path", "verdict.*")
 
 
 def _passages(listed: DataFrame) -> DataFrame:
-    """A file's paragraphs and sentences with legal wording, and all those paragraphs together."""
+    """Each ``section``'s paragraphs and sentences with legal wording, and all those paragraphs together."""
 
     def legal_parts(ending: str) -> Column:
         return F.filter(F.split("legal_text", ending), lambda part: part.rlike(_LEGAL_WORDING))
 
     parts = {"paragraphs": legal_parts(_PARAGRAPH_END), "sentences": legal_parts(_SENTENCE_END)}
     together = "array_distinct(concat(paragraphs, sentences, array(array_join(paragraphs, ' '))))"
-    legal = listed.where("legal_text IS NOT NULL").withColumns(parts)
-    return legal.selectExpr("row", f"explode({together}) AS passage")
+    sections = listed.select("row", F.posexplode(F.split("legal_text", _SECTION_END)).alias("section", "legal_text"))
+    legal = sections.where(F.col("legal_text").rlike(_LEGAL_WORDING)).withColumns(parts)
+    return legal.selectExpr("row", "section", f"explode({together}) AS passage")
 
 
 def _term_frequencies(passages: DataFrame, keys: list[str]) -> DataFrame:
@@ -117,19 +128,32 @@ def _template_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]
     return materialize(terms.withColumn("unit_weight", F.expr("tf * idf") / length))
 
 
+def _preference() -> list[Column | str]:
+    """The sort keys that put named licences first, and among them the closest."""
+    return [F.col("license").isin(RESERVED, UNRECOGNISED), -F.coalesce("cosine", F.lit(0)), "license", "cosine"]
+
+
 def _best(matches: DataFrame, keys: list[str], *carried: str) -> DataFrame:
-    """The closest match of each key, preferring named licences."""
-    is_vague = F.col("license").isin(RESERVED, UNRECOGNISED)
-    ranked = F.struct(is_vague, -F.coalesce("cosine", F.lit(0)), "license", "cosine", *carried)
+    ranked = F.struct(*_preference(), *carried)
     shown = (f"best.{name}" for name in ("license", "cosine", *carried))
     return matches.groupBy(*keys).agg(F.min(ranked).alias("best")).select(*keys, *shown)
 
 
+def _declarations(matched: DataFrame) -> DataFrame:
+    """From the matches of its sections, each ``row``'s own ``license`` and ``cosine``, and the ``bundled`` ones."""
+    is_sure = (F.col("cosine") >= _SURE_COSINE) & (F.col("license") != RESERVED)
+    own = F.min(F.struct(~is_sure, F.when(is_sure, F.col("section")), *_preference())).alias("own")
+    held = F.collect_set(F.when(is_sure, F.col("license"))).alias("held")
+    files = _best(matched, ["row", "section"]).groupBy("row").agg(own, held)
+    return files.selectExpr("row", "own.license", "own.cosine", "sort_array(array_remove(held, own.license)) bundled")
+
+
 def _nearest_license_files(declared: DataFrame, listed: DataFrame) -> DataFrame:
     """For each directory under a licence file, what its files inherit. Each is resolved once, however full."""
-    granting = _best(declared.where("is_license_file"), ["directory"], "path").withColumnRenamed("directory", "above")
+    license_files = declared.where("is_license_file").withColumnRenamed("directory", "above")
+    granting = _best(license_files, ["above"], "path", "bundled")
     ancestors = "explode(transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))) AS above"
     lineage = listed.select("directory").dropna().distinct().selectExpr("directory", ancestors)
-    grant = "struct(license, cosine, 'inherited' AS origin, path AS declared_in)"
+    grant = "struct(license, cosine, 'inherited' AS origin, path AS declared_in, bundled)"
     nearest = F.expr(f"max_by({grant}, size(above)) AS inherited")
     return join_on(lineage, granting, ["above"]).groupBy("directory").agg(nearest)

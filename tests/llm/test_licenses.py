@@ -76,6 +76,21 @@ def test_the_nearest_licence_file_above_is_inherited(spark):
         assert_rows(shown, [(path, *entry[1:]) for path, entry in tree.items()])
 
 
+def test_a_file_has_the_licence_that_it_opens_with_and_bundles_the_rest(spark):
+    # The copyright holders are made up for the test.
+    clauses = re.sub(r"(?<=[.:]) ", "\n\n* ", TEMPLATES["BSD-3-Clause"][-1].replace("the copyright holder", "Makers"))
+    own = f"Copyright (c) 2021 Makers\nAll rights reserved.\n\n{clauses}\n\nTHERE IS NO WARRANTY."
+    vendored = f"Copyright 2019 Others\n\n{TEMPLATES['GPL-3.0'][-1]}"
+    bundle = f"{own}\n\n{APACHE}\n\n{vendored}"
+    rows = [(1, "a/LICENSE", bundle), (2, "a/code.py", "code"), (3, "b/LICENSE", bundle.replace("\n", "\r\n"))]
+    rows += [(4, "c/LICENSE", f"{vendored}\n\n{own}"), (5, "d/LICENSE", own)]
+    assert_rows(
+        scan_licenses(files(spark, rows)).select("doc_id", "license", F.array_join("bundled", " ")),
+        [(doc_id, "BSD-3-Clause", "Apache-2.0 GPL-3.0") for doc_id in (1, 2, 3)]
+        + [(4, "GPL-3.0", "BSD-3-Clause"), (5, "BSD-3-Clause", "")],
+    )
+
+
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):
     rows = [(0, "LICENSE", APACHE), (None, "a/b", None), (None, "a/b", None), (1, None, "code")]
     rows += [(2, None, f"{ODD_TEXTS[-1]}end. {MIT}")]
