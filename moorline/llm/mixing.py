@@ -60,7 +60,7 @@ def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
     A node hands its budget to its children by weight. What a child cannot supply goes to its siblings, and
     only what the whole family lacks goes to the parent's siblings. Budgets are whole numbers that add up to
-    the recipe's, or to all that the epochs allow. Windows here run over nodes, never over documents.
+    the recipe's, or to all that the epochs allow. A node may have any number of children, such as one for each host.
     """
     weights = dict(zip(LEVELS, (recipe.domains, recipe.languages, recipe.sources)))
     is_wanted = F.least(*(weights[level].at(level) for level in LEVELS)) > 0
@@ -76,11 +76,15 @@ def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         parent = list(LEVELS[:depth])
         sums = (F.sum(name).alias(name) for name in ("supply", "leaf_tokens"))
         nodes = leaves.where("supply > 0").groupBy(*parent, level).agg(*sums)
+        nodes = nodes.withColumn("weight", weights[level].at(level))
+        kind = [*parent, "weight", "supply"]
+        kinds = nodes.groupBy(*kind).agg(F.count("*").alias("alike"))
         if parent:
-            nodes = join_on(nodes, above.select(*parent, F.col("budget").alias("pool")), parent)
+            kinds = join_on(kinds, above.select(*parent, F.col("budget").alias("pool")), parent)
         else:
-            nodes = nodes.withColumn("pool", F.lit(total))
-        above = _share_out(nodes.withColumn("weight", weights[level].at(level)), parent, level)
+            kinds = kinds.withColumn("pool", F.lit(total))
+        queued = join_on(with_total_before(nodes, kind, [level], F.lit(1), "turn"), _share_out(kinds, parent), kind)
+        above = queued.withColumn("budget", F.expr("allowance DIV alike + int(turn < allowance % alike)"))
     return above.select(*LEVELS, "leaf_tokens", "budget")
 
 
@@ -122,24 +126,28 @@ def _draws(docs: DataFrame, n_tokens: Column, recipe: Recipe) -> DataFrame:
     return within.where("budgeted_tokens > 0").drop("before").unionByName(whole.withColumn("shuffle_key", shuffle_key))
 
 
-def _share_out(nodes: DataFrame, parent: list[str], level: str) -> DataFrame:
-    """Give each node ``min(supply, rate * weight)``, at the rate that uses up its parent's ``pool``.
+def _share_out(kinds: DataFrame, parent: list[str]) -> DataFrame:
+    """Allow each node ``min(supply, rate * weight)``, at the rate that uses up its parent's ``pool``.
 
-    Siblings run dry in the order of supply per weight. Supposing that those before a node have done so gives
-    a rate that is never too high, and is right for one of the nodes.
+    Siblings ``alike`` in weight and supply come as one row, and get one ``allowance``. That keeps the windows
+    small however many siblings there are: n tokens make fewer than the square root of 2n different supplies.
+
+    Siblings run dry in the order of supply per weight. Supposing that those before a row have done so gives
+    a rate that is never too high, and is right for one of the rows.
     """
     siblings = Window.partitionBy(*parent or [F.lit(0)])
-    scarcest_first = siblings.orderBy(F.col("supply") / F.col("weight"), level)
+    scarcest_first = siblings.orderBy(F.col("supply") / F.col("weight"), "supply", "weight")
     earlier = scarcest_first.rowsBetween(Window.unboundedPreceding, -1)
-    plentiful_first = siblings.orderBy(F.desc(F.col("supply") / F.col("weight")), F.desc(level))
+    plentiful_first = siblings.orderBy(F.desc(F.col("supply") / F.col("weight")), F.desc("supply"), F.desc("weight"))
 
-    def before(name: str) -> Column:
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+    def before(amount: str) -> Column:
+        return F.coalesce(F.sum(F.expr(amount)).over(earlier), F.lit(0))
 
-    rated = nodes.withColumn("rate", (F.col("pool") - before("supply")) / F.sum("weight").over(plentiful_first))
-    shared = rated.withColumn("share", F.least("supply", F.max("rate").over(siblings) * F.col("weight")))
-    budget = F.round(before("share") + F.col("share")) - F.round(before("share"))
-    return shared.withColumn("budget", F.least(budget.cast("bigint"), "supply"))
+    rate = (F.col("pool") - before("alike * supply")) / F.sum(F.expr("alike * weight")).over(plentiful_first)
+    share = F.col("alike") * F.least("supply", F.max("rate").over(siblings) * F.col("weight"))
+    shared = kinds.withColumn("rate", rate).withColumn("share", share)
+    rounded = F.round(before("share") + F.col("share")) - F.round(before("share"))
+    return shared.withColumn("allowance", F.least(rounded.cast("bigint"), F.expr("alike * supply")))
 
 
 def _looked_up(values: Mapping, key: Column) -> Column:

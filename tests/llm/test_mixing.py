@@ -41,6 +41,13 @@ def test_tied_siblings_share_whole_tokens_without_losing_any(spark):
     assert budgets.sum() == 100 and set(budgets) == {4, 5}
 
 
+def test_very_many_siblings_get_their_exact_budgets(spark):
+    columns = "'web' AS domain", "'en' AS lang", "string(id) AS source", "if(id % 3 = 0, 2, 50 + id % 2) AS n_tokens"
+    with settings(spark, AS_IF_LARGE):
+        budgets = leaf_budgets(spark.range(30_000).selectExpr(*columns), Recipe(tokens=225_001))
+        assert_rows(budgets.groupBy("budget").count(), [(2, 10_000), (10, 14_999), (11, 5_001)])
+
+
 def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark):
     dice = random.Random(0)
     rows = [(n, "x" * dice.randint(1, 40), dice.choice(["en", None]), "rare" if n < 30 else None) for n in range(400)]
