@@ -15,12 +15,14 @@ from pyspark.sql import Column
 
 from moorline.llm.names import (
     GENDER_OF_GIVEN_NAME,
+    INTRODUCTIONS,
     SCRIPTS,
     STREET_ENDINGS,
     STREET_PARTICLES,
     STREET_WORDS_AFTER,
     STREET_WORDS_BEFORE,
     TITLES,
+    script_of,
 )
 from moorline.llm.tasks import text_column
 
@@ -63,12 +65,14 @@ _TITLE = "|".join(TITLES)
 _PERSON = regex.compile(
     rf"\b(?:(?P<title>{_TITLE})\.? (?:(?P<given>{_NAME_PART}) )?|(?P<given>{_GIVEN}) )"
     rf"(?:\p{{Lu}}\. |(?P<given>{_GIVEN}) )?(?P<family>{_NAME_PART})"
+    rf"|\b(?i:{INTRODUCTIONS}) (?!(?:{_TITLE})\b)(?P<given>{_NAME_PART})"
+    rf"(?: (?:\p{{Lu}}\. |(?P<given>{_GIVEN}) )?(?P<family>{_NAME_PART}))?"
 )
 _CAPITALISED = regex.compile(rf"\b{_NAME_PART}")
 
 # Arrow tests a whole batch for these much faster than the patterns above can search it.
 _MAY_HOLD_CODE = r"""[0-9@]|[:=]\s?["']|PRIVATE KEY"""
-_MAY_HOLD_PERSON = rf"(?:{_TITLE}|{_GIVEN})\.? \p{{Lu}}"
+_MAY_HOLD_PERSON = rf"(?:{_TITLE}|{_GIVEN}|(?i:{INTRODUCTIONS}))\.? \p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -114,21 +118,18 @@ def _codes(text: str) -> Iterator[Mention]:
 
 
 def _people(text: str) -> Iterator[Mention]:
-    """A person is introduced by a title or a known given name. Each part of the name then counts anywhere."""
+    """A title, a known given name or an introduction shows a person. Each part of the name then counts anywhere."""
     parts = {}
     for match in _PERSON.finditer(text):
         for given in match.captures("given"):
             gender = GENDER_OF_GIVEN_NAME.get(given.title()) or TITLES.get(match["title"], "any")
-            parts.setdefault(given.lower(), (f"given_name/{_script_of(given)}/{gender}", 0))
-        family, script = match["family"].lower(), _script_of(match["family"])
-        endings = (len(ending) for ending in SCRIPTS[script].family_endings if family[2:].endswith(ending))
-        parts.setdefault(family, (f"family_name/{script}", next(endings, 0)))
+            parts.setdefault(given.lower(), (f"given_name/{script_of(given)}/{gender}", 0))
+        for family in map(str.lower, match.captures("family")):
+            script = script_of(family)
+            endings = (len(ending) for ending in SCRIPTS[script].family_endings if family[2:].endswith(ending))
+            parts.setdefault(family, (f"family_name/{script}", next(endings, 0)))
     for match in _CAPITALISED.finditer(text) if parts else ():
         if known := parts.get(match[0].lower()):
             kind, ending = known
             end = match.end() - ending
             yield Mention(match.start(), end, kind, text[match.start() : end].lower())
-
-
-def _script_of(name: str) -> str:
-    return next((script for script in SCRIPTS if regex.match(SCRIPTS[script].letters, name)), "latin")

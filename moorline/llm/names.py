@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+import regex
+
 
 @dataclass(frozen=True)
 class Script:
@@ -66,6 +68,9 @@ TITLES = {
     **dict.fromkeys(["Dr", "Prof"], "any"),
 }
 
+# Words with which people introduce themselves, after which even an unknown name is sure to be one.
+INTRODUCTIONS = "my name is|mein Name ist|ich heiße|je m['’]appelle|me llamo|mi nombre es|меня зовут|με λένε"
+
 GENDER_OF_GIVEN_NAME = {
     name: gender for script in SCRIPTS.values() for gender, names in script.given_names.items() for name in names
 }
@@ -75,3 +80,8 @@ STREET_WORDS_AFTER = "Street|Avenue|Road|Lane|Drive|Boulevard"
 STREET_WORDS_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
 STREET_ENDINGS = "straße|strasse|gasse|allee"
 STREET_PARTICLES = "de|del|des|du|la"
+
+
+def script_of(word: str) -> str:
+    """The script of a word's first letter. Any but those of ``SCRIPTS`` counts as Latin."""
+    return next((script for script in SCRIPTS if regex.match(SCRIPTS[script].letters, word)), "latin")

@@ -7,7 +7,14 @@ from ipaddress import IPv4Address, IPv4Network
 from itertools import count
 from string import ascii_lowercase, digits, hexdigits
 
-from moorline.llm.names import SCRIPTS, STREET_ENDINGS, STREET_PARTICLES, STREET_WORDS_AFTER, STREET_WORDS_BEFORE
+from moorline.llm.names import (
+    SCRIPTS,
+    STREET_ENDINGS,
+    STREET_PARTICLES,
+    STREET_WORDS_AFTER,
+    STREET_WORDS_BEFORE,
+    script_of,
+)
 
 # A format that has run out of free values grows by one character after every so many attempts.
 _ATTEMPTS_PER_LENGTH = 32
@@ -35,11 +42,13 @@ class _Dice:
         return options[next(self._rolls) % len(options)]
 
     def like(self, model: str, letters: str = ascii_lowercase) -> str:
-        """A digit for each digit and a letter of the same case for each letter. The rest stays."""
+        """A digit for each digit and a letter of the same script and case for each letter. The rest stays."""
 
         def swap(character: str) -> str:
             if character.isalpha():
-                return self.pick(letters.upper() if character.isupper() else letters)
+                script = "latin" if character.isascii() else script_of(character)
+                alphabet = letters if script == "latin" else SCRIPTS[script].consonants + SCRIPTS[script].vowels
+                return self.pick(alphabet.upper() if character.isupper() else alphabet)
             return self.pick(digits) if character.isdigit() else character
 
         return "".join(map(swap, model))

@@ -1,8 +1,8 @@
 """Replacing personal data with keyed surrogates, so that texts stay natural and entities stay apart.
 
 Found are e-mail, street and IP addresses, phone, card, account and social security numbers, secrets and private
-keys, and names that come with a title or a common given name. Scratch tables hold the real values, so run this
-inside ``scratch_scope`` or give ``spark.checkpoint.dir`` the protection of the corpus itself.
+keys, and names that come with a title, a common given name or an introduction. Scratch tables hold the real values,
+so run this inside ``scratch_scope`` or give ``spark.checkpoint.dir`` the protection of the corpus itself.
 """
 
 from functools import partial
