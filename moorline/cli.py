@@ -13,10 +13,10 @@ from moorline.session import build_session
 from moorline.sources.paths import SharedPath
 from moorline.sources.published import Address
 from moorline.sources.scratch import scratch_scope
-from moorline.sources.tables import CsvTable, Table, Versions
+from moorline.sources.tables import CsvTable, PlainTable, Versions
 from moorline.streaming.runner import Pace
 
-_RESULT_TABLES = {"parquet": Table, "csv": CsvTable}
+_RESULT_TABLES = {"parquet": PlainTable, "csv": CsvTable}
 
 
 def _add_job(commands, name: str, job: Callable) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moorline.families import UTR
 from moorline.operators.joins import compare_rows, join_on, stack
 from moorline.operators.latest import first_per_key, latest_per_key
+from moorline.operators.sieve import without_copies
 from moorline.plans.current import keyed_records, stored_places, visit_places
 from moorline.session import side_by_side
 from moorline.sources.buckets import KeyedTable
@@ -45,16 +46,19 @@ def unapplied_entries(changes: DataFrame, ledger: DataFrame) -> DataFrame:
     return newer.selectExpr(*UTR.schema.names, "change_id", "change_type != 'delete' AS live", "stored")
 
 
-def merge_utr_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def merge_utr_changes(
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Apply a batch of changes to the stored mooring records, and return the records that remain.
 
     A new target starts from the exported records. Only changed records are written, in one commit.
+    ``buckets`` is the number of buckets in a new target: one is best if the records are always read whole.
     """
     records, changes = Export(spark, source).read_all(UTR.table, "utr_changes")
-    initial = _as_entries(records.distinct())
-    ledger = KeyedTable(target_folder(spark, target) / "utr_ledger", initial.schema, ["objectid"])
+    path = target_folder(spark, target) / "utr_ledger"
+    ledger = KeyedTable(path, _as_entries(records).schema, ["objectid"], buckets=buckets)
     if not ledger.exists():
-        ledger.replace(initial)
+        ledger.replace(_as_entries(without_copies(records, ["objectid"])))
     ledger.upsert(unapplied_entries(changes, ledger.read_for(changes).select("objectid", "change_id")))
     return ledger.read().where("live").select(*UTR.schema.names)
 

@@ -5,16 +5,20 @@ Those come from its visit, and with the deployment's name they make up the key `
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moorline.families import ADCP, CT, GTP, UTR, Family
 from moorline.functions.rules import replace_sentinel
 from moorline.functions.text import composite_key
-from moorline.operators.joins import attach_parent
+from moorline.operators.joins import attach_parent, stack
 from moorline.operators.latest import latest_per_key
+from moorline.operators.sieve import sift
 from moorline.schemas import SYSTEM_COLUMNS
 from moorline.sources.buckets import BucketedTable
 from moorline.sources.export import Export
 from moorline.sources.paths import SharedPath
+from moorline.sources.scratch import materialize
+from moorline.sources.tables import COMPACT
 
 NEW_SITE = "new"
 
@@ -53,6 +57,35 @@ def current_state(family: Family, records: DataFrame, places: DataFrame) -> Data
     return latest_per_key(keyed_records(family, records, places).select(*family.state_columns), ["unique_id"])
 
 
+class Shortlist:
+    """The records that may be current, found for several families in one pass over their names and edit times.
+
+    Most records were superseded long ago. Setting them aside first keeps their other columns out of both shuffles
+    of ``current_state``, and all places are shuffled once instead of once for each family.
+    """
+
+    def __init__(self, records: dict[Family, DataFrame], places: DataFrame):
+        def named(family: Family) -> DataFrame:
+            key = [F.lit(family.name).alias("family"), composite_key(*family.key_parts).alias("name")]
+            return family.repair(records[family]).select(*key, "parentglobalid", "editdate", "objectid")
+
+        visit = F.hash("parentglobalid").alias("_visit")
+        # Stored places are far smaller than in memory, so Spark would be too ready to broadcast them all.
+        linked = stack(map(named, records)).join(places.hint("merge"), "parentglobalid")
+        unique_id = composite_key("cmp_type", "site", "name").alias("unique_id")
+        keyed = linked.select("family", unique_id, "editdate", "objectid", visit)
+        latest = latest_per_key(keyed, ["family", "unique_id"])
+        self._latest = materialize(latest.select("family", "objectid", "_visit"), COMPACT)
+        self._records, self._places = records, places.select("*", visit)
+
+    def of(self, family: Family) -> tuple[DataFrame, DataFrame]:
+        """A family's current records and their places, among a few others that ``current_state`` then drops."""
+        latest = self._latest.where(F.col("family") == family.name)
+        records, _ = sift(self._records[family], latest, ["objectid"])
+        places, _ = sift(self._places, latest, ["_visit"])
+        return records, places.drop("_visit")
+
+
 def read_family(spark: SparkSession, source: str, family: Family) -> tuple[DataFrame, DataFrame]:
     """A family's records, and the places of all visits."""
     records, visits = Export(spark, source).read_all(family.table, "visits")

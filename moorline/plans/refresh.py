@@ -18,7 +18,7 @@ from moorline.families import FAMILIES, Family
 from moorline.operators.joins import stack
 from moorline.operators.lookups import accumulate_lookup
 from moorline.operators.schedule import DEFAULT_AS_OF, MOST_URGENT
-from moorline.plans.current import current_state, visit_places
+from moorline.plans.current import Shortlist, current_state, visit_places
 from moorline.plans.publishing import (
     LAYERS,
     OUTPUTS,
@@ -32,6 +32,7 @@ from moorline.session import side_by_side
 from moorline.sources.export import Export
 from moorline.sources.paths import SharedPath
 from moorline.sources.scratch import materialize, scratch_scope, target_folder
+from moorline.sources.tables import COMPACT
 
 OUTPUT_NAMES = ("sites", *OUTPUTS, *LAYERS)
 SURVEY_TABLES = ("visits", *(family.table for family in FAMILIES))
@@ -122,14 +123,15 @@ def refresh(
             rows = accumulate_lookup(old_profilers, rows)
         output.table(folder).replace(rows, **attempt.note)
 
-    def publish_family(places: DataFrame, family: Family) -> None:
+    def publish_family(shortlist: Shortlist, family: Family) -> None:
         outputs = [output for output in OUTPUTS.values() if output.family is family and output.name in due]
-        if outputs:
-            state = materialize(current_state(family, records[family], places))
-            side_by_side(spark, partial(publish_output, state), outputs)
+        state = materialize(current_state(family, *shortlist.of(family)), COMPACT)
+        side_by_side(spark, partial(publish_output, state), outputs)
 
     def publish_families() -> None:
-        side_by_side(spark, partial(publish_family, materialize(visit_places(visits))), FAMILIES)
+        needed = {output.family: records[output.family] for output in OUTPUTS.values() if output.name in due}
+        shortlist = Shortlist(needed, materialize(visit_places(visits), COMPACT))
+        side_by_side(spark, partial(publish_family, shortlist), needed)
 
     steps: list[Callable[[], None]] = []
     if "sites" in due:

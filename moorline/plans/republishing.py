@@ -11,6 +11,7 @@ from moorline.functions.text import comparable_text, empty_as_null
 from moorline.operators.joins import stack
 from moorline.operators.latest import first_per_key
 from moorline.operators.schedule import DEFAULT_AS_OF, MOST_URGENT
+from moorline.operators.sieve import without_keys
 from moorline.plans.changes import merge_utr_changes
 from moorline.plans.ingest import FeatureTables
 from moorline.plans.publishing import published_table
@@ -21,7 +22,7 @@ from moorline.sources.export import Export
 from moorline.sources.features import LAYER_TABLES
 from moorline.sources.paths import SharedPath
 from moorline.sources.scratch import materialize, target_folder
-from moorline.sources.tables import Table
+from moorline.sources.tables import COMPACT, Table
 
 # These change with the clock alone, so they do not make a row another one.
 _CLOCKED = ("days_retrieval", "Retrieval_Clas")
@@ -36,12 +37,14 @@ def update_survey(spark: SparkSession, source: str, folder: SharedPath) -> None:
     export, arrived = Export(spark, source), folder / "arrived"
     features = FeatureTables(arrived, list(LAYER_TABLES), "quarantined_features")
     loading = partial(features.load, export.read("survey_export"))
-    moorings, _ = side_by_side(spark, call, [partial(merge_utr_changes, spark, source, str(arrived)), loading])
+    # These records are always read whole, so dealing them into buckets would be a shuffle for nothing.
+    merging = partial(merge_utr_changes, spark, source, str(arrived), buckets=1)
+    moorings, _ = side_by_side(spark, call, [merging, loading])
 
     def update(layer: str) -> None:
         name, key = LAYER_TABLES[layer], "globalid" if layer == "visits" else "objectid"
         sound = features.typed[layer].read()
-        untouched = (moorings if layer == "utr" else export.read(name)).join(sound, key, "left_anti")
+        untouched = without_keys(moorings if layer == "utr" else export.read(name), sound, [key])
         Table(folder / name, INPUTS[name]).replace(stack([untouched, first_per_key(sound, [key], [F.desc("line_id")])]))
 
     side_by_side(spark, update, LAYER_TABLES)
@@ -60,7 +63,7 @@ def republish_in_place(
     """
     folder = target_folder(spark, target)
     refresh(spark, source, folder, as_of)
-    before = materialize(_rows_at_addresses(folder).selectExpr("*", "copies AS old", "0 AS new"))
+    before = materialize(_rows_at_addresses(folder).selectExpr("*", "copies AS old", "0 AS new"), COMPACT)
     update_survey(spark, source, folder / "survey")
     refresh(spark, str(folder / "survey"), folder, as_of + timedelta(days=days_later))
     after = _rows_at_addresses(folder).selectExpr("*", "0 AS old", "copies AS new")
@@ -79,14 +82,14 @@ def republish_in_place(
 
 
 def _rows_at_addresses(target: SharedPath) -> DataFrame:
-    """The rows of all outputs as lists of text. Each output also gives a row of no copies, in case it is empty."""
+    """The rows of all outputs as JSON lists. Each output also gives a row of no copies, in case it is empty."""
     parts, placeholders = [], []
     for name in OUTPUT_NAMES:
         table = published_table(target, name)
         is_scheduled = "Retrieval_Clas" in table.schema.names
         values = (empty_as_null(comparable_text(field)) for field in table.schema if field.name not in _CLOCKED)
         urgent = f"int({f'Retrieval_Clas <=> {MOST_URGENT}' if is_scheduled else 'NULL'}) AS urgent"
-        listed = table.read().withColumn("row", F.array(*values))
+        listed = table.read().withColumn("row", F.to_json(F.array(*values)))
         parts.append(listed.selectExpr(f"'{name}' AS output_name", "row", urgent, "1 AS copies"))
         placeholders.append(f"('{name}', {0 if is_scheduled else 'NULL'}, 0)")
     return stack([*parts, target.spark.sql(f"VALUES {', '.join(placeholders)} AS o(output_name, urgent, copies)")])

@@ -13,9 +13,10 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from moorline.operators.joins import join_on
 from moorline.operators.latest import first_per_key
+from moorline.operators.sieve import without_keys
 from moorline.session import shuffle_partitions
 from moorline.sources.paths import SharedPath
-from moorline.sources.tables import DELTA, FULL, Table
+from moorline.sources.tables import COMPACT, DELTA, FULL, Table
 
 BUCKETS_SETTING = "spark.moorline.buckets"
 
@@ -25,15 +26,21 @@ _Filter = Callable[[DataFrame], DataFrame]
 
 
 class BucketedTable(Table):
-    """A Parquet table that is replaced or appended to, and looked into ``by`` some of its columns."""
+    """A Parquet table that is replaced or appended to, and looked into ``by`` some of its columns.
 
-    def __init__(self, path: SharedPath, schema: StructType, by: Sequence[str], max_deltas: int = 24):
+    ``buckets`` overrides the setting for a new table. A single bucket is written by all tasks, without a shuffle.
+    """
+
+    def __init__(
+        self, path: SharedPath, schema: StructType, by: Sequence[str], max_deltas: int = 24, buckets: int | None = None
+    ):
         super().__init__(path, schema, max_deltas)
         self.by = list(by)
+        self._buckets = buckets
 
     def read(self) -> DataFrame:
         layout = self._layout()
-        return self._rows(self._folders(layout, range(len(layout))))
+        return self._all_rows(self._folders(layout, range(len(layout))))
 
     def read_for(self, batch: DataFrame, exact: bool = False, max_bytes: int = 32 << 20) -> DataFrame:
         """The rows that equal a row of ``batch`` in the ``by`` columns, read from their buckets alone.
@@ -67,9 +74,12 @@ class BucketedTable(Table):
         layout = self._layout()
 
         def write(folder: SharedPath) -> dict:
-            # Rebalancing gives each bucket few files, yet splits one that a hot key has swollen.
-            bucketed = rows.withColumn("_bucket", self._bucket(layout)).hint("rebalance", "_bucket")
-            bucketed.write.partitionBy("_bucket").parquet(str(folder))
+            if len(layout) == 1:
+                self.write(rows, str(folder / "_bucket=0"))
+            else:
+                # Rebalancing gives each bucket few files, yet splits one that a hot key has swollen.
+                bucketed = rows.withColumn("_bucket", self._bucket(layout)).hint("rebalance", "_bucket")
+                bucketed.write.partitionBy("_bucket").parquet(str(folder), compression=COMPACT)
             for bucket in range(len(layout)) if replaced is None else replaced:
                 layout[bucket] = []
             for name in folder.names():
@@ -86,7 +96,8 @@ class BucketedTable(Table):
             return record["_layout"]
         if self.exists():
             raise RuntimeError(f"{self.path} was stored without buckets; rebuild it in a new target")
-        return [[] for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(self.spark)))]
+        buckets = self._buckets or self.spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(self.spark)
+        return [[] for _ in range(int(buckets))]
 
     def _bucket(self, layout: list) -> Column:
         typed = (F.col(name).cast(self.schema[name].dataType) for name in self.by)
@@ -98,6 +109,9 @@ class BucketedTable(Table):
     def _rows(self, folders: list[str], narrow: _Filter = lambda rows: rows) -> DataFrame:
         return narrow(self._read(folders))
 
+    def _all_rows(self, folders: list[str]) -> DataFrame:
+        return self._rows(folders)
+
     def _in_force(self) -> list[str]:
         head = self._head()[0]
         return sorted({head}.union(*self._layout())) if head else []
@@ -111,9 +125,15 @@ class KeyedTable(BucketedTable):
     """
 
     def __init__(
-        self, path: SharedPath, schema: StructType, keys: Sequence[str], by: Sequence[str] = (), max_deltas: int = 24
+        self,
+        path: SharedPath,
+        schema: StructType,
+        keys: Sequence[str],
+        by: Sequence[str] = (),
+        max_deltas: int = 24,
+        buckets: int | None = None,
     ):
-        super().__init__(path, schema, by or keys, max_deltas)
+        super().__init__(path, schema, by or keys, max_deltas, buckets)
         self.keys = list(keys)
 
     def append(self, rows: DataFrame, **note) -> None:
@@ -142,13 +162,21 @@ class KeyedTable(BucketedTable):
         marked = StructType([*self.schema, StructField("_deleted", BooleanType())])
         return self.spark.read.schema(marked).parquet(*deltas)
 
-    def _rows(self, folders: list[str], narrow: _Filter = lambda rows: rows) -> DataFrame:
-        base = narrow(self._read([folder for folder in folders if f".{FULL}/_bucket=" in folder]))
+    def _all_rows(self, folders: list[str]) -> DataFrame:
+        """Most rows of a whole table are untouched by its deltas, and need not be shuffled to meet them."""
+        return self._rows(folders, sifted=True)
+
+    def _rows(self, folders: list[str], narrow: _Filter = lambda rows: rows, sifted: bool = False) -> DataFrame:
+        full = [folder for folder in folders if f".{FULL}/_bucket=" in folder]
+        base = narrow(self._read(full))
         deltas = [folder for folder in folders if f".{DELTA}/_bucket=" in folder]
         if not deltas:
             return base
         changes = narrow(self._marked(deltas).selectExpr("*", "_metadata.file_path AS _file"))
-        untouched = join_on(base, changes.select(*self.keys), self.keys, "left_anti")
+        if sifted and full:
+            untouched = without_keys(base, changes, self.keys)
+        else:
+            untouched = join_on(base, changes.select(*self.keys), self.keys, "left_anti")
         if len({folder.rpartition("/")[0] for folder in deltas}) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_file")])
         return untouched.unionByName(changes.where("NOT _deleted").select(*self.schema.names))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from moorline.sources.csv import READ_OPTIONS
 from moorline.sources.paths import ScratchPath, SharedPath
-from moorline.sources.tables import NOTE, CsvTable, Table
+from moorline.sources.tables import NOTE, CsvTable, PlainTable
 
 _HISTORY = "_history"
 _CATALOG_NAMES = "catalog"
@@ -71,7 +71,7 @@ class PublishedTable(Address):
     def __init__(self, target: SharedPath, name: str, schema: StructType, form: str):
         super().__init__(target, name)
         self.spark, self.schema, self._form = target.spark, schema, form
-        self._files = (CsvTable if form == "csv" else Table)(self.path, schema)
+        self._files = (CsvTable if form == "csv" else PlainTable)(self.path, schema)
 
     def read(self) -> DataFrame:
         # A target may still hold the table as numbered versions, which the next exchange moves to the history.

@@ -48,11 +48,11 @@ def target_folder(spark: SparkSession, target: str | SharedPath | None) -> Share
     return scratch_folder(spark, "trial") if target is None else SharedPath(spark, target)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return a frame that reads the stored result."""
     spark = rows.sparkSession
     folder = str(scratch_folder(spark, "step"))
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -26,6 +26,9 @@ from moorline.sources.paths import SharedPath
 NOTE = "_commit.json"
 FULL, DELTA = "full", "delta"
 
+# The compression of working tables. Snappy, the default, can do little with ids and serials.
+COMPACT = "zstd"
+
 _HINT = "_latest.json"
 
 
@@ -156,6 +159,13 @@ class Table(Versions):
     def load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, compression=COMPACT)
+
+
+class PlainTable(Table):
+    """A table for outside readers, whose Parquet files are compressed as the session says."""
+
     def write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
